@@ -8,8 +8,11 @@ columns) and a manifest with one row per archived file (``snapshot``,
 Scale notes. A quote may hold a large share of all lines, so nothing here
 partitions by the quote key alone before the data is reduced: part changes
 are found by one aggregation keyed on (pair, key, part), and key states by a
-partially aggregated group on (pair, key). The manifest is small (one row per
-file) and is broadcast behind a row-count check.
+partially aggregated group on (pair, key). Tables derived from the manifest
+(one row per archived file) are joined without hints: Spark broadcasts them
+when its size estimate is under ``spark.sql.autoBroadcastJoinThreshold``
+(and adaptive execution re-checks the measured size), and falls back to a
+shuffle join beyond it.
 """
 
 from __future__ import annotations
@@ -21,7 +24,6 @@ from pyspark.sql import functions as F
 
 from changeaudit.functions.partsets import format_part_set
 from changeaudit.functions.text import clean_part_number, nan_to_null
-from changeaudit.session import broadcast_if_small
 
 # The quote key: a new version is a new entity.
 KEY_COLUMNS = ("quote_number", "opportunity_number", "version_number")
@@ -138,7 +140,7 @@ def mask_absent_columns(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     Lines of snapshots that are not in the manifest keep their values.
     """
     cols = [c for c in lines.columns if c not in LINE_COLUMNS]
-    m = broadcast_if_small(manifest.select("snapshot", F.col("columns").alias("_file_columns")))
+    m = manifest.select("snapshot", F.col("columns").alias("_file_columns"))
     joined = lines.join(m, "snapshot", "left")
 
     def present(c: str) -> Column:
@@ -171,7 +173,7 @@ def prepared_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     Absent columns are nulled, part numbers cleaned and NaN made null.
     """
     valid = validate_snapshots(manifest).where("valid").select("snapshot")
-    kept = lines.join(broadcast_if_small(valid), "snapshot", "left_semi")
+    kept = lines.join(valid, "snapshot", "left_semi")
     return nan_to_null_columns(clean_part_numbers(mask_absent_columns(kept, manifest)))
 
 
@@ -218,7 +220,7 @@ def part_changes(prepared: DataFrame, pairs: DataFrame) -> DataFrame:
     aggregation keyed on (pair, key, part) both removes repeated lines and
     compares the sides; partial aggregation runs before the shuffle.
     """
-    roles = broadcast_if_small(pair_roles(pairs).select("snapshot", "ts1", "ts2", "is_old", "is_new"))
+    roles = pair_roles(pairs).select("snapshot", "ts1", "ts2", "is_old", "is_new")
     parts = prepared.where(F.col(PART_COLUMN).isNotNull()).select("snapshot", *KEY_COLUMNS, PART_COLUMN)
     sides = parts.join(roles, "snapshot").groupBy("ts1", "ts2", *KEY_COLUMNS, PART_COLUMN).agg(
         F.max("is_old").alias("in_old"), F.max("is_new").alias("in_new")
@@ -236,7 +238,7 @@ def key_states(prepared: DataFrame, pairs: DataFrame, with_parts: bool = False)
     ``new_status``, ``old_has_status``, ``new_has_status`` and, with
     ``with_parts``, the sorted part arrays ``old_parts`` and ``new_parts``.
     """
-    roles = broadcast_if_small(pair_roles(pairs))
+    roles = pair_roles(pairs)
     cols = ["snapshot", "row_idx", *KEY_COLUMNS, STATUS_COLUMN] + ([PART_COLUMN] if with_parts else [])
     j = prepared.select(*cols).join(roles, "snapshot")
     status = F.col(STATUS_COLUMN)

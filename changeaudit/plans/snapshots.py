@@ -16,7 +16,6 @@ from changeaudit.functions.partsets import format_part_set, parse_part_set
 from changeaudit.functions.text import clean_part_number
 from changeaudit.operators import snapshots as S
 from changeaudit.operators.snapshots import KEY_COLUMNS, PART_COLUMN, STATUS_COLUMN
-from changeaudit.session import broadcast_if_small
 
 
 class NoValidSnapshotError(ValueError):
@@ -50,7 +49,7 @@ def parse_part_sets(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 def cleaned_part_numbers(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Cleaned part number of every line of a valid snapshot."""
     valid = S.validate_snapshots(manifest).where("valid").select("snapshot")
-    kept = lines.join(broadcast_if_small(valid), "snapshot", "left_semi")
+    kept = lines.join(valid, "snapshot", "left_semi")
     return kept.select("snapshot", "row_idx", clean_part_number(PART_COLUMN).alias(PART_COLUMN))
 
 
@@ -139,7 +138,7 @@ def snapshot_quality(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def _names(manifest: DataFrame) -> DataFrame:
-    return broadcast_if_small(S.snapshot_sequence(manifest).select("snapshot", "seq"))
+    return S.snapshot_sequence(manifest).select("snapshot", "seq")
 
 
 def part_presence_intervals(prepared: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -167,7 +166,7 @@ def status_runs(prepared: DataFrame, manifest: DataFrame) -> DataFrame:
     """
     seq = S.snapshot_sequence(manifest).where("has_status")
     w_all = Window.orderBy("snapshot")
-    names = broadcast_if_small(seq.select("snapshot", F.row_number().over(w_all).alias("sseq")))
+    names = seq.select("snapshot", F.row_number().over(w_all).alias("sseq"))
     states = S.first_non_null_attrs(prepared.join(names.select("snapshot"), "snapshot", "left_semi"), [STATUS_COLUMN])
     seqd = states.join(names, "snapshot")
     w = Window.partitionBy(*KEY_COLUMNS).orderBy("sseq")
@@ -211,7 +210,7 @@ def replay_changelog(prepared: DataFrame, changelog: DataFrame, manifest: DataFr
     interval expands to the snapshots it covers.
     """
     seq = S.snapshot_sequence(manifest)
-    names = broadcast_if_small(seq.select("snapshot", "seq"))
+    names = seq.select("snapshot", "seq")
     last_seq = seq.agg(F.max("seq")).first()[0]
     if last_seq is None:
         return prepared.limit(0).select("snapshot", *KEY_COLUMNS, F.array().cast("array<string>").alias("parts"))
@@ -274,7 +273,7 @@ def version_supersessions(prepared: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     quote = ("quote_number", "opportunity_number")
     versions = prepared.select("snapshot", *quote, "version_number").distinct()
-    p = broadcast_if_small(pairs.select("ts1", "ts2"))
+    p = pairs.select("ts1", "ts2")
     old = versions.join(p.withColumnRenamed("ts1", "snapshot"), "snapshot").select("ts2", *quote, F.col("version_number").alias("old_version"))
     new = versions.join(p.withColumnRenamed("ts2", "snapshot"), "snapshot").select(
         F.col("snapshot").alias("ts2"), "ts1", *quote, F.col("version_number").alias("new_version")

@@ -30,6 +30,20 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return df
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the input has fewer partitions.
+
+    CPU-heavy per-row work (page parsing) would otherwise run in as many
+    tasks as the scan produced, e.g. one per Parquet row group. Inputs that
+    already have at least as many partitions as the cluster's default
+    parallelism are left alone, so large scans add no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def work_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     """A fresh folder for job state (checkpoints, written tables).
 
