@@ -40,7 +40,8 @@ def enrich_changes(changes: DataFrame, lookup: DataFrame, strict: bool = False)
         F.col("_known").isNull(),
         F.raise_error(F.concat(F.lit("unknown transaction id: "), F.coalesce(F.col("source_id"), F.lit("null")))),
     )
-    return j.withColumn("_known", F.coalesce(F.col("_known"), check.cast("boolean"))).drop("_known")
+    # A filter, unlike an unused column, is never pruned from the plan.
+    return j.where(F.coalesce(F.col("_known"), check.cast("boolean"))).drop("_known")
 
 
 def flag_noise(rows: DataFrame) -> DataFrame:
