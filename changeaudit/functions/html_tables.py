@@ -1,8 +1,9 @@
 """Table structure of one HTML page: the only Python step of page extraction.
 
 ``page_table_batches`` runs inside ``DataFrame.mapInArrow``. For each page it
-walks the markup once with the standard library's ``html.parser`` and emits
-one row per ``<table>`` element with what the Spark side needs to classify
+walks the markup once with a small tokenizer (tags, text, comments; entities
+decoded with the standard library's ``html.unescape``) and emits one row per
+``<table>`` element with what the Spark side needs to classify
 tables and read change rows:
 
 * ``cells``: every descendant ``td``/``th`` in document order, as
@@ -19,8 +20,9 @@ classification and numbering are Spark column expressions.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 
@@ -52,11 +54,23 @@ ARROW_SCHEMA = pa.schema(
 _ROWS_PER_BATCH = 4096
 
 
-class _TableWalker(HTMLParser):
+# Markup tokens: comments, declarations and processing instructions (skipped),
+# end tags (group 1) and start tags (group 2, group 3 is "/" when
+# self-closing). Attribute values may hold ">" inside quotes.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
+    r"|</\s*([a-zA-Z][^\s/>]*)[^>]*>"
+    r"|<([a-zA-Z][^\s/>]*)(?:[^>\"']|\"[^\"]*\"|'[^']*')*?(/?)>",
+    re.S,
+)
+# Elements whose content is raw text, not markup.
+_RAW_TEXT = ("script", "style")
+
+
+class _TableWalker:
     """Collects tables, rows and cells with their nesting, in one pass."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.tables: list[dict] = []
         self.cells: list[list] = []  # [tag, text parts, innermost table]
         self.rows: list[list[int]] = []  # cell ids per tr
@@ -65,7 +79,30 @@ class _TableWalker(HTMLParser):
         self._open_rows: list[int] = []
         self._open_cells: list[int] = []
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def feed(self, html: str) -> None:
+        pos, n = 0, len(html)
+        while pos < n:
+            m = _TOKEN.search(html, pos)
+            if m is None:
+                self.text(html[pos:])
+                break
+            if m.start() > pos:
+                self.text(html[pos:m.start()])
+            pos = m.end()
+            if m.group(1) is not None:
+                self.end(m.group(1).lower())
+            elif m.group(2) is not None:
+                tag = m.group(2).lower()
+                self.start(tag)
+                if m.group(3):
+                    self.end(tag)
+                elif tag in _RAW_TEXT:
+                    close = re.compile(rf"</{tag}\s*>", re.I).search(html, pos)
+                    stop = close.start() if close else n
+                    self.text(html[pos:stop])
+                    pos = stop
+
+    def start(self, tag: str) -> None:
         if tag == "table":
             idx = len(self.tables)
             for t in self._open_tables:
@@ -92,7 +129,7 @@ class _TableWalker(HTMLParser):
             self._open_cells.append(cid)
             self._open.append((tag, cid))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag not in _TRACKED or all(t != tag for t, _ in self._open):
             return
         while self._open:
@@ -101,23 +138,21 @@ class _TableWalker(HTMLParser):
             if top == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
-        for c in self._open_cells:
-            self.cells[c][1].append(data)
+    def text(self, raw: str) -> None:
+        if self._open_cells:
+            data = unescape(raw) if "&" in raw else raw
+            for c in self._open_cells:
+                self.cells[c][1].append(data)
 
 
 def page_tables(html: str) -> list[tuple]:
     """Rows ``(table_idx, has_tr, cells, nested_idx, nested_headers, nested_rows)``."""
     walker = _TableWalker()
     walker.feed(html)
-    walker.close()
     texts = ["".join(parts) for _, parts, _ in walker.cells]
     out = []
     for idx, table in enumerate(walker.tables):
-        cells = [
-            {"cell_idx": c + 1, "tag": walker.cells[c][0], "text": texts[c], "own": walker.cells[c][2] == idx}
-            for c in table["cells"]
-        ]
+        cells = [(c + 1, walker.cells[c][0], texts[c], walker.cells[c][2] == idx) for c in table["cells"]]
         nested = table["nested"]
         headers = rows = None
         if nested is not None:

@@ -369,16 +369,17 @@ def approx_top_changed_attributes(spark: SparkSession, data_dir: str, k: int = 1
 def latest_value_per_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per quote version and attribute, the distinct changes at its latest time.
 
-    The latest time per group comes from a partially aggregated group; the
-    rows at that time are found with an equi-join that includes the time,
-    so a busy quote is spread over its change times.
+    Two partial aggregations, no join: distinct changes are gathered per
+    group and time, then ``max_by`` keeps the latest time's set per group.
+    Only changes tied at one instant are ever held together in a row.
     """
     hist = _history(spark, data_dir).where(F.col("changed_at").isNotNull())
     group = ("quote_number", "opportunity_number", "version", "attribute")
-    latest = hist.groupBy(*group).agg(F.max("changed_at").alias("changed_at"))
-    h, m = hist.alias("h"), latest.alias("m")
-    cond = [F.col("h.changed_at") == F.col("m.changed_at"), *S.key_equal(h, m, group)]
-    return h.join(m, cond, "left_semi").distinct().select(*cleaning.HISTORY_COLUMNS)
+    rest = [c for c in cleaning.HISTORY_COLUMNS if c not in group and c != "changed_at"]
+    per_time = hist.groupBy(*group, "changed_at").agg(F.collect_set(F.struct(*rest)).alias("changes"))
+    latest = per_time.groupBy(*group).agg(F.max_by(F.struct("changed_at", "changes"), "changed_at").alias("l"))
+    rows = latest.select(*group, F.col("l.changed_at").alias("changed_at"), F.explode("l.changes").alias("c"))
+    return rows.select(*[F.col(f"c.{c}").alias(c) if c in rest else F.col(c) for c in cleaning.HISTORY_COLUMNS])
 
 
 def quote_audit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,7 +123,9 @@ def extract_change_rows(tables: DataFrame, dialect: str = "A") -> DataFrame:
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     # Struct wrapping keeps a date explicitly reset to null as a value.
     event = F.when(F.col("date_set"), F.struct(F.col("date_value").alias("d")))
-    numbered = t.where(F.col("date_set") | (F.size("changes") > 0)).select(
+    # The filter on the change rows stays above the window, so the array
+    # expressions of the classification are evaluated once per table.
+    numbered = t.select(
         "path", "source_id", "changes",
         F.last(event, ignorenulls=True).over(w)["d"].alias("action_date"),
         F.coalesce(F.sum(F.coalesce(F.size("changes"), F.lit(0))).over(before), F.lit(0)).alias("offset"),
