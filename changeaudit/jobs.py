@@ -22,7 +22,9 @@ from changeaudit.operators import cleaning, extraction, keys
 from changeaudit.operators import snapshots as S
 from changeaudit.plans import history as H
 from changeaudit.plans import snapshots as P
-from changeaudit.session import read_table
+from changeaudit.plans import incremental as I
+from changeaudit.session import read_table, work_dir
+from changeaudit.sinks import files as sinks
 from changeaudit.sources.pages import pages_from_files
 
 
@@ -397,3 +399,88 @@ def quote_audit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("double").alias("old_num"), F.lit(None).cast("double").alias("new_num"),
     )
     return field.unionByName(snap).orderBy(F.col("quote_number").asc_nulls_last(), F.col("event_at").asc_nulls_last())
+
+
+# ---------------------------------------------------------------- sinks and state
+#
+# These jobs write under a fresh folder of the session's checkpoint directory
+# and return what they wrote, read back.
+
+
+def write_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    history = _history(spark, data_dir, sort=True)
+    path = work_dir(spark, "history-csv")
+    sinks.write_history_csv(history, path)
+    return sinks.read_history_csv(spark, path, history.schema)
+
+
+def write_changes_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = H.page_changes(_pages(spark, data_dir))
+    root = work_dir(spark, "page-changes")
+    run = sinks.write_changes_per_source(rows, root)
+    return sinks.read_changes_run(spark, root, run).select(*H.PAGE_CHANGE_COLUMNS)
+
+
+def write_snapshot_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, manifest = _lines(spark, data_dir), _manifest(spark, data_dir)
+    collapsed = P.collapse_snapshots(lines, manifest)
+    root = work_dir(spark, "snapshot-outputs")
+    if not sinks.write_snapshot_outputs(collapsed, S.snapshot_changelog(lines, manifest), root):
+        return S.snapshot_changelog(lines, manifest).limit(0)
+    return spark.read.parquet(f"{root}/changelog")
+
+
+def archive_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the most recently landed snapshot (twice: the rerun replaces it)."""
+    manifest = _manifest(spark, data_dir)
+    landed = manifest.orderBy(F.col("landed_at").desc(), F.col("snapshot").desc()).first()
+    lines = _lines(spark, data_dir).where(F.col("snapshot") == landed["snapshot"]).drop("snapshot")
+    root = work_dir(spark, "archive")
+    for _ in range(2):
+        sinks.archive_snapshot(lines, landed["snapshot"], landed["columns"], landed["landed_at"], root)
+    archived, _ = sinks.read_archive(spark, root)
+    columns = [c for c in _lines(spark, data_dir).columns]
+    if archived is None:
+        return _lines(spark, data_dir).limit(0)
+    return archived.select(*columns)
+
+
+def incremental_snapshot_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest pair appended to a changelog table, run twice to show the rerun is idempotent."""
+    lines, manifest = _lines(spark, data_dir), _manifest(spark, data_dir)
+    path = work_dir(spark, "changelog")
+    ts2 = None
+    for _ in range(2):
+        ts2 = I.incremental_snapshot_changelog(lines, manifest, path)
+    if ts2 is None:
+        return S.snapshot_changelog(lines, manifest).limit(0)
+    return I.read_changelog_table(spark, path).where(F.col("ts2") == ts2)
+
+
+def merge_late_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changelog kept in landing order: built from what landed before the first
+    late snapshot, then each later landing merged (the late one restating the
+    pair that bridged it)."""
+    lines, manifest = _lines(spark, data_dir), _manifest(spark, data_dir)
+    path = work_dir(spark, "changelog")
+    late = I.late_snapshots(manifest)
+    if not late:
+        I.build_changelog_table(lines, manifest, path)
+        return I.read_changelog_table(spark, path)
+    cut = manifest.where(F.col("snapshot") == late[0]).first()["landed_at"]
+    I.build_changelog_table(lines, manifest.where(F.col("landed_at") < cut), path)
+    landings = manifest.where(F.col("landed_at") >= cut).orderBy("landed_at", "snapshot").collect()
+    for row in landings:
+        known = manifest.where(F.col("landed_at") <= row["landed_at"])
+        I.merge_late_snapshot(lines, known, path, row["snapshot"])
+    return I.read_changelog_table(spark, path)
+
+
+def incremental_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages folded in daily batches of fetch time, with a stop and restart after the first."""
+    pages, lookup = _pages(spark, data_dir), _lookup(spark, data_dir)
+    days = [r[0] for r in pages.select(F.date_trunc("day", "modified_at").alias("d")).distinct().orderBy("d").collect()]
+    bounds = [d.replace(hour=23, minute=59, second=59, microsecond=999999) for d in days]
+    state = work_dir(spark, "history-state")
+    I.incremental_change_history(pages, lookup, state, bounds[:1])
+    return I.incremental_change_history(pages, lookup, state, bounds)
