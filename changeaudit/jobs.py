@@ -418,7 +418,7 @@ def write_changes_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = H.page_changes(_pages(spark, data_dir))
     root = work_dir(spark, "page-changes")
     run = sinks.write_changes_per_source(rows, root)
-    return sinks.read_changes_run(spark, root, run).select(*H.PAGE_CHANGE_COLUMNS)
+    return sinks.read_changes_run(spark, root, run, rows.schema)
 
 
 def write_snapshot_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,11 +438,11 @@ def archive_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "archive")
     for _ in range(2):
         sinks.archive_snapshot(lines, landed["snapshot"], landed["columns"], landed["landed_at"], root)
-    archived, _ = sinks.read_archive(spark, root)
-    columns = [c for c in _lines(spark, data_dir).columns]
+    schema = _lines(spark, data_dir).schema
+    archived, _ = sinks.read_archive(spark, root, schema)
     if archived is None:
         return _lines(spark, data_dir).limit(0)
-    return archived.select(*columns)
+    return archived.select(*schema.fieldNames())
 
 
 def incremental_snapshot_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,10 @@ CHANGE_ADDED = "Added"
 CHANGE_REMOVED = "Removed"
 CHANGE_STATUS = "Status Changed"
 
+CHANGELOG_SCHEMA = (
+    "ts1 string, quote_number string, opportunity_number string, version_number bigint, change_type string, "
+    "part_number string, details string, old_status string, new_status string, ts2 string"
+)
 CHANGELOG_COLUMNS = (
     "ts1", "ts2", *KEY_COLUMNS, "change_type", PART_COLUMN, "details", "old_status", "new_status",
 )

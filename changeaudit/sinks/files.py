@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+ARCHIVE_MANIFEST_SCHEMA = "columns array<string>, landed_at timestamp, snapshot string"
+
 HISTORY_CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -63,9 +65,16 @@ def write_changes_per_source(changes: DataFrame, root: str, run_id: str | None =
     return run_id
 
 
-def read_changes_run(spark: SparkSession, root: str, run_id: str) -> DataFrame:
-    """The rows one run wrote, with ``source_id`` restored from the folder names."""
-    return spark.read.parquet(root).where(F.col("run_id") == run_id).drop("run_id")
+def read_changes_run(spark: SparkSession, root: str, run_id: str, schema: StructType) -> DataFrame:
+    """The rows one run wrote; ``schema`` is that of the written rows.
+
+    Passing the schema keeps partition values such as numeric-looking ids
+    as text instead of letting discovery infer a type from folder names.
+    """
+    full = StructType([f for f in schema.fields if f.name != "source_id"])
+    full = full.add("run_id", "string").add("source_id", "string")
+    rows = spark.read.schema(full).parquet(root).where(F.col("run_id") == run_id)
+    return rows.select(*schema.fieldNames())
 
 
 def write_snapshot_outputs(collapsed: DataFrame, changelog: DataFrame, root: str) -> bool:
@@ -100,17 +109,23 @@ def archive_snapshot(lines: DataFrame, label: str, columns: list[str], landed_at
     """
     spark = lines.sparkSession
     _overwrite_partitions(lines.withColumn("snapshot", F.lit(label)), f"{root}/lines", "snapshot")
-    row = spark.createDataFrame(
-        [(label, list(columns), landed_at)], "snapshot string, columns array<string>, landed_at timestamp"
-    )
+    row = spark.createDataFrame([(list(columns), landed_at, label)], ARCHIVE_MANIFEST_SCHEMA)
     _overwrite_partitions(row, f"{root}/manifest", "snapshot")
 
 
-def read_archive(spark: SparkSession, root: str) -> tuple[DataFrame | None, DataFrame]:
-    """The archived lines (``None`` before any line was archived) and manifest."""
-    manifest = spark.read.parquet(f"{root}/manifest")
+def read_archive(
+    spark: SparkSession, root: str, lines_schema: StructType | None = None
+) -> tuple[DataFrame | None, DataFrame]:
+    """The archived lines (``None`` before any line was archived) and manifest.
+
+    With ``lines_schema`` (which must include ``snapshot`` as text) the lines
+    are read with it, so labels are never typed from folder names.
+    """
+    manifest = spark.read.schema(ARCHIVE_MANIFEST_SCHEMA).parquet(f"{root}/manifest")
     try:
         lines = spark.read.parquet(f"{root}/lines")
+        if lines_schema is not None:
+            lines = spark.read.schema(lines_schema).parquet(f"{root}/lines")
     except AnalysisException:
         lines = None
     return lines, manifest
