@@ -1,4 +1,4 @@
-"""Session-level helpers: table loading, scratch locations and size checks."""
+"""Session-level helpers: table loading, task spreading and job-state folders."""
 
 from __future__ import annotations
 
@@ -6,30 +6,12 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension-like inputs (manifests, file listings, one-row selections) are
-# broadcast only when a count proves them at most this many rows.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``limit`` rows.
-
-    The check runs a count with a limit, so it reads at most ``limit + 1``
-    rows. Larger inputs are returned unchanged and Spark plans a shuffle join
-    (or a runtime broadcast when adaptive execution measures them small).
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread rows over all task slots when the input has fewer partitions.
 
