@@ -398,7 +398,11 @@ def quote_audit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("old_status").alias("old_text"), F.col("new_status").alias("new_text"),
         F.lit(None).cast("double").alias("old_num"), F.lit(None).cast("double").alias("new_num"),
     )
-    return field.unionByName(snap).orderBy(F.col("quote_number").asc_nulls_last(), F.col("event_at").asc_nulls_last())
+    trail = field.unionByName(snap)
+    # A row hash breaks ties so a busy quote's events spread over range partitions.
+    return trail.orderBy(
+        F.col("quote_number").asc_nulls_last(), F.col("event_at").asc_nulls_last(), F.xxhash64(*trail.columns)
+    )
 
 
 # ---------------------------------------------------------------- sinks and state

@@ -81,8 +81,14 @@ def dedupe_changes(rows: DataFrame) -> DataFrame:
 
 
 def sort_history(history: DataFrame) -> DataFrame:
-    """Ascending change time, undated rows last."""
-    return history.orderBy(F.col("changed_at").asc_nulls_last())
+    """Ascending change time, undated rows last.
+
+    The order among equal times is free, so a hash of the row breaks ties:
+    the range partitioner can then split a heavily repeated time (or all
+    undated rows) over several partitions instead of one.
+    """
+    tie = F.xxhash64(*history.columns)
+    return history.orderBy(F.col("changed_at").asc_nulls_last(), tie)
 
 
 def clean_change_history(enriched: DataFrame, sort: bool = True) -> DataFrame:

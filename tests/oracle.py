@@ -19,6 +19,13 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def duck_tables(data_dir: str, tables) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con
+
+
 def norm(v):
     """A hashable, comparable form of one value."""
     if isinstance(v, float):
