@@ -405,6 +405,30 @@ def quote_audit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quote_change_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes per quote version and week, from both sources of change.
+
+    Field changes count by the week of ``changed_at`` (undated ones are left
+    out); snapshot changes by the week of the later snapshot's label time.
+    Quotes under heavy revision show up as weeks with many changes.
+    """
+    field = _history(spark, data_dir).where(F.col("changed_at").isNotNull()).select(
+        "quote_number", "version", F.date_trunc("week", "changed_at").alias("week"),
+        F.lit(1).alias("field"), F.lit(0).alias("snapshot"),
+    )
+    snap = _changelog(spark, data_dir).select(
+        "quote_number", F.col("version_number").alias("version"),
+        F.date_trunc("week", snapshot_label_time("ts2")).alias("week"),
+        F.lit(0).alias("field"), F.lit(1).alias("snapshot"),
+    ).where(F.col("week").isNotNull())
+    both = field.unionByName(snap)
+    return both.groupBy("quote_number", "version", "week").agg(
+        F.sum("field").cast("bigint").alias("field_changes"),
+        F.sum("snapshot").cast("bigint").alias("snapshot_changes"),
+        F.count(F.lit(1)).alias("changes"),
+    )
+
+
 # ---------------------------------------------------------------- sinks and state
 #
 # These jobs write under a fresh folder of the session's checkpoint directory

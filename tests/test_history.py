@@ -106,3 +106,27 @@ def test_drop_counts_add_up(spark, tiny):
     assert list(counts) == ["unknown_id", "noise", "nothing_to_zero", "duplicate"]
     extracted = jobs.extract_change_rows(spark, tiny).count()
     assert extracted - sum(counts.values()) == jobs.dedupe_changes(spark, tiny).count()
+
+
+def test_change_velocity_counts_both_sources(spark, tiny):
+    from datetime import timedelta
+
+    def week(t):
+        d = datetime(t.year, t.month, t.day)
+        return d - timedelta(days=d.weekday())
+
+    want = Counter()
+    for r in jobs.change_history(spark, tiny).collect():
+        if r.changed_at is not None:
+            want[(r.quote_number, r.version, week(r.changed_at), "f")] += 1
+    for r in jobs.snapshot_changelog(spark, tiny).collect():
+        t = datetime.strptime(r.ts2[:15], "%Y%m%d_%H%M%S")
+        want[(r.quote_number, r.version_number, week(t), "s")] += 1
+    got = Counter()
+    for r in jobs.quote_change_velocity(spark, tiny).collect():
+        assert r.changes == r.field_changes + r.snapshot_changes
+        if r.field_changes:
+            got[(r.quote_number, r.version, r.week, "f")] += r.field_changes
+        if r.snapshot_changes:
+            got[(r.quote_number, r.version, r.week, "s")] += r.snapshot_changes
+    assert got == want
