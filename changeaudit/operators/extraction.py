@@ -63,9 +63,14 @@ def classify_tables(tables: DataFrame, dialect: str = "A") -> DataFrame:
     """
     texts = F.transform("cells", lambda c: c["text"])
     joined = F.array_join(_cleaned(texts, dialect), " ", "")
-    is_meta = F.lit(True)
+    full_check = F.lit(True)
     for label in META_LABELS:
-        is_meta = is_meta & joined.contains(label)
+        full_check = full_check & joined.contains(label)
+    # 'User:' has no white space, cleaning cannot create it and the joining
+    # space cannot complete it, so a raw cell must already contain it; only
+    # such tables pay for cleaning every descendant cell.
+    maybe_meta = F.exists("cells", lambda c: c["text"].contains(META_LABELS[0]))
+    is_meta = F.when(maybe_meta, full_check).otherwise(F.lit(False))
 
     tds = _cleaned(F.transform(F.filter("cells", lambda c: c["tag"] == "td"), lambda c: c["text"]), dialect)
     pos = F.array_position(tds, DATE_LABEL)
