@@ -135,3 +135,15 @@ def test_estimates_within_tolerance(spark, small):
     keys = {r.ts2: r.keys_changed for r in jobs.changelog_summary_per_pair(spark, small).collect()}
     for r in jobs.approx_changed_keys_per_pair(spark, small).collect():
         assert math.isclose(r.keys_estimate, keys[r.ts2], rel_tol=0.05)
+
+
+def test_large_manifest_path_gives_the_same_changelog(spark, odd, monkeypatch):
+    lines = spark.read.parquet(f"{odd}/part_snapshots.parquet")
+    manifest = spark.read.parquet(f"{odd}/snapshot_manifest.parquet")
+    local = Counter(tuple(r) for r in S.snapshot_changelog(lines, manifest).collect())
+    monkeypatch.setattr(S, "LOCAL_MANIFEST_LIMIT", 0)
+    windowed = Counter(tuple(r) for r in S.snapshot_changelog(lines, manifest).collect())
+    assert local == windowed and len(local) > 0
+    assert [tuple(r) for r in S.snapshot_sequence(manifest).orderBy("seq").collect()] == [
+        tuple(r) for r in S.snapshot_sequence(manifest).orderBy("seq").collect()
+    ]
