@@ -141,9 +141,9 @@ def test_large_manifest_path_gives_the_same_changelog(spark, odd, monkeypatch):
     lines = spark.read.parquet(f"{odd}/part_snapshots.parquet")
     manifest = spark.read.parquet(f"{odd}/snapshot_manifest.parquet")
     local = Counter(tuple(r) for r in S.snapshot_changelog(lines, manifest).collect())
+    local_seq = [tuple(r) for r in S.snapshot_sequence(manifest).orderBy("seq").collect()]
     monkeypatch.setattr(S, "LOCAL_MANIFEST_LIMIT", 0)
     windowed = Counter(tuple(r) for r in S.snapshot_changelog(lines, manifest).collect())
+    windowed_seq = [tuple(r) for r in S.snapshot_sequence(manifest).orderBy("seq").collect()]
     assert local == windowed and len(local) > 0
-    assert [tuple(r) for r in S.snapshot_sequence(manifest).orderBy("seq").collect()] == [
-        tuple(r) for r in S.snapshot_sequence(manifest).orderBy("seq").collect()
-    ]
+    assert local_seq == windowed_seq
