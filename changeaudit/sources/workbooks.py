@@ -12,7 +12,7 @@ import re
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from changeaudit.functions import workbook_cells
 from changeaudit.session import spread_for_cpu
@@ -62,7 +62,13 @@ def typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
         ).alias("cells"),
     )
     wanted = [f for f in schema.fields if f.name not in ("snapshot", "row_idx")]
-    return keyed.select(
-        "snapshot", "row_idx",
-        *[F.col("cells")[f.name].try_cast(f.dataType).alias(f.name) for f in wanted],
-    )
+    return keyed.select("snapshot", "row_idx", *[_typed(F.col("cells")[f.name], f.dataType).alias(f.name) for f in wanted])
+
+
+def _typed(text, kind):
+    """Cast cell text; integer columns also take whole numbers written as decimals
+    ('1.0'), since spreadsheets store every number as floating point."""
+    if isinstance(kind, IntegralType):
+        d = text.try_cast("double")
+        return F.coalesce(text.try_cast(kind), F.when(d == F.floor(d), d.try_cast(kind)))
+    return text.try_cast(kind)
