@@ -22,10 +22,7 @@ PAGE_CHANGE_COLUMNS = (
 
 
 def keyed_pages(pages: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Pages whose ``source_id`` is a lookup key (both extensions kept).
-
-    Runs before extraction, so pages of other ids are never parsed.
-    """
+    """Pages whose ``source_id`` is a lookup key (both extensions kept)."""
     return pages.join(lookup.select("source_id"), "source_id", "left_semi")
 
 
@@ -41,8 +38,14 @@ def timed_change_rows(pages: DataFrame, dialect: str = "A", truncate: bool = Tru
 
 
 def enriched_changes(pages: DataFrame, lookup: DataFrame, strict: bool = False) -> DataFrame:
-    """Dated, truncated change rows of keyed pages with their quote attributes."""
-    rows = timed_change_rows(keyed_pages(pages, lookup))
+    """Dated, truncated change rows of keyed pages with their quote attributes.
+
+    Pages are parsed first and the much smaller change rows are joined to
+    the lookup: a lookup too large to broadcast never makes the raw page
+    content shuffle by id, and the few pages of unknown ids only cost their
+    parse.
+    """
+    rows = timed_change_rows(pages)
     enriched = cleaning.enrich_changes(rows, lookup, strict=strict)
     return enriched.select(
         "path", "source_id", "record_idx", "changed_at", "ts_unparsed", "attribute", "original_value",
