@@ -75,123 +75,155 @@ def _history(spark: SparkSession, data_dir: str, sort: bool = False) -> DataFram
 
 
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived file with the id and part columns it lacks; valid when none are missing."""
     return S.validate_snapshots(_manifest(spark, data_dir))
 
 
 def adjacent_snapshot_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid snapshots paired with the previous valid one by name (ts1, ts2)."""
     return S.adjacent_snapshot_pairs(_manifest(spark, data_dir))
 
 
 def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All archived lines with values nulled where the file did not have the column."""
     return S.union_snapshots(_lines(spark, data_dir), _manifest(spark, data_dir))
 
 
 def clean_part_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned part number of every line of a valid snapshot."""
     return P.cleaned_part_numbers(_lines(spark, data_dir), _manifest(spark, data_dir))
 
 
 def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity and unit price of every line with NaN made null."""
     lines = S.nan_to_null_columns(_lines(spark, data_dir).select("snapshot", "row_idx", "quantity", "unit_price"))
     return lines
 
 
 def collect_part_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct cleaned parts per valid snapshot and quote version."""
     return S.collect_part_sets(_prepared(spark, data_dir))
 
 
 def first_non_null_attrs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid snapshot and quote version, each other column's first non-null value by row order."""
     return S.first_non_null_attrs(_prepared(spark, data_dir))
 
 
 def collapse_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per valid snapshot and quote version: braced part set and first non-null attributes."""
     return P.collapse_snapshots(_lines(spark, data_dir), _manifest(spark, data_dir))
 
 
 def format_part_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Part sets of each snapshot and quote version as '{A, B}' text."""
     return P.format_part_sets(_lines(spark, data_dir), _manifest(spark, data_dir))
 
 
 def parse_part_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Part sets read back from their braced text."""
     return P.parse_part_sets(_lines(spark, data_dir), _manifest(spark, data_dir))
 
 
 def align_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of each adjacent pair on the union of both sides, with part sets, statuses and presence."""
     return S.align_snapshots(_prepared(spark, data_dir), _pairs(spark, data_dir))
 
 
 def parts_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parts that joined a quote version between adjacent valid snapshots."""
     return S.changelog_for_pairs(_prepared(spark, data_dir), _pairs(spark, data_dir), [S.CHANGE_ADDED])
 
 
 def parts_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parts that left a quote version between adjacent valid snapshots."""
     return S.changelog_for_pairs(_prepared(spark, data_dir), _pairs(spark, data_dir), [S.CHANGE_REMOVED])
 
 
 def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote versions whose first non-null status differs between adjacent snapshots with a status column."""
     return S.changelog_for_pairs(_prepared(spark, data_dir), _pairs(spark, data_dir), [S.CHANGE_STATUS])
 
 
 def snapshot_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Added parts, removed parts and status changes between each valid snapshot and the previous one, ordered."""
     return S.snapshot_changelog(_lines(spark, data_dir), _manifest(spark, data_dir))
 
 
 def sort_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog ordered by later snapshot, quote key, change type and part, nulls last."""
     return S.sort_changelog(_changelog(spark, data_dir))
 
 
-def compare_two_snapshots(spark: SparkSession, data_dir: str, ts1: str | None = None, ts2: str | None = None) -> DataFrame:
+def compare_two_snapshots(
+    spark: SparkSession, data_dir: str, ts1: str | None = None, ts2: str | None = None
+) -> DataFrame:
+    """Changelog of two chosen valid snapshots (default: first and last), as if no others existed."""
     return S.compare_two_snapshots(_lines(spark, data_dir), _manifest(spark, data_dir), ts1, ts2)
 
 
 def current_and_previous_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the newest snapshot by name and of the one before it, tagged with their role."""
     return P.current_and_previous_snapshot(_lines(spark, data_dir), _manifest(spark, data_dir))
 
 
 def changelog_summary_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per adjacent pair: added, removed, status changes and changed quote versions (zeros included)."""
     return P.changelog_summary_per_pair(_changelog(spark, data_dir), _pairs(spark, data_dir))
 
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each (old status, new status) transition occurs in the changelog."""
     return P.status_transition_counts(_changelog(spark, data_dir))
 
 
 def parts_churn_per_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quote version with changes: added, removed and status changes, and snapshots it appears in."""
     return P.parts_churn_per_quote(_changelog(spark, data_dir), _prepared(spark, data_dir))
 
 
 def snapshot_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every archived file: lines, partless lines, keys, lines with a missing id, validity."""
     return P.snapshot_quality(_lines(spark, data_dir), _manifest(spark, data_dir))
 
 
 def part_presence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive valid snapshots in which a quote version holds a part."""
     return P.part_presence_intervals(_prepared(spark, data_dir), _manifest(spark, data_dir))
 
 
 def status_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive status-bearing snapshots in which a quote version keeps one status."""
     return P.status_runs(_prepared(spark, data_dir), _manifest(spark, data_dir))
 
 
 def vanished_and_returned_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote versions that were absent from one or more valid snapshots and came back."""
     return P.vanished_and_returned_keys(_prepared(spark, data_dir), _manifest(spark, data_dir))
 
 
 def replay_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Part sets rebuilt from the first valid snapshot by applying the changelog pair after pair."""
     return P.replay_changelog(_prepared(spark, data_dir), _changelog(spark, data_dir), _manifest(spark, data_dir))
 
 
 def version_supersessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New versions of a quote paired with the other versions it had in the previous snapshot."""
     return P.version_supersessions(_prepared(spark, data_dir), _pairs(spark, data_dir))
 
 
 def approx_distinct_parts_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct cleaned part numbers per valid snapshot (HyperLogLog)."""
     return P.approx_distinct_parts_per_snapshot(_prepared(spark, data_dir), _manifest(spark, data_dir))
 
 
 def approx_part_set_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of part-set sizes per valid snapshot."""
     return P.approx_part_set_size_quantiles(_prepared(spark, data_dir))
 
 
 def approx_changed_keys_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of quote versions with changes per adjacent pair (HyperLogLog)."""
     return P.approx_changed_keys_per_pair(_changelog(spark, data_dir), _pairs(spark, data_dir))
 
 
@@ -199,30 +231,37 @@ def approx_changed_keys_per_pair(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def latest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the newest landed key report only."""
     return keys.latest_report(read_table(spark, data_dir, "key_report"), read_table(spark, data_dir, "report_files"))
 
 
 def filter_sales_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key-report rows classified exactly 'Sales'."""
     return keys.filter_sales_quotes(read_table(spark, data_dir, "key_report"))
 
 
 def project_quote_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows as trimmed transaction ids with their four quote attributes."""
     return keys.project_quote_keys(keys.filter_sales_quotes(read_table(spark, data_dir, "key_report")))
 
 
 def latest_quote_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report and transaction id, its last Sales row taken whole."""
     return keys.latest_quote_per_key(project_quote_keys(spark, data_dir))
 
 
 def build_quote_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction-to-quote lookup of the newest key report, one row per id."""
     return _lookup(spark, data_dir)
 
 
 def key_report_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the newest key report that the lookup does not use, with the reason."""
     return keys.key_report_quarantine(read_table(spark, data_dir, "key_report"), read_table(spark, data_dir, "report_files"))
 
 
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids repeated in the newest key report, with variant count and winning row."""
     return keys.duplicate_transaction_ids(read_table(spark, data_dir, "key_report"), read_table(spark, data_dir, "report_files"))
 
 
@@ -230,75 +269,92 @@ def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed page files as text pages keyed by transaction id."""
     return _pages(spark, data_dir)
 
 
 def select_keyed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page files whose transaction id has a lookup row."""
     return H.keyed_pages(_pages(spark, data_dir), _lookup(spark, data_dir)).select("path", "source_id", "modified_at")
 
 
 def explode_page_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table of every page with its cell texts and its first nested table's headers."""
     return extraction.explode_page_tables(extraction.page_tables(_pages(spark, data_dir)))
 
 
 def clean_cell_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every td/th cell of every page with its raw and cleaned text."""
     return extraction.page_cells(extraction.page_tables(_pages(spark, data_dir)))
 
 
 def extract_action_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The action date read from each metadata table of the pages."""
     return extraction.extract_action_dates(extraction.page_tables(_pages(spark, data_dir)))
 
 
 def extract_change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit rows (attribute, original, new) of every page with the action date in force."""
     return H.change_rows(_pages(spark, data_dir))
 
 
 def carry_action_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The action date in force at each extracted change row."""
     return H.change_rows(_pages(spark, data_dir)).select("path", "record_idx", "action_date")
 
 
 def drop_blank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracted change rows with at least one of attribute, original and new value."""
     return extraction.drop_blank_changes(H.change_rows(_pages(spark, data_dir)))
 
 
 def union_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change rows of all pages in one table, each keeping its page and position."""
     return H.change_rows(_pages(spark, data_dir))
 
 
 def parse_action_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Action dates read with the page formats; unreadable text kept aside."""
     rows = extraction.parse_action_timestamps(H.change_rows(_pages(spark, data_dir)))
     return rows.select("path", "record_idx", "changed_at", "ts_unparsed")
 
 
 def coerce_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Action times completed with the fallback formats, else null."""
     rows = extraction.coerce_timestamps(extraction.parse_action_timestamps(H.change_rows(_pages(spark, data_dir))))
     return rows.select("path", "record_idx", "changed_at")
 
 
 def truncate_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Original and new values cut to 50 characters with a marker."""
     rows = extraction.truncate_values(H.change_rows(_pages(spark, data_dir)))
     return rows.select("path", "record_idx", "original_value", "new_value")
 
 
 def page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw change rows of every page file in the second page dialect, dated but not cleaned."""
     return H.page_changes(_pages(spark, data_dir))
 
 
 def extraction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change rows per page file (zero included) and a total row."""
     pages = _pages(spark, data_dir)
     return H.extraction_counts(pages, H.page_changes(pages))
 
 
 def unmatched_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page files whose id has no lookup row, and whether the id is in the newest report."""
     newest = keys.latest_report(read_table(spark, data_dir, "key_report"), read_table(spark, data_dir, "report_files"))
     return H.unmatched_history_pages(_page_files(spark, data_dir), _lookup(spark, data_dir), newest)
 
 
 def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page files that cannot yield change rows, one row per reason."""
     return H.page_quarantine(_page_files(spark, data_dir), _lookup(spark, data_dir))
 
 
 def unparsed_timestamp_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Action-date texts no format could read, with row and page counts."""
     return H.unparsed_timestamp_report(_pages(spark, data_dir))
 
 
@@ -306,52 +362,64 @@ def unparsed_timestamp_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated, truncated change rows with the quote attributes of their transaction id."""
     return _enriched(spark, data_dir)
 
 
 def flag_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each enriched row's original and new values are noise."""
     return cleaning.flag_noise(_enriched(spark, data_dir)).select("path", "record_idx", "original_noise", "new_noise")
 
 
 def flag_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each enriched row's new value reads as zero."""
     return cleaning.flag_zero(_enriched(spark, data_dir)).select("path", "record_idx", "new_zero")
 
 
 def normalize_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each enriched row's values split into number and text."""
     out = cleaning.normalize_values(_enriched(spark, data_dir))
     return out.select("path", "record_idx", *cleaning.VALUE_COLUMNS)
 
 
 def drop_noise_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched rows except those whose two values are both noise."""
     return cleaning.drop_noise_changes(_enriched(spark, data_dir))
 
 
 def drop_nothing_to_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows left after noise, except 'nothing' to zero changes."""
     return cleaning.drop_nothing_to_zero(cleaning.drop_noise_changes(_enriched(spark, data_dir)))
 
 
 def dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct business content of the rows left after both drop rules."""
     rows = cleaning.drop_nothing_to_zero(cleaning.drop_noise_changes(_enriched(spark, data_dir)))
     return cleaning.dedupe_changes(cleaning.normalize_values(rows))
 
 
 def clean_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched rows cleaned, deduplicated, given times and ordered."""
     return cleaning.clean_change_history(_enriched(spark, data_dir))
 
 
 def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean, deduplicated, chronological history of quote field changes."""
     return _history(spark, data_dir, sort=True)
 
 
 def sort_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean history ordered by change time, undated rows last."""
     return cleaning.sort_history(_history(spark, data_dir))
 
 
 def cleaning_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracted change rows removed by each cleaning rule, in order."""
     return H.cleaning_drop_counts(_pages(spark, data_dir), _lookup(spark, data_dir))
 
 
 def attribute_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per attribute: changes, quotes touched and first and last change time."""
     return _history(spark, data_dir).groupBy("attribute").agg(
         F.count(F.lit(1)).alias("changes"),
         F.count_distinct("quote_number").alias("quotes"),
@@ -436,6 +504,7 @@ def quote_change_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean history written as a CSV folder and read back."""
     history = _history(spark, data_dir, sort=True)
     path = work_dir(spark, "history-csv")
     sinks.write_history_csv(history, path)
@@ -443,6 +512,7 @@ def write_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_changes_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page change rows written as a new run with one output per id, and that run read back."""
     rows = H.page_changes(_pages(spark, data_dir))
     root = work_dir(spark, "page-changes")
     run = sinks.write_changes_per_source(rows, root)
@@ -450,6 +520,7 @@ def write_changes_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_snapshot_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collapsed snapshots and the changelog written; the written changelog read back."""
     lines, manifest = _lines(spark, data_dir), _manifest(spark, data_dir)
     collapsed = P.collapse_snapshots(lines, manifest)
     root = work_dir(spark, "snapshot-outputs")
