@@ -147,3 +147,18 @@ def test_large_manifest_path_gives_the_same_changelog(spark, odd, monkeypatch):
     windowed_seq = [tuple(r) for r in S.snapshot_sequence(manifest).orderBy("seq").collect()]
     assert local == windowed and len(local) > 0
     assert local_seq == windowed_seq
+
+
+def test_part_set_size_quantiles_within_rank_tolerance(spark, small):
+    sizes = {}
+    for r in jobs.collect_part_sets(spark, small).collect():
+        sizes.setdefault(r.snapshot, []).append(len(r.parts))
+    for r in jobs.approx_part_set_size_quantiles(spark, small).collect():
+        values = sorted(sizes[r.snapshot])
+        n = len(values)
+        for q, got in ((0.5, r.p50), (0.9, r.p90)):
+            lo = sum(v < got for v in values)
+            hi = sum(v <= got for v in values)
+            target = q * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n, (r.snapshot, q, got)
+    assert set(sizes) == {r.snapshot for r in jobs.approx_part_set_size_quantiles(spark, small).collect()}
