@@ -138,6 +138,17 @@ def snapshot_sequence(manifest: DataFrame) -> DataFrame:
     )
 
 
+def status_sequence(manifest: DataFrame) -> DataFrame:
+    """Valid snapshots whose file has a status column, numbered in name order (``sseq``)."""
+    rows = _valid_manifest_rows(manifest)
+    if rows is not None:
+        names = [r["snapshot"] for r in rows if STATUS_COLUMN in r["columns"]]
+        fields = [("snapshot", "string"), ("sseq", "bigint")]
+        return _literal_table(manifest.sparkSession, fields, [(n, i + 1) for i, n in enumerate(names)])
+    seq = snapshot_sequence(manifest).where("has_status")
+    return seq.select("snapshot", F.row_number().over(Window.orderBy("snapshot")).cast("bigint").alias("sseq"))
+
+
 def adjacent_snapshot_pairs(manifest: DataFrame, with_flags: bool = False) -> DataFrame:
     """Each valid snapshot (``ts2``) with the previous valid one (``ts1``).
 

@@ -164,9 +164,7 @@ def status_runs(prepared: DataFrame, manifest: DataFrame) -> DataFrame:
     Rows are first reduced to one per snapshot and key, so the window per
     key sees at most one row per snapshot.
     """
-    seq = S.snapshot_sequence(manifest).where("has_status")
-    w_all = Window.orderBy("snapshot")
-    names = seq.select("snapshot", F.row_number().over(w_all).alias("sseq"))
+    names = S.status_sequence(manifest)
     states = S.first_non_null_attrs(prepared.join(names.select("snapshot"), "snapshot", "left_semi"), [STATUS_COLUMN])
     seqd = states.join(names, "snapshot")
     w = Window.partitionBy(*KEY_COLUMNS).orderBy("sseq")

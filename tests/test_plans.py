@@ -40,3 +40,9 @@ def test_changelog_scan_prunes_unused_columns(spark, tiny):
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", p)
     line_scans = [s for s in schemas if "row_idx" in s]
     assert line_scans and all("description" not in s and "unit_price" not in s for s in line_scans)
+
+
+def test_no_single_partition_exchange_in_heavy_jobs(spark, tiny):
+    for name in ("snapshot_changelog", "collapse_snapshots", "change_history", "part_presence_intervals",
+                 "status_runs", "vanished_and_returned_keys", "replay_changelog", "latest_value_per_attribute"):
+        assert "SinglePartition" not in plan(getattr(jobs, name)(spark, tiny)), name

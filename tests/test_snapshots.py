@@ -140,13 +140,18 @@ def test_estimates_within_tolerance(spark, small):
 def test_large_manifest_path_gives_the_same_changelog(spark, odd, monkeypatch):
     lines = spark.read.parquet(f"{odd}/part_snapshots.parquet")
     manifest = spark.read.parquet(f"{odd}/snapshot_manifest.parquet")
+    def runs():
+        return Counter(tuple(r) for r in P.status_runs(S.prepared_lines(lines, manifest), manifest).collect())
+
     local = Counter(tuple(r) for r in S.snapshot_changelog(lines, manifest).collect())
     local_seq = [tuple(r) for r in S.snapshot_sequence(manifest).orderBy("seq").collect()]
+    local_runs = runs()
     monkeypatch.setattr(S, "LOCAL_MANIFEST_LIMIT", 0)
     windowed = Counter(tuple(r) for r in S.snapshot_changelog(lines, manifest).collect())
     windowed_seq = [tuple(r) for r in S.snapshot_sequence(manifest).orderBy("seq").collect()]
     assert local == windowed and len(local) > 0
     assert local_seq == windowed_seq
+    assert local_runs == runs() and len(local_runs) > 0
 
 
 def test_part_set_size_quantiles_within_rank_tolerance(spark, small):
