@@ -137,3 +137,17 @@ def overwrite_changelog_pairs(changelog: DataFrame, path: str) -> None:
     A rerun for a pair replaces its rows rather than adding copies.
     """
     _overwrite_partitions(changelog, path, "ts2")
+
+
+def write_lookup(lookup: DataFrame, path: str) -> None:
+    """Write the quote lookup as a dimension table, one row per ``source_id``.
+
+    Rows are range-partitioned and sorted by id, so each file and row group
+    covers a narrow id range and a filter on ids skips the rest.
+    """
+    (
+        lookup.repartitionByRange("source_id")
+        .sortWithinPartitions("source_id")
+        .write.mode("overwrite")
+        .parquet(path)
+    )

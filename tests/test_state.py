@@ -91,3 +91,14 @@ def test_history_batches_with_restart_equal_full_rebuild(spark, tiny, scratch):
     I.incremental_change_history(pages, lookup, state, bounds[: len(bounds) // 2])
     out = I.incremental_change_history(pages, lookup, state, bounds)
     assert oracle.rows_of_spark(out) == oracle.rows_of_spark(jobs.change_history(spark, tiny))
+
+
+def test_lookup_dimension_table_is_unique_and_sorted(spark, small, scratch):
+    lookup = jobs.build_quote_lookup(spark, small)
+    path = os.path.join(scratch, "lookup")
+    sinks.write_lookup(lookup, path)
+    back = spark.read.parquet(path)
+    assert oracle.rows_of_spark(back) == oracle.rows_of_spark(lookup)
+    assert back.count() == back.select("source_id").distinct().count()
+    one = back.where(F.col("source_id") == lookup.first().source_id)
+    assert "PushedFilters: [IsNotNull(source_id), EqualTo(source_id," in one._jdf.queryExecution().executedPlan().toString()
