@@ -96,8 +96,7 @@ def clean_part_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity and unit price of every line with NaN made null."""
-    lines = S.nan_to_null_columns(_lines(spark, data_dir).select("snapshot", "row_idx", "quantity", "unit_price"))
-    return lines
+    return S.nan_to_null_columns(_lines(spark, data_dir).select("snapshot", "row_idx", "quantity", "unit_price"))
 
 
 def collect_part_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,10 +122,9 @@ def read_archive(
     are read with it, so labels are never typed from folder names.
     """
     manifest = spark.read.schema(ARCHIVE_MANIFEST_SCHEMA).parquet(f"{root}/manifest")
+    reader = spark.read if lines_schema is None else spark.read.schema(lines_schema)
     try:
-        lines = spark.read.parquet(f"{root}/lines")
-        if lines_schema is not None:
-            lines = spark.read.schema(lines_schema).parquet(f"{root}/lines")
+        lines = reader.parquet(f"{root}/lines")
     except AnalysisException:
         lines = None
     return lines, manifest
