@@ -38,7 +38,9 @@ def page_tables(pages: DataFrame) -> DataFrame:
     """Every ``<table>`` of every page with its cells and first nested table.
 
     ``pages`` needs ``path``, ``source_id`` and ``html``. Only those columns
-    cross into Python.
+    cross into Python, in Arrow batches of
+    ``spark.sql.execution.arrow.maxRecordsPerBatch`` pages; lower that
+    setting when pages are very large.
     """
     return spread_for_cpu(pages.select("path", "source_id", "html")).mapInArrow(
         html_tables.page_table_batches, html_tables.TABLE_SCHEMA_DDL
