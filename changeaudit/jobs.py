@@ -226,6 +226,11 @@ def approx_changed_keys_per_pair(spark: SparkSession, data_dir: str) -> DataFram
     return P.approx_changed_keys_per_pair(_changelog(spark, data_dir), _pairs(spark, data_dir))
 
 
+def part_set_similarity_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per adjacent pair and quote version: parts kept, part counts and their Jaccard ratio."""
+    return P.part_set_similarity_per_pair(_prepared(spark, data_dir), _pairs(spark, data_dir))
+
+
 # ---------------------------------------------------------------- key report
 
 

@@ -283,6 +283,19 @@ def collapse_snapshots(prepared: DataFrame, as_text: bool = False) -> DataFrame:
 # ---------------------------------------------------------------- compare
 
 
+def part_sides(prepared: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each (pair, key, part) with whether the part is in the old and the new set.
+
+    One aggregation keyed on (pair, key, part), partial before the shuffle,
+    both removes repeated lines and lines the two sides up.
+    """
+    roles = pair_roles(pairs).select("snapshot", "ts1", "ts2", "is_old", "is_new")
+    parts = prepared.where(F.col(PART_COLUMN).isNotNull()).select("snapshot", *KEY_COLUMNS, PART_COLUMN)
+    return parts.join(roles, "snapshot").groupBy("ts1", "ts2", *KEY_COLUMNS, PART_COLUMN).agg(
+        F.max("is_old").alias("in_old"), F.max("is_new").alias("in_new")
+    )
+
+
 def part_changes(prepared: DataFrame, pairs: DataFrame) -> DataFrame:
     """Parts present on exactly one side of each pair, per key.
 
@@ -290,11 +303,7 @@ def part_changes(prepared: DataFrame, pairs: DataFrame) -> DataFrame:
     aggregation keyed on (pair, key, part) both removes repeated lines and
     compares the sides; partial aggregation runs before the shuffle.
     """
-    roles = pair_roles(pairs).select("snapshot", "ts1", "ts2", "is_old", "is_new")
-    parts = prepared.where(F.col(PART_COLUMN).isNotNull()).select("snapshot", *KEY_COLUMNS, PART_COLUMN)
-    sides = parts.join(roles, "snapshot").groupBy("ts1", "ts2", *KEY_COLUMNS, PART_COLUMN).agg(
-        F.max("is_old").alias("in_old"), F.max("is_new").alias("in_new")
-    )
+    sides = part_sides(prepared, pairs)
     return sides.where(F.col("in_old") != F.col("in_new")).select(
         "ts1", "ts2", *KEY_COLUMNS, PART_COLUMN,
         F.when(F.col("in_old"), F.lit(CHANGE_REMOVED)).otherwise(F.lit(CHANGE_ADDED)).alias("change_type"),

@@ -291,3 +291,22 @@ def version_supersessions(prepared: DataFrame, pairs: DataFrame) -> DataFrame:
         F.col("a.ts1").alias("ts1"), F.col("a.ts2").alias("ts2"), *[F.col(f"a.{c}").alias(c) for c in quote],
         "old_version", "new_version", F.coalesce(F.col("old_still_present"), F.lit(False)).alias("old_still_present"),
     )
+
+
+def part_set_similarity_per_pair(prepared: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Share of parts a quote version keeps between adjacent snapshots.
+
+    Per pair and key with a part on either side: ``old_parts``,
+    ``new_parts``, ``kept_parts`` (in both), ``union_parts`` and
+    ``jaccard`` = kept / union. Built on the per-part sides, then a partially
+    aggregated group per (pair, key).
+    """
+    sides = S.part_sides(prepared, pairs)
+    both = F.col("in_old") & F.col("in_new")
+    per_key = sides.groupBy("ts1", "ts2", *KEY_COLUMNS).agg(
+        F.count_if("in_old").alias("old_parts"),
+        F.count_if("in_new").alias("new_parts"),
+        F.count_if(both).alias("kept_parts"),
+        F.count(F.lit(1)).alias("union_parts"),
+    )
+    return per_key.withColumn("jaccard", F.col("kept_parts") / F.col("union_parts"))
