@@ -129,3 +129,46 @@ def test_matches_python_model(spark, folder, dialect):
             for i, rec in enumerate(page_model.extract(r["content"].decode("utf-8", "ignore"), dialect)):
                 want[(r["path"], i + 1, *rec)] += 1
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_page_quarantine_matches_python(spark, folder):
+    import re
+
+    from changeaudit import jobs
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+
+    def load(n):
+        return pq.read_table(f"{d}/{n}.parquet").to_pylist()
+
+    lookup = page_model.lookup_model(load("key_report"), load("report_files"))
+    want = Counter()
+    for r in load("history_pages"):
+        content, path = r["content"], r["path"]
+        sid = path.rsplit("/", 1)[-1].rsplit(".", 1)[0]
+        try:
+            content.decode("utf-8")
+            valid = True
+        except UnicodeDecodeError:
+            valid = False
+        html = content.decode("utf-8", "ignore")
+        for reason, hit in (("empty", len(content) == 0), ("invalid_utf8", not valid),
+                            ("no_table", not re.search(r"<table[\s/>]", html, re.I)), ("unknown_id", sid not in lookup),
+                            ("bad_extension", not path.endswith((".htm", ".html")))):
+            if hit:
+                want[(path, reason)] += 1
+    got = Counter(tuple(r) for r in jobs.page_quarantine(spark, d).collect())
+    assert got == want
+
+
+def test_extraction_counts_match_python(spark, odd):
+    from changeaudit import jobs
+
+    per_file = {}
+    for r in pq.read_table(f"{odd}/history_pages.parquet").to_pylist():
+        if r["path"].endswith((".htm", ".html")):
+            per_file[r["path"]] = len(page_model.extract(r["content"].decode("utf-8", "ignore"), "B"))
+    want = {(p, n, 1) for p, n in per_file.items()} | {(None, sum(per_file.values()), len(per_file))}
+    got = {tuple(r) for r in jobs.extraction_counts(spark, odd).collect()}
+    assert got == want
