@@ -130,3 +130,33 @@ def test_change_velocity_counts_both_sources(spark, tiny):
         if r.snapshot_changes:
             got[(r.quote_number, r.version, r.week, "s")] += r.snapshot_changes
     assert got == want
+
+
+def test_drop_counts_match_python_model(spark, odd):
+    def load(n):
+        return pq.read_table(f"{odd}/{n}.parquet").to_pylist()
+
+    lookup = page_model.lookup_model(load("key_report"), load("report_files"))
+    total = known = after_noise = after_zero = 0
+    distinct = set()
+    for p in load("history_pages"):
+        if not p["path"].endswith((".htm", ".html")):
+            continue
+        sid = p["path"].rsplit("/", 1)[-1].rsplit(".", 1)[0]
+        for date, attr, orig, new in page_model.extract(p["content"].decode("utf-8", "ignore")):
+            total += 1
+            if sid not in lookup:
+                continue
+            known += 1
+            orig, new = page_model.truncate(orig), page_model.truncate(new)
+            if page_model._noise(orig) and page_model._noise(new):
+                continue
+            after_noise += 1
+            if orig is not None and "nothing" in orig.lower() and page_model._zero(new):
+                continue
+            after_zero += 1
+            parsed = page_model.parse_dt(date)
+            distinct.add((parsed, None if parsed else date, attr, *page_model._split(orig), *page_model._split(new), *lookup[sid]))
+    want = {"unknown_id": total - known, "noise": known - after_noise, "nothing_to_zero": after_noise - after_zero,
+            "duplicate": after_zero - len(distinct)}
+    assert {r.rule: r.rows for r in jobs.cleaning_drop_counts(spark, odd).collect()} == want
