@@ -172,3 +172,18 @@ def test_extraction_counts_match_python(spark, odd):
     want = {(p, n, 1) for p, n in per_file.items()} | {(None, sum(per_file.values()), len(per_file))}
     got = {tuple(r) for r in jobs.extraction_counts(spark, odd).collect()}
     assert got == want
+
+
+def test_unparsed_timestamp_report_matches_python(spark, small):
+    from changeaudit import jobs
+
+    rows, pages = Counter(), {}
+    for r in pq.read_table(f"{small}/history_pages.parquet").to_pylist():
+        if not r["path"].endswith((".htm", ".html")):
+            continue
+        for date, *_ in page_model.extract(r["content"].decode("utf-8", "ignore")):
+            if date is not None and page_model.parse_dt(date) is None and page_model.coerce_dt(date) is None:
+                rows[date] += 1
+                pages.setdefault(date, set()).add(r["path"])
+    want = {(d, n, len(pages[d])) for d, n in rows.items()}
+    assert {tuple(r) for r in jobs.unparsed_timestamp_report(spark, small).collect()} == want and want
