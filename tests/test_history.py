@@ -160,3 +160,38 @@ def test_drop_counts_match_python_model(spark, odd):
     want = {"unknown_id": total - known, "noise": known - after_noise, "nothing_to_zero": after_noise - after_zero,
             "duplicate": after_zero - len(distinct)}
     assert {r.rule: r.rows for r in jobs.cleaning_drop_counts(spark, odd).collect()} == want
+
+
+def test_history_reports_match_python(spark, tiny):
+    hist = [tuple(r) for r in jobs.change_history(spark, tiny).collect()]
+    cols = jobs.change_history(spark, tiny).columns
+    at, attr, q, o, v = (cols.index(c) for c in ("changed_at", "attribute", "quote_number", "opportunity_number", "version"))
+
+    latest = {}
+    for r in hist:
+        if r[at] is None:
+            continue
+        k = (r[q], r[o], r[v], r[attr])
+        if k not in latest or r[at] > latest[k]:
+            latest[k] = r[at]
+    want_latest = {r for r in hist if r[at] is not None and r[at] == latest[(r[q], r[o], r[v], r[attr])]}
+    assert {tuple(r) for r in jobs.latest_value_per_attribute(spark, tiny).collect()} == want_latest
+
+    counts = {}
+    for r in hist:
+        c = counts.setdefault(r[attr], [0, set(), []])
+        c[0] += 1
+        if r[q] is not None:
+            c[1].add(r[q])
+        if r[at] is not None:
+            c[2].append(r[at])
+    want_counts = {(a, n, len(qs), min(ts) if ts else None, max(ts) if ts else None) for a, (n, qs, ts) in counts.items()}
+    assert {tuple(r) for r in jobs.attribute_change_counts(spark, tiny).collect()} == want_counts
+
+
+def test_audit_timeline_is_whole_and_ordered(spark, tiny):
+    trail = jobs.quote_audit_timeline(spark, tiny).collect()
+    assert len(trail) == jobs.change_history(spark, tiny).count() + jobs.snapshot_changelog(spark, tiny).count()
+    keys = [((r.quote_number is None, r.quote_number or ""), (r.event_at is None, r.event_at or datetime.min)) for r in trail]
+    assert keys == sorted(keys)
+    assert {r.source for r in trail} == {"field", "snapshot"}
