@@ -187,3 +187,32 @@ def test_unparsed_timestamp_report_matches_python(spark, small):
                 pages.setdefault(date, set()).add(r["path"])
     want = {(d, n, len(pages[d])) for d, n in rows.items()}
     assert {tuple(r) for r in jobs.unparsed_timestamp_report(spark, small).collect()} == want and want
+
+
+def test_row_level_jobs_match_python(spark, tiny):
+    from changeaudit import jobs
+
+    model = {}
+    for r in pq.read_table(f"{tiny}/history_pages.parquet").to_pylist():
+        if r["path"].endswith((".htm", ".html")):
+            for i, rec in enumerate(page_model.extract(r["content"].decode("utf-8", "ignore"))):
+                model[(r["path"], i + 1)] = rec
+    trunc = {(r.path, r.record_idx): (r.original_value, r.new_value) for r in jobs.truncate_values(spark, tiny).collect()}
+    assert trunc == {k: (page_model.truncate(v[2]), page_model.truncate(v[3])) for k, v in model.items()}
+    parsed = {(r.path, r.record_idx): (r.changed_at, r.ts_unparsed) for r in jobs.parse_action_timestamps(spark, tiny).collect()}
+    want = {}
+    for k, (date, *_rest) in model.items():
+        t = page_model.parse_dt(date)
+        want[k] = (t, None if t is not None else date)
+    assert parsed == want
+    coerced = {(r.path, r.record_idx): r.changed_at for r in jobs.coerce_timestamps(spark, tiny).collect()}
+    assert coerced == {k: (t or page_model.coerce_dt(raw)) for k, (t, raw) in want.items()}
+    enriched = {(r.path, r.record_idx): r for r in jobs.enrich_changes(spark, tiny).collect()}
+    for r in jobs.flag_noise(spark, tiny).collect():
+        e = enriched[(r.path, r.record_idx)]
+        assert (r.original_noise, r.new_noise) == (page_model._noise(e.original_value), page_model._noise(e.new_value))
+    for r in jobs.flag_zero(spark, tiny).collect():
+        assert r.new_zero == page_model._zero(enriched[(r.path, r.record_idx)].new_value)
+    for r in jobs.normalize_values(spark, tiny).collect():
+        e = enriched[(r.path, r.record_idx)]
+        assert (r.original_num, r.original_text, r.new_num, r.new_text) == (*page_model._split(e.original_value), *page_model._split(e.new_value))
