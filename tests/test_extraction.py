@@ -216,3 +216,18 @@ def test_row_level_jobs_match_python(spark, tiny):
     for r in jobs.normalize_values(spark, tiny).collect():
         e = enriched[(r.path, r.record_idx)]
         assert (r.original_num, r.original_text, r.new_num, r.new_text) == (*page_model._split(e.original_value), *page_model._split(e.new_value))
+
+
+def test_table_cell_and_date_views_match_python(spark, odd):
+    from changeaudit import jobs
+
+    pages = [r for r in pq.read_table(f"{odd}/history_pages.parquet").to_pylist() if r["path"].endswith((".htm", ".html"))]
+    html = {r["path"]: r["content"].decode("utf-8", "ignore") for r in pages}
+    want_tables = {(p, i, tuple(c), None if h is None else tuple(h)) for p, t in html.items() for i, c, h in page_model.tables(t)}
+    got_tables = {(r.path, r.table_idx, tuple(r.cells), None if r.nested_headers is None else tuple(r.nested_headers))
+                  for r in jobs.explode_page_tables(spark, odd).collect()}
+    assert got_tables == want_tables
+    want_cells = {(p, *c) for p, t in html.items() for c in page_model.cells(t)}
+    assert {tuple(r) for r in jobs.clean_cell_text(spark, odd).collect()} == want_cells
+    want_dates = {(p, *d) for p, t in html.items() for d in page_model.action_dates(t)}
+    assert {tuple(r) for r in jobs.extract_action_dates(spark, odd).collect()} == want_dates
