@@ -231,3 +231,14 @@ def test_table_cell_and_date_views_match_python(spark, odd):
     assert {tuple(r) for r in jobs.clean_cell_text(spark, odd).collect()} == want_cells
     want_dates = {(p, *d) for p, t in html.items() for d in page_model.action_dates(t)}
     assert {tuple(r) for r in jobs.extract_action_dates(spark, odd).collect()} == want_dates
+
+
+def test_scanned_pages_decode_like_python(spark, odd):
+    from changeaudit import jobs
+
+    want = {}
+    for r in pq.read_table(f"{odd}/history_pages.parquet").to_pylist():
+        if r["path"].endswith((".htm", ".html")):
+            want[r["path"]] = (r["path"].rsplit("/", 1)[-1].rsplit(".", 1)[0], r["content"].decode("utf-8", "ignore"))
+    got = {r.path: (r.source_id, r.html) for r in jobs.scan_history_pages(spark, odd).collect()}
+    assert got == want

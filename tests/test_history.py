@@ -195,3 +195,14 @@ def test_audit_timeline_is_whole_and_ordered(spark, tiny):
     keys = [((r.quote_number is None, r.quote_number or ""), (r.event_at is None, r.event_at or datetime.min)) for r in trail]
     assert keys == sorted(keys)
     assert {r.source for r in trail} == {"field", "snapshot"}
+
+
+def test_top_attributes_are_the_largest_counts(spark, tiny):
+    counts = {r.attribute: r.changes for r in jobs.attribute_change_counts(spark, tiny).collect() if r.attribute is not None}
+    top = jobs.approx_top_changed_attributes(spark, tiny).collect()
+    assert len(top) == min(10, len(counts))
+    tenth = sorted(counts.values(), reverse=True)[len(top) - 1]
+    total = sum(counts.values())
+    for r in top:
+        assert abs(r.changes_estimate - counts[r.attribute]) <= 0.01 * total
+        assert counts[r.attribute] >= tenth - 0.01 * total
