@@ -35,6 +35,10 @@ BLOCK = 4_096
 SMALL_OUTLINE, LARGE_OUTLINE = 64, 512
 #: Words whose hashes a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: Pairs of each set that are compared first; the rest only if those don't connect their sets.
+FIRST_PAIRS = 8
+#: Stands for a missing element of a prefix, which is a 32-bit number.
+_NONE = 1 << 40
 
 _WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -110,7 +114,7 @@ def _compare(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
 def _pairs_in(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     if table.num_rows < 2:
         return
-    groups, nodes, sizes = (table.column(c).to_numpy() for c in ("key", "node", "size"))
+    groups, nodes, sizes, before = (table.column(c).to_numpy() for c in ("key", "node", "size", "before"))
     outlines = np.frombuffer(b"".join(table.column("outline").to_pylist()), np.uint8).reshape(len(nodes), -1)
     found = []
     first, step = np.arange(len(nodes) - 1), 1
@@ -118,8 +122,9 @@ def _pairs_in(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
         second = first + step
         near = (groups[first] == groups[second]) & (nodes[first] != nodes[second]) & (100 * sizes[first] >= percent * sizes[second])
         first, second = first[near], second[near]
+        new = (before[first] != before[second]) | (before[first] == _NONE)  # others share the element before, so they met there
         for k in range(0, len(first), 100_000):
-            a, b = first[k : k + 100_000], second[k : k + 100_000]
+            a, b = (x[k : k + 100_000][new[k : k + 100_000]] for x in (first, second))
             fits = _may_be_similar((sizes[a], sizes[b]), np.count_nonzero(outlines[a] != outlines[b], axis=1), percent)
             a, b = nodes[a[fits]], nodes[b[fits]]
             found.append(np.stack([np.minimum(a, b), np.maximum(a, b)]))
@@ -133,9 +138,12 @@ def _pairs_in(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
 def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs of sets that share an indexed element or combination and may be similar by their outlines."""
     starts = F.size("prefix") - 1
-    indexed = sets.where(starts > 0).select(
-        "node", F.inline(F.arrays_zip(F.slice("prefix", 1, starts).alias("first"), F.slice("prefix", 2, starts).alias("next")))
-    )
+    columns = {
+        "before": F.concat(F.array(F.lit(None).cast("int")), F.slice("prefix", 1, starts - 1)),
+        "first": F.slice("prefix", 1, starts),
+        "next": F.slice("prefix", 2, starts),
+    }
+    indexed = sets.where(starts > 0).select("node", F.inline(F.arrays_zip(*(c.alias(n) for n, c in columns.items()))))
     members = (
         indexed.repartition("first")
         .withColumn("together", F.count("*").over(Window.partitionBy("first", "next")))
@@ -148,10 +156,16 @@ def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     keyed = members.select(
-        "node", "first", F.when(~F.col("rare"), F.col("next")).alias("next"), own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with")
-    ).select("node", F.xxhash64("first", F.coalesce(F.col("next").cast("long"), F.lit(1 << 40)), F.least("own", "with"), F.greatest("own", "with")).alias("key"))
+        "node", "before", "first", F.when(~F.col("rare"), F.col("next")).alias("next"), own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with")
+    )
+    blocks_met = F.least("own", "with"), F.greatest("own", "with")
+    keyed = keyed.select(
+        "node",
+        F.coalesce(F.col("before").cast("long"), F.lit(_NONE)).alias("before"),
+        F.xxhash64("first", F.coalesce(F.col("next").cast("long"), F.lit(_NONE)), *blocks_met).alias("key"),
+    )
     described = keyed.join(sets.select("node", "size", F.col("small").alias("outline")), "node")
-    grouped = described.select("key", "node", "size", "outline").repartition("key").sortWithinPartitions("key", "size")
+    grouped = described.select("key", "node", "size", "before", "outline").repartition("key").sortWithinPartitions("key", "size")
     return grouped.mapInArrow(lambda rows: _compare(rows, percent), "node long, other long").distinct()
 
 
@@ -161,6 +175,14 @@ def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs.join(sets.select("node", *columns), "node").join(other, "other")
 
 
+def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs with the group of each node; nodes without one are groups of their own."""
+    first = groups.select("node", F.col("other").alias("group"))
+    second = groups.select(F.col("node").alias("other"), F.col("other").alias("other_group"))
+    joined = pairs.join(first, "node", "left").join(second, "other", "left")
+    return joined.withColumns({"group": F.coalesce("group", "node"), "other_group": F.coalesce("other_group", "other")})
+
+
 def _verify(rows: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose whole texts are similar."""
     for batch in rows:
@@ -177,8 +199,9 @@ def _outlines_fit(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         if batch.num_rows:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("large", "other_large"))
             sizes = batch.column("size").to_numpy(), batch.column("other_size").to_numpy()
-            fits = _may_be_similar(sizes, np.count_nonzero(a != b, axis=1), percent)
-            yield batch.select(["node", "other"]).filter(pa.array(fits))
+            differences = np.count_nonzero(a != b, axis=1)
+            pairs = batch.select(["node", "other"]).append_column("differences", pa.array(differences, pa.int64()))
+            yield pairs.filter(pa.array(_may_be_similar(sizes, differences, percent)))
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 3, percent: int = 90) -> DataFrame:
@@ -207,15 +230,22 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     sets = written(sets.withColumnRenamed("n_shingles", "size").withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
     pairs = _with_both(candidate_pairs(sets, percent), sets, "size", "large")
-    pairs = written(pairs.mapInArrow(lambda rows: _outlines_fit(rows, percent), "node long, other long"), "similar-pairs")
+    pairs = written(pairs.mapInArrow(lambda rows: _outlines_fit(rows, percent), "node long, other long, differences long"), "similar-pairs")
     involved = pairs.select("node").union(pairs.select("other")).distinct().join(sets.select("node", F.col("first.id").alias("own_id"), F.col("first.checksum").alias("own_checksum")), "node")
     text = F.col(text_column)
     texts = docs.where(text.isNotNull()).select(F.col(id_column).alias("id"), F.crc32(text.cast("binary")).alias("checksum"), text.alias("text"))
     own = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_checksum") == F.col("checksum"))
     texts = written(involved.join(texts.dropDuplicates(["id", "checksum"]), own).select("node", "text"), "compared-texts")
-    links = _with_both(pairs, texts, "text").mapInArrow(lambda rows: _verify(rows, words, percent), "node long, other long")
 
-    groups = smallest_connected(links)
+    def verified(some: DataFrame) -> DataFrame:
+        return _with_both(some.select("node", "other"), texts, "text").mapInArrow(lambda rows: _verify(rows, words, percent), "node long, other long")
+
+    # In a large group of near copies most pairs are linked, but a few links for each set connect nearly all of it.
+    order = F.row_number().over(Window.partitionBy("node").orderBy("differences", "other"))
+    ranked = pairs.withColumn("order", order)
+    nearest = smallest_connected(verified(ranked.where(F.col("order") <= FIRST_PAIRS)))
+    rest = _with_groups(ranked.where(F.col("order") > FIRST_PAIRS), nearest).where("group != other_group")
+    groups = smallest_connected(verified(rest).union(nearest))
     ids = sets.select("node", "digest", "first.id")
     grouped = ids.join(groups, "node", "left").withColumn("group", F.coalesce("other", "node"))
     smallest = grouped.groupBy("group").agg(F.min("id").alias("component_id"))
