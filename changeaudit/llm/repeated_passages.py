@@ -26,7 +26,7 @@ from changeaudit.llm.tables import written
 #: Bytes of a string that counts as a passage, and of the short strings that are hashed.
 LENGTH, SHORT = 200, 48
 #: Bytes of stretches that are sorted in one task, about.
-TASK_BYTES = 8_000_000
+TASK_BYTES = 5_000_000
 
 #: Stands for a missing id, so that joins find it.
 _NO_ID = -(1 << 63)
