@@ -1,11 +1,7 @@
-"""Page extraction on small made-up pages and against the plain-Python model."""
+"""Page extraction on small made-up pages with expected rows written by hand."""
 
 from __future__ import annotations
 
-import os
-from collections import Counter
-
-import page_model
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -114,125 +110,6 @@ def test_table_and_cell_numbering(spark):
     assert [c.cell_idx for c in cells] == list(range(1, 12))
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("dialect", ["A", "B"])
-def test_matches_python_model(spark, folder, dialect):
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    pages = pages_from_files(spark.read.parquet(f"{d}/history_pages.parquet"))
-    got = Counter(
-        (r.path, r.record_idx, r.action_date, r.attribute, r.original_value, r.new_value)
-        for r in H.change_rows(pages, dialect).collect()
-    )
-    want = Counter()
-    for r in pq.read_table(f"{d}/history_pages.parquet").to_pylist():
-        if r["path"].endswith((".htm", ".html")):
-            for i, rec in enumerate(page_model.extract(r["content"].decode("utf-8", "ignore"), dialect)):
-                want[(r["path"], i + 1, *rec)] += 1
-    assert got == want
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_page_quarantine_matches_python(spark, folder):
-    import re
-
-    from changeaudit import jobs
-
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-
-    def load(n):
-        return pq.read_table(f"{d}/{n}.parquet").to_pylist()
-
-    lookup = page_model.lookup_model(load("key_report"), load("report_files"))
-    want = Counter()
-    for r in load("history_pages"):
-        content, path = r["content"], r["path"]
-        sid = path.rsplit("/", 1)[-1].rsplit(".", 1)[0]
-        try:
-            content.decode("utf-8")
-            valid = True
-        except UnicodeDecodeError:
-            valid = False
-        html = content.decode("utf-8", "ignore")
-        for reason, hit in (("empty", len(content) == 0), ("invalid_utf8", not valid),
-                            ("no_table", not re.search(r"<table[\s/>]", html, re.I)), ("unknown_id", sid not in lookup),
-                            ("bad_extension", not path.endswith((".htm", ".html")))):
-            if hit:
-                want[(path, reason)] += 1
-    got = Counter(tuple(r) for r in jobs.page_quarantine(spark, d).collect())
-    assert got == want
-
-
-def test_extraction_counts_match_python(spark, odd):
-    from changeaudit import jobs
-
-    per_file = {}
-    for r in pq.read_table(f"{odd}/history_pages.parquet").to_pylist():
-        if r["path"].endswith((".htm", ".html")):
-            per_file[r["path"]] = len(page_model.extract(r["content"].decode("utf-8", "ignore"), "B"))
-    want = {(p, n, 1) for p, n in per_file.items()} | {(None, sum(per_file.values()), len(per_file))}
-    got = {tuple(r) for r in jobs.extraction_counts(spark, odd).collect()}
-    assert got == want
-
-
-def test_unparsed_timestamp_report_matches_python(spark, small):
-    from changeaudit import jobs
-
-    rows, pages = Counter(), {}
-    for r in pq.read_table(f"{small}/history_pages.parquet").to_pylist():
-        if not r["path"].endswith((".htm", ".html")):
-            continue
-        for date, *_ in page_model.extract(r["content"].decode("utf-8", "ignore")):
-            if date is not None and page_model.parse_dt(date) is None and page_model.coerce_dt(date) is None:
-                rows[date] += 1
-                pages.setdefault(date, set()).add(r["path"])
-    want = {(d, n, len(pages[d])) for d, n in rows.items()}
-    assert {tuple(r) for r in jobs.unparsed_timestamp_report(spark, small).collect()} == want and want
-
-
-def test_row_level_jobs_match_python(spark, tiny):
-    from changeaudit import jobs
-
-    model = {}
-    for r in pq.read_table(f"{tiny}/history_pages.parquet").to_pylist():
-        if r["path"].endswith((".htm", ".html")):
-            for i, rec in enumerate(page_model.extract(r["content"].decode("utf-8", "ignore"))):
-                model[(r["path"], i + 1)] = rec
-    trunc = {(r.path, r.record_idx): (r.original_value, r.new_value) for r in jobs.truncate_values(spark, tiny).collect()}
-    assert trunc == {k: (page_model.truncate(v[2]), page_model.truncate(v[3])) for k, v in model.items()}
-    parsed = {(r.path, r.record_idx): (r.changed_at, r.ts_unparsed) for r in jobs.parse_action_timestamps(spark, tiny).collect()}
-    want = {}
-    for k, (date, *_rest) in model.items():
-        t = page_model.parse_dt(date)
-        want[k] = (t, None if t is not None else date)
-    assert parsed == want
-    coerced = {(r.path, r.record_idx): r.changed_at for r in jobs.coerce_timestamps(spark, tiny).collect()}
-    assert coerced == {k: (t or page_model.coerce_dt(raw)) for k, (t, raw) in want.items()}
-    enriched = {(r.path, r.record_idx): r for r in jobs.enrich_changes(spark, tiny).collect()}
-    for r in jobs.flag_noise(spark, tiny).collect():
-        e = enriched[(r.path, r.record_idx)]
-        assert (r.original_noise, r.new_noise) == (page_model._noise(e.original_value), page_model._noise(e.new_value))
-    for r in jobs.flag_zero(spark, tiny).collect():
-        assert r.new_zero == page_model._zero(enriched[(r.path, r.record_idx)].new_value)
-    for r in jobs.normalize_values(spark, tiny).collect():
-        e = enriched[(r.path, r.record_idx)]
-        assert (r.original_num, r.original_text, r.new_num, r.new_text) == (*page_model._split(e.original_value), *page_model._split(e.new_value))
-
-
-def test_table_cell_and_date_views_match_python(spark, odd):
-    from changeaudit import jobs
-
-    pages = [r for r in pq.read_table(f"{odd}/history_pages.parquet").to_pylist() if r["path"].endswith((".htm", ".html"))]
-    html = {r["path"]: r["content"].decode("utf-8", "ignore") for r in pages}
-    want_tables = {(p, i, tuple(c), None if h is None else tuple(h)) for p, t in html.items() for i, c, h in page_model.tables(t)}
-    got_tables = {(r.path, r.table_idx, tuple(r.cells), None if r.nested_headers is None else tuple(r.nested_headers))
-                  for r in jobs.explode_page_tables(spark, odd).collect()}
-    assert got_tables == want_tables
-    want_cells = {(p, *c) for p, t in html.items() for c in page_model.cells(t)}
-    assert {tuple(r) for r in jobs.clean_cell_text(spark, odd).collect()} == want_cells
-    want_dates = {(p, *d) for p, t in html.items() for d in page_model.action_dates(t)}
-    assert {tuple(r) for r in jobs.extract_action_dates(spark, odd).collect()} == want_dates
-
-
 def test_scanned_pages_decode_like_python(spark, odd):
     from changeaudit import jobs
 

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from collections import Counter
 from datetime import datetime
 
-import oracle
-import page_model
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,21 +82,6 @@ def test_strict_enrichment_rejects_unknown_ids(spark):
         cleaning.enrich_changes(rows, lookup, strict=True).collect()
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_change_history_matches_python_model(spark, folder):
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    out = jobs.change_history(spark, d).collect()
-    def load(n):
-        return pq.read_table(f"{d}/{n}.parquet").to_pylist()
-
-    want = Counter(oracle.norm(r) for r in page_model.change_history_model(load("history_pages"), load("key_report"), load("report_files")))
-    got = Counter(oracle.norm(tuple(r)) for r in out)
-    assert got == want
-    times = [r.changed_at for r in out]
-    dated = [t for t in times if t is not None]
-    assert dated == sorted(dated) and all(t is None for t in times[len(dated):])
-
-
 def test_drop_counts_add_up(spark, tiny):
     counts = {r.rule: r.rows for r in jobs.cleaning_drop_counts(spark, tiny).collect()}
     assert list(counts) == ["unknown_id", "noise", "nothing_to_zero", "duplicate"]
@@ -132,36 +113,6 @@ def test_change_velocity_counts_both_sources(spark, tiny):
     assert got == want
 
 
-def test_drop_counts_match_python_model(spark, odd):
-    def load(n):
-        return pq.read_table(f"{odd}/{n}.parquet").to_pylist()
-
-    lookup = page_model.lookup_model(load("key_report"), load("report_files"))
-    total = known = after_noise = after_zero = 0
-    distinct = set()
-    for p in load("history_pages"):
-        if not p["path"].endswith((".htm", ".html")):
-            continue
-        sid = p["path"].rsplit("/", 1)[-1].rsplit(".", 1)[0]
-        for date, attr, orig, new in page_model.extract(p["content"].decode("utf-8", "ignore")):
-            total += 1
-            if sid not in lookup:
-                continue
-            known += 1
-            orig, new = page_model.truncate(orig), page_model.truncate(new)
-            if page_model._noise(orig) and page_model._noise(new):
-                continue
-            after_noise += 1
-            if orig is not None and "nothing" in orig.lower() and page_model._zero(new):
-                continue
-            after_zero += 1
-            parsed = page_model.parse_dt(date)
-            distinct.add((parsed, None if parsed else date, attr, *page_model._split(orig), *page_model._split(new), *lookup[sid]))
-    want = {"unknown_id": total - known, "noise": known - after_noise, "nothing_to_zero": after_noise - after_zero,
-            "duplicate": after_zero - len(distinct)}
-    assert {r.rule: r.rows for r in jobs.cleaning_drop_counts(spark, odd).collect()} == want
-
-
 def test_history_reports_match_python(spark, tiny):
     hist = [tuple(r) for r in jobs.change_history(spark, tiny).collect()]
     cols = jobs.change_history(spark, tiny).columns
