@@ -533,39 +533,33 @@ def write_snapshot_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/changelog")
 
 
-def archive_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the most recently landed snapshot (twice: the rerun replaces it)."""
+def archive_snapshot(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
+    """Add the most recently landed snapshot to ``archive`` (a new one if not given) and return the archive's lines."""
     manifest = _manifest(spark, data_dir)
     landed = manifest.orderBy(F.col("landed_at").desc(), F.col("snapshot").desc()).first()
-    lines = _lines(spark, data_dir).where(F.col("snapshot") == landed["snapshot"]).drop("snapshot")
-    root = work_dir(spark, "archive")
-    for _ in range(2):
-        sinks.archive_snapshot(lines, landed["snapshot"], landed["columns"], landed["landed_at"], root)
-    schema = _lines(spark, data_dir).schema
-    archived, _ = sinks.read_archive(spark, root, schema)
-    if archived is None:
-        return _lines(spark, data_dir).limit(0)
-    return archived.select(*schema.fieldNames())
-
-
-def incremental_snapshot_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest pair appended to a changelog table, run twice to show the rerun is idempotent."""
+    lines = _lines(spark, data_dir)
+    root = archive or work_dir(spark, "archive")
+    one = lines.where(F.col("snapshot") == landed["snapshot"]).drop("snapshot")
+    sinks.archive_snapshot(one, landed["snapshot"], landed["columns"], landed["landed_at"], root)
+    return sinks.read_archive(spark, root, lines.schema)[0]
+
+
+def incremental_snapshot_changelog(spark: SparkSession, data_dir: str, changelog: str | None = None) -> DataFrame:
+    """Compare the newest pair, add it to the table ``changelog`` (a new one if not given) and return the pair's rows."""
     lines, manifest = _lines(spark, data_dir), _manifest(spark, data_dir)
-    path = work_dir(spark, "changelog")
-    ts2 = None
-    for _ in range(2):
-        ts2 = I.incremental_snapshot_changelog(lines, manifest, path)
+    path = changelog or work_dir(spark, "changelog")
+    ts2 = I.incremental_snapshot_changelog(lines, manifest, path)
     if ts2 is None:
         return S.snapshot_changelog(lines, manifest).limit(0)
     return I.read_changelog_table(spark, path).where(F.col("ts2") == ts2)
 
 
-def merge_late_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_late_snapshot(spark: SparkSession, data_dir: str, changelog: str | None = None) -> DataFrame:
     """Changelog kept in landing order: built from what landed before the first
     late snapshot, then each later landing merged (the late one restating the
-    pair that bridged it)."""
+    pair that bridged it). ``changelog`` names the table; a new one if not given."""
     lines, manifest = _lines(spark, data_dir), _manifest(spark, data_dir)
-    path = work_dir(spark, "changelog")
+    path = changelog or work_dir(spark, "changelog")
     late = I.late_snapshots(manifest)
     if not late:
         I.build_changelog_table(lines, manifest, path)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from changeaudit.functions import html_tables
 from changeaudit.functions.text import clean_cell_text, truncate_value
 from changeaudit.functions.timestamps import parse_fallback_timestamp, parse_page_timestamp
-from changeaudit.session import spread_for_cpu
+from changeaudit.session import spread_for_parsing
 
 # Workers receive the page walker by value, so they need not have this
 # package installed.
@@ -42,7 +42,7 @@ def page_tables(pages: DataFrame) -> DataFrame:
     ``spark.sql.execution.arrow.maxRecordsPerBatch`` pages; lower that
     setting when pages are very large.
     """
-    return spread_for_cpu(pages.select("path", "source_id", "html")).mapInArrow(
+    return spread_for_parsing(pages.select("path", "source_id", "html")).mapInArrow(
         html_tables.page_table_batches, html_tables.TABLE_SCHEMA_DDL
     )
 

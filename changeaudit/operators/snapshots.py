@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from changeaudit.functions.partsets import format_part_set
 from changeaudit.functions.text import clean_part_number, nan_to_null
-from changeaudit.session import spread_for_cpu
 
 # The quote key: a new version is a new entity.
 KEY_COLUMNS = ("quote_number", "opportunity_number", "version_number")
@@ -74,77 +73,30 @@ def validate_snapshots(manifest: DataFrame, required: Sequence[str] = REQUIRED_C
     )
 
 
-# Manifests up to this many rows (archived files) are ordered on the driver
-# and become literal tables; larger ones are ordered with a global window.
-LOCAL_MANIFEST_LIMIT = 10_000
-
-
-def _valid_manifest_rows(manifest: DataFrame) -> list | None:
-    """Valid (snapshot, columns) rows in name order, or ``None`` for a large manifest."""
-    rows = (
-        validate_snapshots(manifest).where("valid")
-        .join(manifest.select("snapshot", "columns"), "snapshot")
-        .select("snapshot", "columns")
-        .limit(LOCAL_MANIFEST_LIMIT + 1)
-        .collect()
-    )
-    if len(rows) > LOCAL_MANIFEST_LIMIT:
-        return None
-    return sorted(rows, key=lambda r: r["snapshot"])
-
-
-def _literal_table(spark, fields: list[tuple[str, str]], data: list[tuple]) -> DataFrame:
-    """A small table of literal rows; Spark knows its size and broadcasts it."""
-    def lit(v, kind):
-        if kind == "array<string>":
-            return F.array(*[F.lit(x) for x in v]).cast(kind) if v else F.array().cast(kind)
-        return F.lit(v).cast(kind)
-
-    empty = spark.range(1).select(*[F.lit(None).cast(k).alias(n) for n, k in fields]).limit(0)
-    if not data:
-        return empty
-    rows = [F.struct(*[lit(v, k).alias(n) for v, (n, k) in zip(row, fields)]) for row in data]
-    return spark.range(1).select(F.inline(F.array(*rows)))
-
-
 def snapshot_sequence(manifest: DataFrame) -> DataFrame:
     """Valid snapshots in name order with their neighbours.
 
     Columns: ``snapshot``, ``seq`` (1-based), ``prev_snapshot``,
-    ``next_snapshot``, ``columns`` and ``has_status``. The manifest holds one
-    row per archived file; up to ``LOCAL_MANIFEST_LIMIT`` rows it is ordered
-    on the driver, beyond that with a global window.
+    ``next_snapshot``, ``columns``, ``has_status`` and ``prev_has_status``.
+    The manifest has one narrow row per archived file, so ordering it as a
+    whole in one task stays cheap; lines are never ordered that way.
     """
-    rows = _valid_manifest_rows(manifest)
-    if rows is not None:
-        names = [r["snapshot"] for r in rows]
-        data = [
-            (r["snapshot"], i + 1, names[i - 1] if i else None, names[i + 1] if i + 1 < len(names) else None,
-             list(r["columns"]), STATUS_COLUMN in r["columns"])
-            for i, r in enumerate(rows)
-        ]
-        fields = [("snapshot", "string"), ("seq", "bigint"), ("prev_snapshot", "string"), ("next_snapshot", "string"),
-                  ("columns", "array<string>"), ("has_status", "boolean")]
-        return _literal_table(manifest.sparkSession, fields, data)
-    checked = validate_snapshots(manifest).where("valid").join(manifest.select("snapshot", "columns"), "snapshot")
-    w = Window.orderBy("snapshot")
-    return checked.select(
+    order = Window.orderBy("snapshot")
+    has_status = F.array_contains("columns", STATUS_COLUMN)
+    valid = F.size(F.array_except(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]), F.col("columns"))) == 0
+    return manifest.where(valid).select(
         "snapshot",
-        F.row_number().over(w).cast("bigint").alias("seq"),
-        F.lag("snapshot").over(w).alias("prev_snapshot"),
-        F.lead("snapshot").over(w).alias("next_snapshot"),
+        F.row_number().over(order).cast("bigint").alias("seq"),
+        F.lag("snapshot").over(order).alias("prev_snapshot"),
+        F.lead("snapshot").over(order).alias("next_snapshot"),
         "columns",
-        F.array_contains("columns", STATUS_COLUMN).alias("has_status"),
+        has_status.alias("has_status"),
+        F.lag(has_status).over(order).alias("prev_has_status"),
     )
 
 
 def status_sequence(manifest: DataFrame) -> DataFrame:
     """Valid snapshots whose file has a status column, numbered in name order (``sseq``)."""
-    rows = _valid_manifest_rows(manifest)
-    if rows is not None:
-        names = [r["snapshot"] for r in rows if STATUS_COLUMN in r["columns"]]
-        fields = [("snapshot", "string"), ("sseq", "bigint")]
-        return _literal_table(manifest.sparkSession, fields, [(n, i + 1) for i, n in enumerate(names)])
     seq = snapshot_sequence(manifest).where("has_status")
     return seq.select("snapshot", F.row_number().over(Window.orderBy("snapshot")).cast("bigint").alias("sseq"))
 
@@ -156,21 +108,12 @@ def adjacent_snapshot_pairs(manifest: DataFrame, with_flags: bool = False) -> Da
     snapshots stay. With ``with_flags`` the pairs also carry whether each
     side's file has a status column.
     """
-    rows = _valid_manifest_rows(manifest)
-    if rows is not None:
-        data = [(a["snapshot"], b["snapshot"], STATUS_COLUMN in a["columns"], STATUS_COLUMN in b["columns"])
-                for a, b in zip(rows, rows[1:])]
-        fields = [("ts1", "string"), ("ts2", "string"), ("old_has_status", "boolean"), ("new_has_status", "boolean")]
-        pairs = _literal_table(manifest.sparkSession, fields, data)
-    else:
-        seq = snapshot_sequence(manifest)
-        w = Window.orderBy("snapshot")
-        pairs = seq.select(
-            F.col("prev_snapshot").alias("ts1"),
-            F.col("snapshot").alias("ts2"),
-            F.lag("has_status").over(w).alias("old_has_status"),
-            F.col("has_status").alias("new_has_status"),
-        ).where(F.col("ts1").isNotNull())
+    pairs = snapshot_sequence(manifest).where(F.col("prev_snapshot").isNotNull()).select(
+        F.col("prev_snapshot").alias("ts1"),
+        F.col("snapshot").alias("ts2"),
+        F.col("prev_has_status").alias("old_has_status"),
+        F.col("has_status").alias("new_has_status"),
+    )
     return pairs if with_flags else pairs.select("ts1", "ts2")
 
 
@@ -238,12 +181,10 @@ def nan_to_null_columns(lines: DataFrame) -> DataFrame:
 def prepared_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Lines of valid snapshots, ready to collapse and compare.
 
-    Absent columns are nulled, part numbers cleaned and NaN made null. An
-    input with fewer partitions than task slots is spread first, so the
-    per-line work and the partial aggregations after it use every slot.
+    Absent columns are nulled, part numbers cleaned and NaN made null.
     """
     valid = validate_snapshots(manifest).where("valid").select("snapshot")
-    kept = spread_for_cpu(lines).join(valid, "snapshot", "left_semi")
+    kept = lines.join(valid, "snapshot", "left_semi")
     return nan_to_null_columns(clean_part_numbers(mask_absent_columns(kept, manifest)))
 
 

@@ -7,23 +7,26 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when the input has fewer partitions.
+#: Partitions for page and workbook parsing; unset, files are parsed where they are read.
+PARSE_PARTITIONS = "spark.changeaudit.parsePartitions"
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Repartition rows to the number in ``spark.changeaudit.parsePartitions``, if it is set.
 
-    CPU-heavy per-row work (page parsing) would otherwise run in as many
-    tasks as the scan produced, e.g. one per Parquet row group. Inputs that
-    already have at least as many partitions as the cluster's default
-    parallelism are left alone, so large scans add no shuffle.
+    Parsing costs far more CPU than reading. An archive that Spark reads in a
+    few partitions, such as one small Parquet file, is parsed faster when its
+    rows are spread first; a large one has partitions enough, and shuffling
+    its raw content would only cost.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def work_dir(spark: SparkSession, name: str, base: str | None = None) -> str:

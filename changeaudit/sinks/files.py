@@ -2,8 +2,8 @@
 and the partitioned snapshot archive.
 
 Paths are arguments; nothing here deletes files. Reruns are made safe by
-partition overwrite (one partition per key that a run replaces) or by a new
-run partition per run.
+versions (a key's current rows are those written last) or by a new run
+partition per run.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-ARCHIVE_MANIFEST_SCHEMA = "columns array<string>, landed_at timestamp, snapshot string"
+ARCHIVE_MANIFEST_SCHEMA = "columns array<string>, landed_at timestamp_ntz, snapshot string"
+# A replacement names the rows that are current for a key from then on.
+REPLACEMENT_SCHEMA = "key string, version string, step bigint"
 
 HISTORY_CSV_OPTIONS = {
     "header": "true",
@@ -90,52 +92,51 @@ def write_snapshot_outputs(collapsed: DataFrame, changelog: DataFrame, root: str
     return True
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*columns)
-        .parquet(path)
-    )
+def replace_rows(df: DataFrame, path: str, column: str, keys: list[str]) -> None:
+    """Make ``df`` the only current rows of the given keys, also where it has none.
 
+    Rows are appended to ``<path>/rows`` under a new version, and only then is
+    the version recorded for each key in ``<path>/replacements``. A write that
+    stops halfway leaves the earlier rows current. ``column`` holds the key.
+    """
+    spark = df.sparkSession
+    try:
+        last = spark.read.schema(REPLACEMENT_SCHEMA).parquet(f"{path}/replacements").agg(F.max("step")).first()[0] or 0
+    except AnalysisException:  # nothing was written yet
+        last = 0
+    version = new_run_id()
+    rows = df.where(F.col(column).isin(keys)).withColumn("version", F.lit(version))
+    rows.write.mode("append").partitionBy("version").parquet(f"{path}/rows")
+    recorded = spark.createDataFrame([(k, version, last + 1) for k in keys], REPLACEMENT_SCHEMA)
+    recorded.coalesce(1).write.mode("append").parquet(f"{path}/replacements")
 
-def archive_snapshot(lines: DataFrame, label: str, columns: list[str], landed_at: datetime, root: str) -> None:
-    """Store one landed snapshot's lines under ``label`` and record it in the manifest.
 
-    ``<root>/lines`` is partitioned by ``snapshot``; only that partition is
-    replaced, so a rerun never duplicates rows. ``<root>/manifest`` holds one
-    row per label, replaced the same way; a snapshot without lines still
-    gets its manifest row.
-    """
-    spark = lines.sparkSession
-    _overwrite_partitions(lines.withColumn("snapshot", F.lit(label)), f"{root}/lines", "snapshot")
-    row = spark.createDataFrame([(list(columns), landed_at, label)], ARCHIVE_MANIFEST_SCHEMA)
-    _overwrite_partitions(row, f"{root}/manifest", "snapshot")
+def read_current_rows(spark: SparkSession, path: str, column: str, schema: StructType) -> DataFrame:
+    """The current rows of every key in a table written by :func:`replace_rows`."""
+    recorded = spark.read.schema(REPLACEMENT_SCHEMA).parquet(f"{path}/replacements")
+    current = recorded.groupBy(F.col("key").alias(column)).agg(F.max_by("version", "step").alias("version"))
+    rows = spark.read.schema(StructType([*schema.fields]).add("version", "string")).parquet(f"{path}/rows")
+    return rows.join(current, [column, "version"], "left_semi").select(*schema.fieldNames())
 
 
-def read_archive(
-    spark: SparkSession, root: str, lines_schema: StructType | None = None
-) -> tuple[DataFrame | None, DataFrame]:
-    """The archived lines (``None`` before any line was archived) and manifest.
+def archive_snapshot(lines: DataFrame, label: str, columns: list[str], landed_at: datetime, root: str) -> None:
+    """Store one landed snapshot's lines under ``label`` and record it in the manifest.
 
-    With ``lines_schema`` (which must include ``snapshot`` as text) the lines
-    are read with it, so labels are never typed from folder names.
+    A rerun replaces the label's lines and manifest row, also if it has no
+    lines; a snapshot without lines still gets its manifest row.
     """
-    manifest = spark.read.schema(ARCHIVE_MANIFEST_SCHEMA).parquet(f"{root}/manifest")
-    reader = spark.read if lines_schema is None else spark.read.schema(lines_schema)
-    try:
-        lines = reader.parquet(f"{root}/lines")
-    except AnalysisException:
-        lines = None
-    return lines, manifest
+    replace_rows(lines.withColumn("snapshot", F.lit(label)), f"{root}/lines", "snapshot", [label])
+    row = lines.sparkSession.createDataFrame([(list(columns), landed_at, label)], ARCHIVE_MANIFEST_SCHEMA)
+    replace_rows(row, f"{root}/manifest", "snapshot", [label])
 
 
-def overwrite_changelog_pairs(changelog: DataFrame, path: str) -> None:
-    """Write changelog rows partitioned by ``ts2``, replacing only those pairs.
-
-    A rerun for a pair replaces its rows rather than adding copies.
-    """
-    _overwrite_partitions(changelog, path, "ts2")
+def read_archive(spark: SparkSession, root: str, lines_schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """The archived lines, read with a schema that includes ``snapshot``, and the manifest."""
+    manifest = StructType.fromDDL(ARCHIVE_MANIFEST_SCHEMA)
+    return (
+        read_current_rows(spark, f"{root}/lines", "snapshot", lines_schema),
+        read_current_rows(spark, f"{root}/manifest", "snapshot", manifest),
+    )
 
 
 def write_lookup(lookup: DataFrame, path: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from changeaudit.functions import workbook_cells
-from changeaudit.session import spread_for_cpu
+from changeaudit.session import spread_for_parsing
 
 cloudpickle.register_pickle_by_value(workbook_cells)
 
@@ -33,7 +33,7 @@ def read_workbook_cells(spark: SparkSession, folder: str, glob: str = "*.xlsx")
     ``columns`` (header names, on the header record only).
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
-    records = spread_for_cpu(files).mapInArrow(workbook_cells.workbook_row_batches, workbook_cells.ROW_SCHEMA_DDL)
+    records = spread_for_parsing(files).mapInArrow(workbook_cells.workbook_row_batches, workbook_cells.ROW_SCHEMA_DDL)
     return records.withColumn("snapshot", F.regexp_extract("path", r"([^/]*)\z", 1)).drop("path")
 
 

@@ -42,7 +42,22 @@ def test_changelog_scan_prunes_unused_columns(spark, tiny):
     assert line_scans and all("description" not in s and "unit_price" not in s for s in line_scans)
 
 
-def test_no_single_partition_exchange_in_heavy_jobs(spark, tiny):
+def below(text: str, start: int) -> str:
+    """The part of a plan's text under the node whose line holds ``start``."""
+    lines = text[text.rfind("\n", 0, start) + 1:].split("\n")
+    depth = len(re.match(r"[\s:+*-]*", lines[0])[0])
+    out = []
+    for line in lines[1:]:
+        if len(re.match(r"[\s:+*-]*", line)[0]) <= depth:
+            break
+        out.append(line)
+    return "\n".join(out)
+
+
+def test_only_the_manifest_is_ordered_in_one_task(spark, tiny):
     for name in ("snapshot_changelog", "collapse_snapshots", "change_history", "part_presence_intervals",
                  "status_runs", "vanished_and_returned_keys", "replay_changelog", "latest_value_per_attribute"):
-        assert "SinglePartition" not in plan(getattr(jobs, name)(spark, tiny)), name
+        text = plan(getattr(jobs, name)(spark, tiny))
+        for node in re.finditer("SinglePartition", text):
+            scans = re.findall(r"Location: \S+ [^\[]*\[[^\]]*\]|Location: [^,]*", below(text, node.start()))
+            assert scans and all("snapshot_manifest" in s for s in scans), name

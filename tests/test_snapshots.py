@@ -137,21 +137,18 @@ def test_estimates_within_tolerance(spark, small):
         assert math.isclose(r.keys_estimate, keys[r.ts2], rel_tol=0.05)
 
 
-def test_large_manifest_path_gives_the_same_changelog(spark, odd, monkeypatch):
-    lines = spark.read.parquet(f"{odd}/part_snapshots.parquet")
-    manifest = spark.read.parquet(f"{odd}/snapshot_manifest.parquet")
-    def runs():
-        return Counter(tuple(r) for r in P.status_runs(S.prepared_lines(lines, manifest), manifest).collect())
-
-    local = Counter(tuple(r) for r in S.snapshot_changelog(lines, manifest).collect())
-    local_seq = [tuple(r) for r in S.snapshot_sequence(manifest).orderBy("seq").collect()]
-    local_runs = runs()
-    monkeypatch.setattr(S, "LOCAL_MANIFEST_LIMIT", 0)
-    windowed = Counter(tuple(r) for r in S.snapshot_changelog(lines, manifest).collect())
-    windowed_seq = [tuple(r) for r in S.snapshot_sequence(manifest).orderBy("seq").collect()]
-    assert local == windowed and len(local) > 0
-    assert local_seq == windowed_seq
-    assert local_runs == runs() and len(local_runs) > 0
+def test_thousands_of_snapshots_plan_in_one_piece(spark):
+    columns = F.array(*[F.lit(c) for c in (*S.REQUIRED_COLUMNS, "status")])
+    manifest = spark.range(4000).select(F.format_string("%05d", "id").alias("snapshot"), columns.alias("columns"))
+    key = [F.lit("Q").alias("quote_number"), F.lit("O").alias("opportunity_number"), F.lit(1).cast("bigint").alias("version_number")]
+    part = F.format_string("P%d", F.floor(F.col("id") / 1000).cast("int"))
+    lines = spark.range(4000).select(
+        F.format_string("%05d", "id").alias("snapshot"), F.lit(1).cast("bigint").alias("row_idx"), *key, part.alias("part_number"), F.lit("Draft").alias("status")
+    )
+    assert S.adjacent_snapshot_pairs(manifest).count() == 3999
+    got = [(r.ts1, r.change_type, r.part_number) for r in S.snapshot_changelog(lines, manifest).collect()]
+    want = [(f"{n * 1000 - 1:05d}", kind, f"P{n - old}") for n in (1, 2, 3) for kind, old in (("Added", 0), ("Removed", 1))]
+    assert got == want
 
 
 def test_part_set_size_quantiles_within_rank_tolerance(spark, small):

@@ -64,6 +64,38 @@ def test_archive_rerun_replaces_and_keeps_empty_snapshots(spark, tiny, scratch):
     assert sorted(r.snapshot for r in manifest.collect()) == [label, "zz_empty"]
 
 
+LINE = "snapshot string, row_idx bigint, quote_number string, opportunity_number string, version_number bigint, part_number string, status string"
+NAMED = "snapshot string, columns array<string>, landed_at timestamp_ntz"
+COLUMNS = ["quote_number", "opportunity_number", "version_number", "part_number", "status"]
+
+
+def archive_of(spark, **parts):
+    """Lines and manifest of snapshots that hold the given parts of one quote."""
+    lines = [(s, i, "Q", "O", 1, p, "Draft") for s, ps in parts.items() for i, p in enumerate(ps)]
+    return spark.createDataFrame(lines, LINE), spark.createDataFrame([(s, COLUMNS, datetime(2024, 1, 1)) for s in parts], NAMED)
+
+
+def test_archiving_again_without_lines_removes_the_old_ones(spark, scratch):
+    lines, _ = archive_of(spark, s1="A")
+    for some in (lines, lines.limit(0)):
+        sinks.archive_snapshot(some.drop("snapshot"), "s1", COLUMNS, datetime(2024, 1, 1), scratch)
+    archived, manifest = sinks.read_archive(spark, scratch, lines.schema)
+    assert archived.count() == 0 and manifest.count() == 1
+
+
+def test_late_snapshot_equal_to_its_successor_takes_over_the_change(spark, scratch):
+    lines, manifest = archive_of(spark, s1="A", s2="AB", s3="AB")
+    I.build_changelog_table(lines, manifest.where("snapshot != 's2'"), scratch)
+    assert [(r.ts1, r.ts2) for r in I.read_changelog_table(spark, scratch).collect()] == [("s1", "s3")]
+    I.merge_late_snapshot(lines, manifest, scratch, "s2")
+    assert [(r.ts1, r.ts2, r.part_number) for r in I.read_changelog_table(spark, scratch).collect()] == [("s1", "s2", "B")]
+
+
+def test_changelog_without_any_change_is_an_empty_table(spark, scratch):
+    I.build_changelog_table(*archive_of(spark, s1="A", s2="A"), scratch)
+    assert I.read_changelog_table(spark, scratch).count() == 0
+
+
 def test_newest_pair_rerun_is_idempotent(spark, tiny, scratch):
     lines = spark.read.parquet(f"{tiny}/part_snapshots.parquet")
     manifest = spark.read.parquet(f"{tiny}/snapshot_manifest.parquet")
