@@ -22,14 +22,17 @@ from changeaudit.session import read_table
 
 
 def _chosen(docs: DataFrame, keep: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``keep``."""
-    return docs.join(keep.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The documents whose ``doc_id`` is in ``keep``; a missing id counts as an id."""
+    ids = keep.select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents without letters, and fill in languages that are missing."""
-    found = predict_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNDETERMINED).select("doc_id", "lang_pred").distinct()
-    return docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = predict_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    found = found.groupBy(F.col("doc_id").alias("found_id")).agg(F.min("lang_pred").alias("lang_pred"))
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")))
+    return joined.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,7 +42,7 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group whose texts share four fifths of their five-word runs."""
-    return _chosen(docs, near_copies(docs, words=5, percent=80).where("doc_id = component_id"))
+    return _chosen(docs, near_copies(docs, words=5, percent=80).where("doc_id <=> component_id"))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
