@@ -12,7 +12,6 @@ one set lacks can spoil two combinations.
 from __future__ import annotations
 
 import re
-import string
 from collections.abc import Iterator
 from fractions import Fraction
 from zlib import crc32
@@ -41,7 +40,6 @@ FIRST_PAIRS = 8
 _NONE = 1 << 40
 
 _WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
-_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 class _WordHashes(dict):
@@ -57,7 +55,7 @@ _HASHES = _WordHashes()
 
 def shingle_hashes(text: str, words: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct runs of ``words`` words; a shorter text is one run."""
-    found = _WORDS(text.lower() if text.isascii() else text.translate(_LOWER))
+    found = _WORDS(text.encode().lower().decode())  # bytes know no letters but A to Z
     if not found:
         return np.empty(0, np.uint64)
     hashes = np.array([_HASHES[w] for w in found], np.uint64)
@@ -70,12 +68,15 @@ def shingle_hashes(text: str, words: int) -> np.ndarray:
 
 
 def outline(hashes: np.ndarray, parts: int) -> bytes:
-    """A byte for each equal part of the hash range, mixed from the hashes in it.
+    """A byte for each equal part of the hash range, mixed from the sorted hashes in it.
 
     Sets that differ in d elements differ in d of these bytes at most.
     """
     out = np.zeros(parts, np.uint8)
-    np.bitwise_xor.at(out, (hashes >> np.uint64(64 - parts.bit_length() + 1)).astype(np.int64), (hashes & np.uint64(255)).astype(np.uint8))
+    if len(hashes):
+        part = (hashes >> np.uint64(65 - parts.bit_length())).astype(np.int64)
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        out[part[first]] = np.bitwise_xor.reduceat(hashes.astype(np.uint8), first)
     return out.tobytes()
 
 
@@ -135,8 +136,11 @@ def _pairs_in(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["node", "other"])
 
 
-def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of sets that share an indexed element or combination and may be similar by their outlines."""
+def candidate_pairs(sets: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of sets that share an indexed element or combination and may be similar by their outlines.
+
+    ``sets`` has each set's ``prefix``, and ``described`` its size and outline.
+    """
     starts = F.size("prefix") - 1
     columns = {
         "before": F.concat(F.array(F.lit(None).cast("int")), F.slice("prefix", 1, starts - 1)),
@@ -164,8 +168,8 @@ def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
         F.coalesce(F.col("before").cast("long"), F.lit(_NONE)).alias("before"),
         F.xxhash64("first", F.coalesce(F.col("next").cast("long"), F.lit(_NONE)), *blocks_met).alias("key"),
     )
-    described = keyed.join(sets.select("node", "size", F.col("small").alias("outline")), "node")
-    grouped = described.select("key", "node", "size", "before", "outline").repartition("key").sortWithinPartitions("key", "size")
+    keyed = keyed.join(described.select("node", "size", F.col("small").alias("outline")), "node")
+    grouped = keyed.select("key", "node", "size", "before", "outline").repartition("key").sortWithinPartitions("key", "size")
     return grouped.mapInArrow(lambda rows: _compare(rows, percent), "node long, other long").distinct()
 
 
@@ -221,17 +225,17 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     if not 67 <= percent <= 100:
         raise ValueError("percent must be from 67 to 100")
     differing = Fraction(100 - percent, 100)
-    schema = "n_shingles long, checksum long, digest binary, prefix array<int>, small binary, large binary"
-    sketches = written(map_texts(docs, id_column, text_column, schema, lambda texts: _sketches(texts, words, differing)), "shingle-sketches")
-    first = F.min(F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), "checksum")).alias("first")
-    sets = sketches.where("n_shingles > 0").groupBy("digest").agg(
-        first, *(F.first(c).alias(c) for c in ("n_shingles", "prefix", "small", "large"))
-    )
-    sets = written(sets.withColumnRenamed("n_shingles", "size").withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
-
-    pairs = _with_both(candidate_pairs(sets, percent), sets, "size", "large")
+    schema = "size long, checksum long, digest binary, prefix array<int>, small binary, large binary"
+    sketches = map_texts(docs, id_column, text_column, schema, lambda texts: _sketches(texts, words, differing))
+    sketches = written(sketches.withColumnRenamed(id_column, "id").withColumn("node", F.monotonically_increasing_id()), "shingle-sketches")
+    # Of documents with one set, the first stands for all.
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "checksum", "node")).alias("first")
+    sets = written(sketches.where("size > 0").groupBy("digest").agg(first).select("digest", "first.*"), "shingle-sets")
+
+    candidates = candidate_pairs(sketches.select("node", "prefix").join(sets.select("node"), "node", "left_semi"), sketches, percent)
+    pairs = _with_both(candidates, sketches, "size", "large")
     pairs = written(pairs.mapInArrow(lambda rows: _outlines_fit(rows, percent), "node long, other long, differences long"), "similar-pairs")
-    involved = pairs.select("node").union(pairs.select("other")).distinct().join(sets.select("node", F.col("first.id").alias("own_id"), F.col("first.checksum").alias("own_checksum")), "node")
+    involved = pairs.select("node").union(pairs.select("other")).distinct().join(sets.select("node", F.col("id").alias("own_id"), F.col("checksum").alias("own_checksum")), "node")
     text = F.col(text_column)
     texts = docs.where(text.isNotNull()).select(F.col(id_column).alias("id"), F.crc32(text.cast("binary")).alias("checksum"), text.alias("text"))
     own = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_checksum") == F.col("checksum"))
@@ -246,10 +250,10 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     nearest = smallest_connected(verified(ranked.where(F.col("order") <= FIRST_PAIRS)))
     rest = _with_groups(ranked.where(F.col("order") > FIRST_PAIRS), nearest).where("group != other_group")
     groups = smallest_connected(verified(rest).union(nearest))
-    ids = sets.select("node", "digest", "first.id")
+    ids = sets.select("node", "digest", "id")
     grouped = ids.join(groups, "node", "left").withColumn("group", F.coalesce("other", "node"))
     smallest = grouped.groupBy("group").agg(F.min("id").alias("component_id"))
     named = grouped.join(smallest, "group").select("digest", "component_id")
     return sketches.join(named, "digest", "left").select(
-        id_column, "n_shingles", F.coalesce("component_id", F.col(id_column)).alias("component_id")
+        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )

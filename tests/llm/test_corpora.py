@@ -46,7 +46,7 @@ def test_exact_copies(spark):
 def groups_by_force(texts, words, percent):
     sets = []
     for t in texts:
-        w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(near_copies._LOWER))
+        w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
         sets.append({tuple(w[k : k + words]) for k in range(max(1, len(w) - words + 1))} if w else set())
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
