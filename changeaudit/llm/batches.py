@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,6 +12,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+@lru_cache(maxsize=1)
+def kept(make: Callable, *arguments: Hashable):
+    """What ``make`` returns for the arguments, kept by a Python worker until it needs another such object.
+
+    Workers outlive tasks, so tables built for one task serve the next. Only
+    one object is kept, as those of several operators wouldn't fit together.
+    """
+    return make(*arguments)
+
+
 def map_texts(
     docs: DataFrame,
     id_column: str,

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeaudit.llm.batches import map_texts
+from changeaudit.llm.batches import kept, map_texts
 from changeaudit.llm.linked_groups import smallest_connected
 from changeaudit.llm.tables import written
 
@@ -33,7 +33,7 @@ BLOCK = 4_096
 #: Parts of the hash range in a set's small and large outline, a byte for each part.
 SMALL_OUTLINE, LARGE_OUTLINE = 64, 512
 #: Words whose hashes a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 #: Pairs of each set that are compared first; the rest only if those don't connect their sets.
 FIRST_PAIRS = 8
 #: Stands for a missing element of a prefix, which is a 32-bit number.
@@ -50,15 +50,13 @@ class _WordHashes(dict):
         return value
 
 
-_HASHES = _WordHashes()
-
-
 def shingle_hashes(text: str, words: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct runs of ``words`` words; a shorter text is one run."""
     found = _WORDS(text.encode().lower().decode())  # bytes know no letters but A to Z
     if not found:
         return np.empty(0, np.uint64)
-    hashes = np.array([_HASHES[w] for w in found], np.uint64)
+    known = kept(_WordHashes)
+    hashes = np.array([known[w] for w in found], np.uint64)
     length = min(words, len(hashes))
     runs = np.full(len(hashes) - length + 1, length, np.uint64)
     for k in range(length):

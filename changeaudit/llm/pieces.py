@@ -15,18 +15,18 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from hashlib import sha256
 
 import ahocorasick
 from pyspark.sql import DataFrame
 
-from changeaudit.llm.batches import map_texts
+from changeaudit.llm.batches import kept, map_texts
 
 #: What a vocabulary file writes for a space.
 SPACE = "▁"
 #: Words and token pairs remembered by a task before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 
 
 @dataclass(frozen=True)
@@ -222,12 +222,6 @@ class PieceCodec:
         return b"".join(map(self.surfaces.__getitem__, ids)).removeprefix(b" ")
 
 
-@lru_cache(maxsize=1)
-def codec_for(vocabulary: Vocabulary) -> PieceCodec:
-    """The codec of a vocabulary, kept by each Python worker over its tasks."""
-    return PieceCodec(vocabulary)
-
-
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Token ids (``ids``, with begin and end id) and the text decoded from them (``decoded``) per document.
 
@@ -236,7 +230,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "
     """
 
     def encoded(texts: list[str]) -> Iterator[tuple]:
-        codec = codec_for(vocabulary)
+        codec = kept(PieceCodec, vocabulary)
         for text in texts:
             ids = codec.encode(text)
             yield ids, codec.decode(ids).decode()
@@ -253,7 +247,7 @@ def token_digests(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc
     """
 
     def digests(texts: list[str]) -> Iterator[tuple]:
-        codec = codec_for(vocabulary)
+        codec = kept(PieceCodec, vocabulary)
         for text in texts:
             ids = codec.encode(text)
             yield len(ids), sha256(ids).hexdigest(), sha256(codec.decode(ids)).hexdigest()

@@ -10,15 +10,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
-from changeaudit.llm.batches import map_texts
+from changeaudit.llm.batches import kept, map_texts
 from changeaudit.llm.pieces import SPACE, Vocabulary
 
 #: Words whose counts a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 
 
 @dataclass(frozen=True)
@@ -89,12 +88,6 @@ class WordCounter:
             yield len(words), sum([self.counts[w] for w in words])
 
 
-@lru_cache(maxsize=1)
-def counter_for(vocabulary: UnigramVocabulary) -> WordCounter:
-    """The counter of a vocabulary, kept by each Python worker over its tasks."""
-    return WordCounter(vocabulary)
-
-
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Words (``n_words``) and tokens (``n_tokens``) of every document's whole text.
 
@@ -104,5 +97,5 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, id_column: str
     play no part.
     """
     return map_texts(
-        docs, id_column, text_column, "n_words long, n_tokens long", lambda texts: counter_for(vocabulary).count(texts)
+        docs, id_column, text_column, "n_words long, n_tokens long", lambda texts: kept(WordCounter, vocabulary).count(texts)
     )

@@ -11,19 +11,18 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeaudit.llm.batches import map_texts
+from changeaudit.llm.batches import kept, map_texts
 
 #: The answer for texts without letters.
 UNDETERMINED = "und"
 #: Documents per language, and characters of each, that a model learns from at most.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 64, 4_000
 #: Words remembered by a task before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 
 _WORDS = re.compile(r"[^\W\d_]+").findall
 
@@ -80,7 +79,6 @@ class LanguageModel:
 
     known: tuple[tuple[str, str], ...]
 
-    @cached_property
     def judge(self) -> Callable[[str], tuple[str, float]]:
         """A function from a text to its language and a score from 0 to 1."""
         names = [n for n, _ in self.known]
@@ -137,11 +135,6 @@ def learn_languages(
     return LanguageModel(tuple((k, "\n" + "\n".join(sorted(v)) + "\n") for k, v in sorted(known.items()) if v))
 
 
-@lru_cache(maxsize=1)
-def judge_for(model: LanguageModel) -> Callable[[str], tuple[str, float]]:
-    """The model's judgement with its automata, kept by each Python worker over its tasks."""
-    return model.judge
-
 
 def predict_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Language (``lang_pred``) and ``score`` of every document, from its whole text alone.
@@ -152,4 +145,4 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_column: str = "d
     texts get ``und`` with score 0, and ties go to the first language by name.
     Repeated rows get the same answer; other columns of ``docs`` play no part.
     """
-    return map_texts(docs, id_column, text_column, "lang_pred string, score double", lambda texts: map(judge_for(model), texts))
+    return map_texts(docs, id_column, text_column, "lang_pred string, score double", lambda texts: map(kept(LanguageModel.judge, model), texts))
