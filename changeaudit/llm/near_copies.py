@@ -4,9 +4,9 @@ Two sets that share most of their elements share some near the start of any
 common order, so only the first elements of each set, its prefix, are indexed.
 Elements are ordered by their hash. A rare element is indexed alone. A frequent
 one, such as part of a line that many documents have, says little and is
-indexed together with the element after it. To be sure that similar sets still
-meet, the prefix is longer than single elements would need: each element that
-one set lacks can spoil two combinations.
+indexed together with the next one that isn't unique. To be sure that similar
+sets still meet, the prefix is longer than single elements would need: each
+element that one set lacks can spoil two combinations.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from changeaudit.llm.batches import kept, map_texts
 from changeaudit.llm.linked_groups import smallest_connected
 from changeaudit.llm.tables import written
 
-#: Elements that start more documents' combinations than this are frequent.
+#: Elements that stand in more prefixes than this are frequent.
 RARE = 4
 #: Members of a group that are compared in one place; larger groups are compared block by block.
 BLOCK = 4_096
@@ -36,8 +36,8 @@ SMALL_OUTLINE, LARGE_OUTLINE = 64, 512
 REMEMBERED = 700_000
 #: Pairs of each set that are compared first; the rest only if those don't connect their sets.
 FIRST_PAIRS = 8
-#: Stands for a missing element of a prefix, which is a 32-bit number.
-_NONE = 1 << 40
+#: Stands for a missing element of a prefix, which is a number of 48 bits.
+_NONE = -1
 
 _WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
 
@@ -82,7 +82,7 @@ def _sketches(texts: list[str], words: int, differing: Fraction) -> Iterator[tup
     for text in texts:
         hashes = shingle_hashes(text, words)
         starts = int(2 * differing * len(hashes)) + 1
-        prefix = (hashes[: starts + 1] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        prefix = (hashes[: starts + 1] >> np.uint64(16)).view(np.int64)
         digest = xxhash.xxh3_128_digest(hashes.tobytes())
         yield len(hashes), crc32(text.encode()), digest, prefix, outline(hashes, SMALL_OUTLINE), outline(hashes, LARGE_OUTLINE)
 
@@ -139,33 +139,24 @@ def candidate_pairs(sets: DataFrame, described: DataFrame, percent: int) -> Data
 
     ``sets`` has each set's ``prefix``, and ``described`` its size and outline.
     """
-    starts = F.size("prefix") - 1
-    columns = {
-        "before": F.concat(F.array(F.lit(None).cast("int")), F.slice("prefix", 1, starts - 1)),
-        "first": F.slice("prefix", 1, starts),
-        "next": F.slice("prefix", 2, starts),
-    }
-    indexed = sets.where(starts > 0).select("node", F.inline(F.arrays_zip(*(c.alias(n) for n, c in columns.items()))))
+    elements = sets.where(F.size("prefix") > 1).select("node", F.explode("prefix").alias("first"))
+    # Most elements stand in one set only. Without them, neighbours that two sets share are still neighbours.
+    repeated = elements.withColumn("alone", F.count("*").over(Window.partitionBy("first"))).where("alone > 1")
+    places = Window.partitionBy("node").orderBy("first")
+    indexed = repeated.withColumns({"before": F.lag("first", 1, _NONE).over(places), "next": F.lead("first", 1, _NONE).over(places)})
+    indexed = indexed.where((F.col("alone") <= RARE) | (F.col("next") != _NONE))
+    group = Window.partitionBy("first", "next")
     members = (
-        indexed.repartition("first")
-        .withColumn("together", F.count("*").over(Window.partitionBy("first", "next")))
-        .withColumn("alone", F.count("*").over(Window.partitionBy("first")))
-        .withColumn("rare", F.col("alone") <= RARE)
-        .withColumn("members", F.when(F.col("rare"), F.col("alone")).otherwise(F.col("together")))
-        .where("members > 1")
+        indexed.withColumn("next", F.when(F.col("alone") > RARE, F.col("next")).otherwise(_NONE))
+        .withColumns({"members": F.count("*").over(group), "least": F.min("before").over(group), "most": F.max("before").over(group)})
+        # Sets that all share the element before have met there.
+        .where((F.col("members") > 1) & ((F.col("least") != F.col("most")) | (F.col("least") == _NONE)))
     )
     # Blocks of a large group are compared two by two, each pair of blocks under a key of its own.
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    keyed = members.select(
-        "node", "before", "first", F.when(~F.col("rare"), F.col("next")).alias("next"), own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with")
-    )
-    blocks_met = F.least("own", "with"), F.greatest("own", "with")
-    keyed = keyed.select(
-        "node",
-        F.coalesce(F.col("before").cast("long"), F.lit(_NONE)).alias("before"),
-        F.xxhash64("first", F.coalesce(F.col("next").cast("long"), F.lit(_NONE)), *blocks_met).alias("key"),
-    )
+    keyed = members.select("node", "before", "first", "next", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
+    keyed = keyed.select("node", "before", F.xxhash64("first", "next", F.least("own", "with"), F.greatest("own", "with")).alias("key"))
     keyed = keyed.join(described.select("node", "size", F.col("small").alias("outline")), "node")
     grouped = keyed.select("key", "node", "size", "before", "outline").repartition("key").sortWithinPartitions("key", "size")
     return grouped.mapInArrow(lambda rows: _compare(rows, percent), "node long, other long").distinct()
@@ -223,7 +214,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     if not 67 <= percent <= 100:
         raise ValueError("percent must be from 67 to 100")
     differing = Fraction(100 - percent, 100)
-    schema = "size long, checksum long, digest binary, prefix array<int>, small binary, large binary"
+    schema = "size long, checksum long, digest binary, prefix array<long>, small binary, large binary"
     sketches = map_texts(docs, id_column, text_column, schema, lambda texts: _sketches(texts, words, differing))
     sketches = written(sketches.withColumnRenamed(id_column, "id").withColumn("node", F.monotonically_increasing_id()), "shingle-sketches")
     # Of documents with one set, the first stands for all.
