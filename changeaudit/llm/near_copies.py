@@ -32,6 +32,8 @@ RARE = 4
 BLOCK = 4_096
 #: Parts of the hash range in a set's small and large outline, a byte for each part.
 SMALL_OUTLINE, LARGE_OUTLINE = 64, 512
+#: Numbers that compared texts are hashed to, to tell every task which texts may be needed; this many at most are broadcast.
+SLOTS = 1 << 18
 #: Words whose hashes a task remembers before it starts afresh.
 REMEMBERED = 700_000
 #: Pairs of each set that are compared first; the rest only if those don't connect their sets.
@@ -137,11 +139,13 @@ def _pairs_in(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
 def candidate_pairs(sets: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs of sets that share an indexed element or combination and may be similar by their outlines.
 
-    ``sets`` has each set's ``prefix``, and ``described`` its size and outline.
+    ``described`` has prefix, size and outline of every document, and ``sets``
+    the one document that stands for each set.
     """
-    elements = sets.where(F.size("prefix") > 1).select("node", F.explode("prefix").alias("first"))
-    # Most elements stand in one set only. Without them, neighbours that two sets share are still neighbours.
+    elements = described.where(F.size("prefix") > 1).select("node", F.explode("prefix").alias("first"))
+    # Most elements stand in one document only. Without them, neighbours that two sets share are still neighbours.
     repeated = elements.withColumn("alone", F.count("*").over(Window.partitionBy("first"))).where("alone > 1")
+    repeated = repeated.join(sets.select("node"), "node", "left_semi")
     places = Window.partitionBy("node").orderBy("first")
     indexed = repeated.withColumns({"before": F.lag("first", 1, _NONE).over(places), "next": F.lead("first", 1, _NONE).over(places)})
     indexed = indexed.where((F.col("alone") <= RARE) | (F.col("next") != _NONE))
@@ -216,19 +220,21 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     differing = Fraction(100 - percent, 100)
     schema = "size long, checksum long, digest binary, prefix array<long>, small binary, large binary"
     sketches = map_texts(docs, id_column, text_column, schema, lambda texts: _sketches(texts, words, differing))
-    sketches = written(sketches.withColumnRenamed(id_column, "id").withColumn("node", F.monotonically_increasing_id()), "shingle-sketches")
+    sketches = written(sketches.withColumnRenamed(id_column, "id").withColumn("node", F.monotonically_increasing_id()), "shingle-sketches", "zstd")
     # Of documents with one set, the first stands for all.
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "checksum", "node")).alias("first")
     sets = written(sketches.where("size > 0").groupBy("digest").agg(first).select("digest", "first.*"), "shingle-sets")
 
-    candidates = candidate_pairs(sketches.select("node", "prefix").join(sets.select("node"), "node", "left_semi"), sketches, percent)
+    candidates = candidate_pairs(sets, sketches, percent)
     pairs = _with_both(candidates, sketches, "size", "large")
     pairs = written(pairs.mapInArrow(lambda rows: _outlines_fit(rows, percent), "node long, other long, differences long"), "similar-pairs")
-    involved = pairs.select("node").union(pairs.select("other")).distinct().join(sets.select("node", F.col("id").alias("own_id"), F.col("checksum").alias("own_checksum")), "node")
+    # Ids can be null or repeat; as fields of one key, nulls match. Few texts are needed, so most others are left out before the shuffle.
+    own, slot = F.struct("id", "checksum").alias("own"), F.pmod(F.xxhash64("id", "checksum"), F.lit(SLOTS)).alias("slot")
+    involved = written(pairs.select("node").union(pairs.select("other")).distinct().join(sets.select("node", own, slot), "node"), "compared-sets")
     text = F.col(text_column)
     texts = docs.where(text.isNotNull()).select(F.col(id_column).alias("id"), F.crc32(text.cast("binary")).alias("checksum"), text.alias("text"))
-    own = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_checksum") == F.col("checksum"))
-    texts = written(involved.join(texts.dropDuplicates(["id", "checksum"]), own).select("node", "text"), "compared-texts")
+    texts = texts.select(own, slot, "text").join(F.broadcast(involved.select("slot").distinct()), "slot", "left_semi")
+    texts = written(involved.join(texts.dropDuplicates(["own"]), "own").select("node", "text"), "compared-texts")
 
     def verified(some: DataFrame) -> DataFrame:
         return _with_both(some.select("node", "other"), texts, "text").mapInArrow(lambda rows: _verify(rows, words, percent), "node long, other long")
