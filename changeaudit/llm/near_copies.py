@@ -14,12 +14,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from fractions import Fraction
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeaudit.llm.batches import kept, map_texts
@@ -166,8 +166,18 @@ def candidate_pairs(sets: DataFrame, described: DataFrame, percent: int) -> Data
     return grouped.mapInArrow(lambda rows: _compare(rows, percent), "node long, other long").distinct()
 
 
+def _slot(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(SLOTS)).alias("slot")
+
+
 def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
-    """Pairs with the named columns of both sets, the second set's under the prefix ``other_``."""
+    """Pairs with the named columns of both sets, the second set's under the prefix ``other_``.
+
+    Most sets that no pair names are left out before the shuffle. ``pairs`` is
+    read more than once and should be a written table.
+    """
+    slots = pairs.select(F.explode(F.array("node", "other")).alias("node")).select(_slot("node")).distinct()
+    sets = sets.select("node", *columns, _slot("node")).join(F.broadcast(slots), "slot", "left_semi")
     other = sets.select(F.col("node").alias("other"), *(F.col(c).alias(f"other_{c}") for c in columns))
     return pairs.join(sets.select("node", *columns), "node").join(other, "other")
 
@@ -180,12 +190,19 @@ def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumns({"group": F.coalesce("group", "node"), "other_group": F.coalesce("other_group", "other")})
 
 
+def _packed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with their texts compressed, as each is shuffled several times."""
+    for batch in rows:
+        packed = pa.array([compress(t.encode(), 1) for t in batch.column("text").to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("own"), packed], names=["own", "text"])
+
+
 def _verify(rows: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose whole texts are similar."""
     for batch in rows:
         kept = []
         for text, other in zip(batch.column("text").to_pylist(), batch.column("other_text").to_pylist()):
-            a, b = shingle_hashes(text, words), shingle_hashes(other, words)
+            a, b = (shingle_hashes(decompress(t).decode(), words) for t in (text, other))
             shared = len(np.intersect1d(a, b, assume_unique=True))
             kept.append(100 * shared >= percent * (len(a) + len(b) - shared))
         yield batch.select(["node", "other"]).filter(pa.array(kept, pa.bool_()))
@@ -225,15 +242,16 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "checksum", "node")).alias("first")
     sets = written(sketches.where("size > 0").groupBy("digest").agg(first).select("digest", "first.*"), "shingle-sets")
 
-    candidates = candidate_pairs(sets, sketches, percent)
+    candidates = written(candidate_pairs(sets, sketches, percent), "candidate-pairs")
     pairs = _with_both(candidates, sketches, "size", "large")
     pairs = written(pairs.mapInArrow(lambda rows: _outlines_fit(rows, percent), "node long, other long, differences long"), "similar-pairs")
     # Ids can be null or repeat; as fields of one key, nulls match. Few texts are needed, so most others are left out before the shuffle.
-    own, slot = F.struct("id", "checksum").alias("own"), F.pmod(F.xxhash64("id", "checksum"), F.lit(SLOTS)).alias("slot")
+    own, slot = F.struct("id", "checksum").alias("own"), _slot("id", "checksum")
     involved = written(pairs.select("node").union(pairs.select("other")).distinct().join(sets.select("node", own, slot), "node"), "compared-sets")
     text = F.col(text_column)
     texts = docs.where(text.isNotNull()).select(F.col(id_column).alias("id"), F.crc32(text.cast("binary")).alias("checksum"), text.alias("text"))
     texts = texts.select(own, slot, "text").join(F.broadcast(involved.select("slot").distinct()), "slot", "left_semi")
+    texts = texts.select("own", "text").mapInArrow(_packed, "own struct<id: %s, checksum: long>, text binary" % docs.schema[id_column].dataType.simpleString())
     texts = written(involved.join(texts.dropDuplicates(["own"]), "own").select("node", "text"), "compared-texts")
 
     def verified(some: DataFrame) -> DataFrame:
@@ -244,6 +262,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     ranked = pairs.withColumn("order", order)
     nearest = smallest_connected(verified(ranked.where(F.col("order") <= FIRST_PAIRS)))
     rest = _with_groups(ranked.where(F.col("order") > FIRST_PAIRS), nearest).where("group != other_group")
+    rest = written(rest.select("node", "other"), "pairs-between-groups")
     groups = smallest_connected(verified(rest).union(nearest))
     ids = sets.select("node", "digest", "id")
     grouped = ids.join(groups, "node", "left").withColumn("group", F.coalesce("other", "node"))
