@@ -30,8 +30,10 @@ from changeaudit.llm.tables import written
 RARE = 4
 #: Members of a group that are compared in one place; larger groups are compared block by block.
 BLOCK = 4_096
-#: Parts of the hash range in a set's small and large outline, a byte for each part.
-SMALL_OUTLINE, LARGE_OUTLINE = 64, 512
+#: Shingles up to which a set's small outline tells it from others; a longer one is left to the large outline.
+OUTLINED = 640
+#: Parts of the hash range in a set's large outline, a byte for each part.
+LARGE_OUTLINE = 512
 #: Numbers that compared texts are hashed to, to tell every task which texts may be needed; this many at most are broadcast.
 SLOTS = 1 << 18
 #: Words whose hashes a task remembers before it starts afresh.
@@ -81,12 +83,13 @@ def outline(hashes: np.ndarray, parts: int) -> bytes:
 
 
 def _sketches(texts: list[str], words: int, differing: Fraction) -> Iterator[tuple]:
+    small = 1 << (int(OUTLINED * differing) - 1).bit_length()  # similar sets may differ in as many elements
     for text in texts:
         hashes = shingle_hashes(text, words)
         starts = int(2 * differing * len(hashes)) + 1
         prefix = (hashes[: starts + 1] >> np.uint64(16)).view(np.int64)
         digest = xxhash.xxh3_128_digest(hashes.tobytes())
-        yield len(hashes), crc32(text.encode()), digest, prefix, outline(hashes, SMALL_OUTLINE), outline(hashes, LARGE_OUTLINE)
+        yield len(hashes), crc32(text.encode()), digest, prefix, outline(hashes, small), outline(hashes, LARGE_OUTLINE)
 
 
 def _may_be_similar(sizes: tuple[np.ndarray, np.ndarray], differences: np.ndarray, percent: int) -> np.ndarray:
