@@ -57,6 +57,22 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _without_repeats(starts: np.ndarray, places: np.ndarray, hashes: np.ndarray, window: int) -> np.ndarray:
+    """Starts of stretches, with those cut into single strings that could hold a string twice.
+
+    Among equal hashes the first place counts, so each string of a periodic run
+    has a place of its own. Only where places start again from 0 can strings
+    before and after that point share one, and then its hash also stands before it.
+    """
+    chosen = places[starts].astype(np.int64)
+    across = np.flatnonzero(starts >> 12 != chosen >> 12)
+    before = starts[across, None] + np.arange(window)
+    equal = hashes[np.minimum(before, len(hashes) - 1)] == hashes[chosen[across], None]
+    again = across[(equal & (before < chosen[across, None])).any(axis=1)]
+    ends = np.append(starts[1:], len(places))
+    return np.unique(np.concatenate([starts, *(np.arange(starts[k], ends[k]) for k in again)])) if len(again) else starts
+
+
 def stretches(text: bytes, length: int, short: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Marks of a text's strings of ``length`` bytes: where each stretch of one mark starts, the mark, a hash of its bytes."""
     count = len(text) - length + 1
@@ -75,6 +91,7 @@ def stretches(text: bytes, length: int, short: int) -> tuple[np.ndarray, np.ndar
     positions = np.arange(count).astype(np.uint64)
     places = positions + ((smallest - positions) & _PLACE)
     starts = np.flatnonzero(np.diff(places, prepend=places[0] + np.uint64(1)))
+    starts = _without_repeats(starts, places, hashes >> np.uint64(12), window)
     ends = np.append(starts[1:], count) + length - 1
     content = _mixed((sums[ends] - sums[starts]) * powers.down[starts] + (ends - starts).astype(np.uint64))
     return starts.astype(np.int32), (smallest[starts] >> np.uint64(12)).astype(np.int64), content.view(np.int64)

@@ -85,10 +85,7 @@ def test_repeated_strings_by_suffix_order(monkeypatch):
         assert suffix_order.repeated_starts(np.frombuffer(text, np.uint8), length).tolist() == want
 
 
-def test_passages_cut_out(spark):
-    rnd = random.Random(5)
-    passages = ["".join(rnd.choices("abcé \n", k=rnd.choice([150, 199, 200, 260, 700]))) for _ in range(12)]
-    texts = [None, "", "ab" * 300, "short", *["".join(rnd.choices([*passages, "…", "own%d" % i], k=4)) for i in range(40)]]
+def cut_by_force(texts):
     data = [(t or "").encode() for t in texts]
     strings = Counter(d[k : k + 200] for d in data for k in range(len(d) - 199))
     want = set()
@@ -99,6 +96,22 @@ def test_passages_cut_out(spark):
                 gone[k : k + 200] = b"\1" * 200
         spans = len(re.findall(b"\1+", bytes(gone)))
         want.add((i, len(d), sum(gone), spans, hashlib.sha256(bytes(b for b, g in zip(d, gone) if not g)).hexdigest()))
+    return want
+
+
+def test_passages_cut_out(spark):
+    rnd = random.Random(5)
+    passages = ["".join(rnd.choices("abcé \n", k=rnd.choice([150, 199, 200, 260, 700]))) for _ in range(12)]
+    texts = [None, "", "ab" * 300, "short", *["".join(rnd.choices([*passages, "…", "own%d" % i], k=4)) for i in range(40)]]
+    assert {tuple(r) for r in repeated_passages.cut_digests(documents(spark, texts)).collect()} == cut_by_force(texts)
+
+
+def test_periodic_runs_across_byte_4096_are_cut_out(spark):
+    rnd = random.Random(6)
+    own = ["".join(rnd.choices("abcdefgh ", k=5000)) for _ in range(4)]
+    texts = [o[:4000] + run + o[4000:] for o, run in zip(own, ["x" * 260, "yz" * 120, "stu" * 100, "v" * 201])]
+    want = cut_by_force(texts)
+    assert [n for _, _, n, *_ in sorted(want)] == [260, 240, 300, 201]
     assert {tuple(r) for r in repeated_passages.cut_digests(documents(spark, texts)).collect()} == want
 
 
