@@ -5,13 +5,16 @@ place. So each string of the wanted length is assigned to a mark, the smallest
 hash of a short string in it, and neighbouring strings with the same mark form a
 stretch. Equal strings have equal marks, and stretches are sorted mark by mark.
 Stretches whose mark is unique can't hold repeats and stay where they are, and
-equal stretches are counted and only one of them is sorted.
+equal stretches are counted and only one of them is sorted. A mark with more
+stretches than a task should sort, such as that of a line with different text
+around it in many documents, is split up: its strings are counted one by one, by
+a 128-bit digest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from hashlib import blake2b, sha256
 from zlib import crc32
 
 import numpy as np
@@ -27,6 +30,8 @@ from changeaudit.llm.tables import written
 LENGTH, SHORT = 200, 48
 #: Bytes of stretches that are sorted in one task, about.
 TASK_BYTES = 5_000_000
+#: Bytes of stretches of one mark that are sorted together at most, so that no mark makes a task much larger.
+MARK_BYTES = TASK_BYTES // 4
 
 #: Stands for a missing id, so that joins find it.
 _NO_ID = -(1 << 63)
@@ -116,6 +121,17 @@ def _cut_out(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["id", "checksum", "mark", "start", "bytes"])
 
 
+def _strings(rows: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Each string of the given stretches by its start and digest."""
+    for batch in rows:
+        for row in batch.to_pylist():
+            data = row["text"].encode()
+            starts = [k for p in row["parts"] for k in range(p["start"], p["end"] - length + 1)]
+            digests = [blake2b(data[k : k + length], digest_size=16).digest() for k in starts]
+            fixed = [pa.array([row[c]] * len(starts), pa.int64()) for c in ("id", "checksum")]
+            yield pa.RecordBatch.from_arrays([*fixed, pa.array(starts, pa.int32()), pa.array(digests, pa.binary())], names=["id", "checksum", "start", "digest"])
+
+
 def _repeats(rows: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Runs of repeated strings in the stretches of one task, as the first byte and the end of the last string."""
     table = pa.Table.from_batches(list(rows)) if (rows := list(rows)) else None
@@ -159,6 +175,23 @@ def _cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["id", "checksum", "n_removed", "n_spans", "kept_sha256"])
 
 
+def _repeated_strings(crowded: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Strings of the stretches in ``crowded`` that start at two places, wherever their equals are.
+
+    Equal strings are counted before they are shuffled, and their places are
+    found by a join, so neither many strings nor many equal ones need one task.
+    Rows that repeat a text give the same places again, which count once.
+    """
+    per_text = ["id", "checksum"]
+    parts = written(crowded.groupBy(per_text).agg(F.collect_list(F.struct("start", "end")).alias("parts")), "crowded-stretches")
+    strings = parts.join(texts, per_text).mapInArrow(lambda rows: _strings(rows, length), "id long, checksum long, start int, digest binary")
+    strings = written(strings, "crowded-strings")
+    place = [*per_text, "start"]
+    ends = strings.groupBy("digest").agg(*(f(c).alias(f"{n}_{c}") for c in place for n, f in (("min", F.min), ("max", F.max))))
+    twice = ends.where(" or ".join(f"min_{c} < max_{c}" for c in place)).select("digest")
+    return strings.join(twice, "digest").select(*place, (F.col("start") + length).alias("end"))
+
+
 def cut_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH) -> DataFrame:
     """What is left of each document without its repeated passages, as counts and a digest.
 
@@ -180,24 +213,30 @@ def cut_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     parts = marked.where(F.size("starts") > 0).select(
         "id", "checksum", F.inline(F.arrays_zip(F.col("starts").alias("start"), ends.alias("end"), F.col("marks").alias("mark"), F.col("contents").alias("content")))
     )
-    same = Window.partitionBy("mark", "content")
+    same, alike = Window.partitionBy("mark", "content"), Window.partitionBy("mark")
     shared = (
         parts.withColumn("end", F.col("end") + length - 1)
         .repartition("mark")
         .withColumn("place", F.row_number().over(same.orderBy("id", "checksum", "start")))
         .withColumn("copies", F.count("*").over(same))
-        .withColumn("all", F.count("*").over(Window.partitionBy("mark")))
+        .withColumn("all", F.count("*").over(alike))
+        .withColumn("bytes", F.sum(F.when(F.col("place") == 1, F.col("end") - F.col("start"))).over(alike))
         .where("all > 1")
-        .select("id", "checksum", "start", "end", "mark", (F.col("copies") > 1).alias("whole"), ((F.col("place") == 1) & (F.col("all") > F.col("copies"))).alias("sort"))
+        .withColumn("differs", (F.col("place") == 1) & (F.col("all") > F.col("copies")))
+        .withColumn("crowded", F.col("differs") & (F.col("bytes") > MARK_BYTES))
+        .select("id", "checksum", "start", "end", "mark", (F.col("copies") > 1).alias("whole"), (F.col("differs") & ~F.col("crowded")).alias("sort"), "crowded")
     )
     shared = written(shared, "shared-stretches")
 
     per_text = ["id", "checksum"]
-    texts = keyed.select("id", F.crc32(F.col("text").cast("binary")).alias("checksum"), "text").dropDuplicates(per_text)
+    every = keyed.select("id", F.crc32(F.col("text").cast("binary")).alias("checksum"), "text")
+    texts = every.dropDuplicates(per_text)
     unsorted = shared.where("sort").groupBy(per_text).agg(F.collect_list(F.struct("start", "end", "mark")).alias("parts"))
     cut = unsorted.join(texts, per_text).mapInArrow(_cut_out, "id long, checksum long, mark long, start int, bytes binary")
-    size = shared.where("sort").agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
-    found = cut.repartition(1 + size // TASK_BYTES, "mark").mapInArrow(lambda rows: _repeats(rows, length), "id long, checksum long, start int, end int")
+    size, crowded = shared.agg(F.sum(F.when(F.col("sort"), F.col("end") - F.col("start"))), F.max("crowded")).first()
+    found = cut.repartition(1 + (size or 0) // TASK_BYTES, "mark").mapInArrow(lambda rows: _repeats(rows, length), "id long, checksum long, start int, end int")
+    if crowded:
+        found = found.union(_repeated_strings(shared.where("crowded"), every, length))
 
     runs = shared.where("whole").select("id", "checksum", "start", "end").union(found)
     removed = runs.groupBy(per_text).agg(F.collect_list(F.struct("start", "end")).alias("parts"))

@@ -106,6 +106,28 @@ def test_passages_cut_out(spark):
     assert {tuple(r) for r in repeated_passages.cut_digests(documents(spark, texts)).collect()} == cut_by_force(texts)
 
 
+def test_line_with_different_text_around_it_needs_no_large_task(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+    repeats = repeated_passages._repeats
+
+    def counted(rows, length):
+        rows = list(rows)
+        sizes.add(sum(len(b) for batch in rows for b in batch.column("bytes").to_pylist()))
+        return repeats(iter(rows), length)
+
+    monkeypatch.setattr(repeated_passages, "_repeats", counted)
+    monkeypatch.setattr(repeated_passages, "MARK_BYTES", 4000, raising=False)
+    rnd = random.Random(7)
+    line, longer = ("".join(rnd.choices("abcdefgh ", k=k)) for k in (190, 230))
+    texts = ["".join(rnd.choices("abcdefgh ", k=150)) + rnd.choice([line, line, longer]) + "".join(rnd.choices("abcdefgh ", k=150)) for _ in range(90)]
+    docs = documents(spark, texts)
+    docs = docs.union(docs.where("doc_id = 3"))
+    want = cut_by_force([*texts, texts[3]])
+    got = [tuple(r) for r in repeated_passages.cut_digests(docs).collect()]
+    assert len(got) == 91 and {(3 if i == 90 else i, *rest) for i, *rest in want} == set(got)
+    assert sizes.value < 12_000  # the stretches of both lines have over 30,000 bytes
+
+
 def test_periodic_runs_across_byte_4096_are_cut_out(spark):
     rnd = random.Random(6)
     own = ["".join(rnd.choices("abcdefgh ", k=5000)) for _ in range(4)]
