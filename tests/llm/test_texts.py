@@ -124,5 +124,33 @@ def test_licences_stated_and_inherited(spark):
     }
 
 
+def test_licence_texts_notices_and_tags(spark):
+    gnu = """# frob - made up for this test
+# Copyright (C) 2019 Some Body
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU %sGeneral Public License as published by
+# the Free Software Foundation, either version %s of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU %sGeneral Public License for more details.
+
+import frob
+print(frob.run("some", "arguments", 17))
+"""
+    full = {name: texts[0] for name, texts in licences.licence_texts().items()}
+    files = {
+        "a.py": (gnu % ("Affero ", 3, "Affero "), "AGPL-3.0"), "b.py": (gnu % ("", 2, ""), "GPL-2.0"), "c.py": (gnu % ("", 3, ""), "GPL-3.0"),
+        "d.c": ("// SPDX-License-Identifier: (MIT OR Apache-2.0)\nint x;", "(MIT OR Apache-2.0)"), "e.c": ("/* SPDX-License-Identifier: ISC */", "ISC"),
+        **{f"{name}/LICENSE": ("Copyright (c) 2020 Some Body\n\n" + full[name], name) for name in ("BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "ISC", "MIT", "Unlicense")},
+        "ISC/x.c": ("int y;", "ISC"),
+    }
+    table = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    assert {r.path: r.licence for r in licences.file_licences(table).collect()} == {path: name for path, (_, name) in files.items()}
+
+
 def test_empty_table(spark):
     assert map_texts(documents(spark, []), "doc_id", "text", "n long", lambda texts: ((len(t),) for t in texts)).collect() == []
