@@ -79,7 +79,7 @@ class LanguageModel:
 
     known: tuple[tuple[str, str], ...]
 
-    def judge(self) -> Callable[[str], tuple[str, float]]:
+    def judge(self) -> Callable[[str], tuple[str | None, float]]:
         """A function from a text to its language and a score from 0 to 1."""
         names = [n for n, _ in self.known]
         automata = [SuffixAutomaton(k) for _, k in self.known]
@@ -92,10 +92,12 @@ class LanguageModel:
             found = remembered[word] = tuple(a.phrases(marked) for a in automata)
             return found
 
-        def run(text: str) -> tuple[str, float]:
+        def run(text: str) -> tuple[str | None, float]:
             words = _WORDS(text)
-            if not words or not names:
+            if not words:
                 return UNDETERMINED, 0.0
+            if not names:
+                return None, 0.0
             totals = [sum(c) for c in zip(*[remembered.get(w) or phrases(w) for w in words])]
             fewest = min(totals)
             return names[totals.index(fewest)], (1 / fewest) / sum(1 / t for t in totals)
@@ -142,7 +144,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_column: str = "d
     A phrase doesn't reach over the end of a word, so each distinct word is cut
     into phrases once and its counts are remembered. The score is the winner's
     share of the languages' inverse phrase counts. Null, empty and letterless
-    texts get ``und`` with score 0, and ties go to the first language by name.
+    texts get ``und`` with score 0, other texts null if the model has no language,
+    and ties go to the first language by name.
     Repeated rows get the same answer; other columns of ``docs`` play no part.
     """
     return map_texts(docs, id_column, text_column, "lang_pred string, score double", lambda texts: map(kept(LanguageModel.judge, model), texts))

@@ -28,8 +28,8 @@ def _chosen(docs: DataFrame, keep: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents without letters, and fill in languages that are missing."""
-    found = predict_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Leave out documents without letters, and fill in languages that are missing, if any are known to learn from."""
+    found = predict_languages(docs, learn_languages(docs)).where(~F.col("lang_pred").eqNullSafe(UNDETERMINED))
     found = found.groupBy(F.col("doc_id").alias("found_id")).agg(F.min("lang_pred").alias("lang_pred"))
     joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")))
     return joined.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from changeaudit.llm import chats, exact_copies, leaked_items, linked_groups, near_copies, repeated_passages, suffix_order
 
 # Columns beside id and text have names that the operators use for their own.
@@ -137,6 +138,11 @@ def test_periodic_runs_across_byte_4096_are_cut_out(spark):
     assert {tuple(r) for r in repeated_passages.cut_digests(documents(spark, texts)).collect()} == want
 
 
+def test_documents_stay_without_any_known_language(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 - 3", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
+    assert {tuple(r) for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {(1, "some words", None), (4, "é", None)}
+
+
 def test_benchmark_items_in_documents(spark):
     items = spark.createDataFrame(
         [(1, "A b c d e f g h i j K l"), (2, "b, c; d e f g h i j k"), (3, "lone"), (4, "two words"), (5, None), (None, "no id here at all")],
