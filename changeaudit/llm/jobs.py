@@ -1,7 +1,8 @@
 """Corpus jobs over a data folder: each function takes ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``) and
-``benchmark.parquet`` (``item_id``, ``text``). Tokenizer files come from the
+``data_dir`` holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``),
+``benchmark.parquet`` (``item_id``, ``text``) and ``embeddings.parquet``
+(``vec_id``, ``embedding``, ``label``). Tokenizer files come from the
 folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -12,7 +13,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeaudit.llm import credentials, exact_copies, leaked_items, near_copies, pieces, repeated_passages, token_counts, word_language
+from changeaudit.llm import (
+    credentials,
+    exact_copies,
+    leaked_items,
+    lexical_search,
+    near_copies,
+    pieces,
+    repeated_passages,
+    source_mix,
+    token_counts,
+    vector_codes,
+    word_language,
+)
 from changeaudit.session import read_table
 
 #: The merge-type vocabulary in the tokenizer folder.
@@ -65,3 +78,18 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that differ in few words."""
     return near_copies.near_copies(read_table(spark, data_dir, "documents"))
+
+
+def closest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest in words to each benchmark item, to judge by eye what the corpus teaches about it."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document is used when the sources are mixed in fixed shares."""
+    return source_mix.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings as 16 bytes each, with what that costs in accuracy, by vector and by label."""
+    return vector_codes.vector_digests(read_table(spark, data_dir, "embeddings"))
