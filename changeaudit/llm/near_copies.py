@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import lru_cache
 from zlib import compress, crc32, decompress
 
 import numpy as np
@@ -38,8 +39,8 @@ LARGE_OUTLINE = 512
 SLOTS = 1 << 18
 #: Words whose hashes a task remembers before it starts afresh.
 REMEMBERED = 700_000
-#: Pairs of each set that are compared first; the rest only if those don't connect their sets.
-FIRST_PAIRS = 8
+#: Each round compares a set with so many times more others than the round before, starting from one.
+MORE = 16
 #: Stands for a missing element of a prefix, which is a number of 48 bits.
 _NONE = -1
 
@@ -101,7 +102,7 @@ def _may_be_similar(sizes: tuple[np.ndarray, np.ndarray], differences: np.ndarra
     return 100 * (total - differences) >= percent * (total + differences)
 
 
-def _compare(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _compare(rows: Iterator[pa.RecordBatch], percent: int, limit: int) -> Iterator[pa.RecordBatch]:
     """Pairs of one group that may be similar; rows come sorted by group, then set size."""
     rest: pa.Table | None = None
     for batch in rows:
@@ -110,40 +111,47 @@ def _compare(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
         groups = table.column("key").to_numpy()
         end = int(np.searchsorted(groups, groups[-1])) if len(groups) else 0  # the last group may go on in the next batch
         rest = table.slice(end)
-        yield from _pairs_in(table.slice(0, end), percent)
+        yield from _pairs_in(table.slice(0, end), percent, limit)
     if rest is not None:
-        yield from _pairs_in(rest, percent)
+        yield from _pairs_in(rest, percent, limit)
 
 
-def _pairs_in(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+def _pairs_in(table: pa.Table, percent: int, limit: int) -> Iterator[pa.RecordBatch]:
+    """For each set, up to ``limit`` smaller ones that may be similar, and the keys of groups in which a set may have more."""
     if table.num_rows < 2:
         return
-    groups, nodes, sizes, before = (table.column(c).to_numpy() for c in ("key", "node", "size", "before"))
+    groups, nodes, linked, sizes, before = (table.column(c).to_numpy() for c in ("key", "node", "linked", "size", "before"))
     outlines = np.frombuffer(b"".join(table.column("outline").to_pylist()), np.uint8).reshape(len(nodes), -1)
-    found = []
+    found, left, partners = [], [], np.zeros(len(nodes), np.int64)
     first, step = np.arange(len(nodes) - 1), 1
     while len(first):
         second = first + step
-        near = (groups[first] == groups[second]) & (nodes[first] != nodes[second]) & (100 * sizes[first] >= percent * sizes[second])
+        near = (groups[first] == groups[second]) & (100 * sizes[first] >= percent * sizes[second])
         first, second = first[near], second[near]
+        apart, full = linked[first] != linked[second], partners[second] >= limit
         new = (before[first] != before[second]) | (before[first] == _NONE)  # others share the element before, so they met there
-        for k in range(0, len(first), 100_000):
-            a, b = (x[k : k + 100_000][new[k : k + 100_000]] for x in (first, second))
+        left.append(np.unique(groups[second[new & apart & full]]))
+        asked = np.flatnonzero(apart & ~full)
+        for k in range(0, len(asked), 100_000):
+            a, b, unmet = (x[asked[k : k + 100_000]] for x in (first, second, new))
             fits = _may_be_similar((sizes[a], sizes[b]), np.count_nonzero(outlines[a] != outlines[b], axis=1), percent)
-            a, b = nodes[a[fits]], nodes[b[fits]]
+            partners[b[fits]] += 1
+            a, b = nodes[a[fits & unmet]], nodes[b[fits & unmet]]
             found.append(np.stack([np.minimum(a, b), np.maximum(a, b)]))
         step += 1
         first = first[first + step < len(nodes)]
-    if found:
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["node", "other"])
+    pairs, left = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.empty((2, 0), np.int64), np.unique(np.concatenate(left))
+    none = pa.nulls(len(left), pa.int64())
+    columns = [pa.concat_arrays([pa.array(p), none]) for p in pairs] + [pa.concat_arrays([pa.nulls(pairs.shape[1], pa.int64()), pa.array(left)])]
+    yield pa.RecordBatch.from_arrays(columns, names=["node", "other", "open_key"])
 
 
-def candidate_pairs(sets: DataFrame, described: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of sets that share an indexed element or combination and may be similar by their outlines.
+def shared_elements(sets: DataFrame, described: DataFrame) -> DataFrame:
+    """The index: sets (``node``) by the ``key`` of an element or combination that several of them have.
 
-    ``described`` has prefix, size and outline of every document, and ``sets``
-    the one document that stands for each set.
+    ``described`` has the prefix of every document, and ``sets`` the one
+    document that stands for each set. ``before`` is the element before, and
+    ``linked`` the group that the set is known to belong to: none but its own yet.
     """
     elements = described.where(F.size("prefix") > 1).select("node", F.explode("prefix").alias("first"))
     # Most elements stand in one document only. Without them, neighbours that two sets share are still neighbours.
@@ -163,10 +171,27 @@ def candidate_pairs(sets: DataFrame, described: DataFrame, percent: int) -> Data
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     keyed = members.select("node", "before", "first", "next", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
-    keyed = keyed.select("node", "before", F.xxhash64("first", "next", F.least("own", "with"), F.greatest("own", "with")).alias("key"))
-    keyed = keyed.join(described.select("node", "size", F.col("small").alias("outline")), "node")
-    grouped = keyed.select("key", "node", "size", "before", "outline").repartition("key").sortWithinPartitions("key", "size")
-    return grouped.mapInArrow(lambda rows: _compare(rows, percent), "node long, other long").distinct()
+    return keyed.select(F.xxhash64("first", "next", F.least("own", "with"), F.greatest("own", "with")).alias("key"), "node", "before", F.col("node").alias("linked"))
+
+
+def candidate_pairs(index: DataFrame, described: DataFrame, percent: int, limit: int) -> DataFrame:
+    """Pairs of sets under one key that aren't linked and may be similar by their outlines.
+
+    Each set meets up to ``limit`` others under each key, so pairs grow with the
+    index and not with the square of a group. Where a set may have more, a row
+    without a pair names the key (``open_key``).
+    """
+    keyed = index.join(described.select("node", "size", F.col("small").alias("outline")), "node")
+    grouped = keyed.select("key", "node", "linked", "size", "before", "outline").repartition("key").sortWithinPartitions("key", "size", "node")
+    return grouped.mapInArrow(lambda rows: _compare(rows, percent, limit), "node long, other long, open_key long").distinct()
+
+
+def still_open(index: DataFrame, open_keys: DataFrame, groups: DataFrame) -> DataFrame:
+    """The part of the index whose keys are open and hold sets of different groups, with those groups."""
+    rest = index.drop("linked").join(open_keys, F.col("key") == F.col("open_key"), "left_semi")
+    rest = rest.join(groups.withColumnRenamed("other", "linked"), "node", "left").withColumn("linked", F.coalesce("linked", "node"))
+    apart = rest.groupBy("key").agg(F.min("linked").alias("least"), F.max("linked").alias("most")).where("least != most")
+    return rest.join(apart, "key", "left_semi").select(index.columns)
 
 
 def _slot(*columns: str) -> Column:
@@ -185,14 +210,6 @@ def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs.join(sets.select("node", *columns), "node").join(other, "other")
 
 
-def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs with the group of each node; nodes without one are groups of their own."""
-    first = groups.select("node", F.col("other").alias("group"))
-    second = groups.select(F.col("node").alias("other"), F.col("other").alias("other_group"))
-    joined = pairs.join(first, "node", "left").join(second, "other", "left")
-    return joined.withColumns({"group": F.coalesce("group", "node"), "other_group": F.coalesce("other_group", "other")})
-
-
 def _packed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows with their texts compressed, as each is shuffled several times."""
     for batch in rows:
@@ -202,13 +219,14 @@ def _packed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verify(rows: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose whole texts are similar."""
+    hashes = lru_cache(8)(lambda text: shingle_hashes(decompress(text).decode(), words))  # pairs of one set follow each other
     for batch in rows:
-        kept = []
+        similar = []
         for text, other in zip(batch.column("text").to_pylist(), batch.column("other_text").to_pylist()):
-            a, b = (shingle_hashes(decompress(t).decode(), words) for t in (text, other))
+            a, b = hashes(text), hashes(other)
             shared = len(np.intersect1d(a, b, assume_unique=True))
-            kept.append(100 * shared >= percent * (len(a) + len(b) - shared))
-        yield batch.select(["node", "other"]).filter(pa.array(kept, pa.bool_()))
+            similar.append(100 * shared >= percent * (len(a) + len(b) - shared))
+        yield batch.select(["node", "other"]).filter(pa.array(similar, pa.bool_()))
 
 
 def _outlines_fit(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -216,9 +234,20 @@ def _outlines_fit(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         if batch.num_rows:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("large", "other_large"))
             sizes = batch.column("size").to_numpy(), batch.column("other_size").to_numpy()
-            differences = np.count_nonzero(a != b, axis=1)
-            pairs = batch.select(["node", "other"]).append_column("differences", pa.array(differences, pa.int64()))
-            yield pairs.filter(pa.array(_may_be_similar(sizes, differences, percent)))
+            yield batch.select(["node", "other"]).filter(pa.array(_may_be_similar(sizes, np.count_nonzero(a != b, axis=1), percent)))
+
+
+def _compared_texts(docs: DataFrame, id_column: str, text_column: str, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node`` and its compressed ``text`` for each set in ``pairs``."""
+    # Ids can be null or repeat; as fields of one key, nulls match. Few texts are needed, so most others are left out before the shuffle.
+    own, slot = F.struct("id", "checksum").alias("own"), _slot("id", "checksum")
+    involved = pairs.select("node").union(pairs.select("other")).distinct()
+    involved = written(involved.join(sets.select("node", own, slot), "node"), "compared-sets")
+    text = F.col(text_column)
+    texts = docs.where(text.isNotNull()).select(F.col(id_column).alias("id"), F.crc32(text.cast("binary")).alias("checksum"), text.alias("text"))
+    texts = texts.select(own, slot, "text").join(F.broadcast(involved.select("slot").distinct()), "slot", "left_semi")
+    texts = texts.select("own", "text").mapInArrow(_packed, "own struct<id: %s, checksum: long>, text binary" % docs.schema[id_column].dataType.simpleString())
+    return written(involved.join(texts.dropDuplicates(["own"]), "own").select("node", "text"), "compared-texts")
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 3, percent: int = 90) -> DataFrame:
@@ -245,28 +274,20 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "checksum", "node")).alias("first")
     sets = written(sketches.where("size > 0").groupBy("digest").agg(first).select("digest", "first.*"), "shingle-sets")
 
-    candidates = written(candidate_pairs(sets, sketches, percent), "candidate-pairs")
-    pairs = _with_both(candidates, sketches, "size", "large")
-    pairs = written(pairs.mapInArrow(lambda rows: _outlines_fit(rows, percent), "node long, other long, differences long"), "similar-pairs")
-    # Ids can be null or repeat; as fields of one key, nulls match. Few texts are needed, so most others are left out before the shuffle.
-    own, slot = F.struct("id", "checksum").alias("own"), _slot("id", "checksum")
-    involved = written(pairs.select("node").union(pairs.select("other")).distinct().join(sets.select("node", own, slot), "node"), "compared-sets")
-    text = F.col(text_column)
-    texts = docs.where(text.isNotNull()).select(F.col(id_column).alias("id"), F.crc32(text.cast("binary")).alias("checksum"), text.alias("text"))
-    texts = texts.select(own, slot, "text").join(F.broadcast(involved.select("slot").distinct()), "slot", "left_semi")
-    texts = texts.select("own", "text").mapInArrow(_packed, "own struct<id: %s, checksum: long>, text binary" % docs.schema[id_column].dataType.simpleString())
-    texts = written(involved.join(texts.dropDuplicates(["own"]), "own").select("node", "text"), "compared-texts")
-
-    def verified(some: DataFrame) -> DataFrame:
-        return _with_both(some.select("node", "other"), texts, "text").mapInArrow(lambda rows: _verify(rows, words, percent), "node long, other long")
-
-    # In a large group of near copies most pairs are linked, but a few links for each set connect nearly all of it.
-    order = F.row_number().over(Window.partitionBy("node").orderBy("differences", "other"))
-    ranked = pairs.withColumn("order", order)
-    nearest = smallest_connected(verified(ranked.where(F.col("order") <= FIRST_PAIRS)))
-    rest = _with_groups(ranked.where(F.col("order") > FIRST_PAIRS), nearest).where("group != other_group")
-    rest = written(rest.select("node", "other"), "pairs-between-groups")
-    groups = smallest_connected(verified(rest).union(nearest))
+    def similar(candidates: DataFrame) -> DataFrame:
+        pairs = _with_both(candidates, sketches, "size", "large")
+        pairs = written(pairs.mapInArrow(lambda rows: _outlines_fit(rows, percent), "node long, other long"), "similar-pairs")
+        texts = _compared_texts(docs, id_column, text_column, pairs, sets)
+        return _with_both(pairs, texts, "text").mapInArrow(lambda rows: _verify(rows, words, percent), "node long, other long")
+
+    # Near copies of one text share most keys. One link for each connects nearly all of them, and linked sets needn't be compared.
+    index, limit = written(shared_elements(sets, sketches), "shared-elements"), 1
+    groups = sets.select("node", F.col("node").alias("other")).limit(0)
+    while not index.isEmpty():
+        found = written(candidate_pairs(index, sketches, percent, limit), "candidate-pairs")
+        groups = smallest_connected(similar(found.where("open_key is null").drop("open_key")).union(groups))
+        index = written(still_open(index, found.select("open_key").where("open_key is not null"), groups), "shared-elements")
+        limit *= MORE
     ids = sets.select("node", "digest", "id")
     grouped = ids.join(groups, "node", "left").withColumn("group", F.coalesce("other", "node"))
     smallest = grouped.groupBy("group").agg(F.min("id").alias("component_id"))

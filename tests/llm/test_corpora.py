@@ -61,12 +61,31 @@ def groups_by_force(texts, words, percent):
 @pytest.mark.parametrize(("words", "percent", "block"), [(3, 90, 4096), (1, 80, 5)])
 def test_near_copies(spark, monkeypatch, words, percent, block):
     monkeypatch.setattr(near_copies, "BLOCK", block)
-    monkeypatch.setattr(near_copies, "FIRST_PAIRS", 1)
+    monkeypatch.setattr(near_copies, "MORE", 2)
     texts = related_texts(2)
     got = near_copies.near_copies(documents(spark, texts), words=words, percent=percent)
     assert {tuple(r) for r in got.collect()} == groups_by_force(texts, words, percent)
 
 
+def test_candidates_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
+    counts, written = [], near_copies.written
+
+    def counted(df, name, *more):
+        out = written(df, name, *more)
+        if name == "candidate-pairs":
+            counts[-1] += out.where("node is not null").count()
+        return out
+
+    monkeypatch.setattr(near_copies, "written", counted)
+    for members in (100, 400):
+        counts.append(0)
+        common = [f"w{k}" for k in range(300)]
+        texts = [" ".join([*common[: 7 * n % 300], f"x{n}", *common[7 * n % 300 :]]) for n in range(members)]
+        found = near_copies.near_copies(documents(spark, texts)).collect()
+        assert {r.component_id for r in found} == {0}
+    assert counts[1] < 6 * counts[0] and counts[1] < 10 * 400, counts
+
+
 def test_long_chain_of_links_is_one_group(spark):
     numbers = random.Random(3).sample(range(1000), 1000)
     links = spark.createDataFrame(list(zip(numbers, numbers[1:])) + [(2000, 2001), (7, 7)], "node long, other long")
