@@ -13,6 +13,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from importlib import resources
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,9 +77,7 @@ LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 SIMILAR = 0.8
 
 _TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+:-]+\)*)*)")
-#: A comment between marks, or lines up to an empty one.
-_BLOCKS = re.compile(r"/\*.*?\*/|<!--.*?-->|(?:[^\n]*\S[^\n]*(?:\n|$))+", re.DOTALL)
-_OWNER = re.compile(r"(?im)^\W*copyright\b.*(?:[0-9]{4}|\(c\)|©).*$")
+_OWNER = re.compile(r"(?im)^[^\w\n]*copyright\b.*(?:[0-9]{4}|\(c\)|©).*$")
 #: Each licence text and notice has one of these words.
 _SPEAKS = re.compile(r"(?i)licen[cs]e|warrant")
 _WORDS = re.compile(r"[^\W_]+(?:\.[0-9]+)*").findall
@@ -88,6 +87,18 @@ def _terms(line: str) -> Counter:
     return Counter(_WORDS(line.lower()))
 
 
+def _blocks(text: str) -> Iterator[str]:
+    """Comments between marks, and runs of lines up to a blank one."""
+    for start, end in (("/*", "*/"), ("<!--", "-->")):
+        for part in text.split(start)[1:]:
+            comment, closed, _ = part.partition(end)
+            if closed:
+                yield comment
+    for blank, lines in groupby(text.splitlines(), lambda line: not line or line.isspace()):
+        if not blank:
+            yield "\n".join(lines)
+
+
 def licence_texts() -> dict[str, list[str]]:
     """Full texts and notices by SPDX identifier, without their owners."""
     folder = resources.files("changeaudit.llm").joinpath("licence_texts")
@@ -102,9 +113,11 @@ class StatementIndex:
 
     ``frequency`` is the number of lines in the corpus that have each term of
     the statements; terms outside the statements weigh as if one line had them.
+    Texts whose cosine is surely under ``least`` aren't compared.
     """
 
-    def __init__(self, statements: dict[str, list[str]], frequency: dict[str, int], lines: int) -> None:
+    def __init__(self, statements: dict[str, list[str]], frequency: dict[str, int], lines: int, least: float) -> None:
+        self.least = least**2
         self.rarest = math.log(1 + lines)
         self.weights = {
             t: math.log(1 + lines / max(1, frequency.get(t, 1))) for texts in statements.values() for s in texts for t in _terms(s)
@@ -118,14 +131,17 @@ class StatementIndex:
                 self.postings[t].append((number, n * self.weights[t] / norm))
 
     def match(self, text: str) -> tuple[float, str | None]:
-        """The highest cosine of the text with any statement, and the statement's licence."""
+        """The highest cosine of the text with any statement, and the statement's licence; 0 if none reaches ``least``."""
         terms = _terms(text)
         known = terms.keys() & self.weights.keys()
-        if sum(terms[t] ** 2 for t in known) < max(1, len(terms) - len(known)):  # foreign terms weigh most: the cosine is under 0.71
+        if not known:
+            return 0.0, None
+        counts = sum(terms[t] ** 2 for t in known)
+        if counts < self.least * (counts + len(terms) - len(known)):  # no term weighs more than a foreign one
             return 0.0, None
         square = sum((terms[t] * self.weights[t]) ** 2 for t in known)
         foreign = self.rarest**2 * sum(n * n for t, n in terms.items() if t not in known)
-        if square < foreign:  # under 0.71 again
+        if square < self.least * (square + foreign):
             return 0.0, None
         products: dict[int, float] = defaultdict(float)
         for t in known:
@@ -145,7 +161,7 @@ def _stated(text: str, texts: StatementIndex, statements: StatementIndex, simila
         return tag[1], 1.0
     if _SPEAKS.search(text):
         bare = _OWNER.sub("", text)
-        for parts in ([bare], (b for b in _BLOCKS.findall(bare) if _SPEAKS.search(b))):
+        for parts in ([bare], filter(_SPEAKS.search, _blocks(bare))):
             score, name = texts.best(parts)
             if score >= similar:
                 return name, score
@@ -172,8 +188,8 @@ def stated_licences(files: DataFrame, id_column: str, text_column: str, statemen
     counted = map_texts(files, id_column, text_column, "counts map<string,long>", lambda texts: _count_lines(texts, vocabulary))
     totals = counted.select(F.explode("counts").alias("term", "n")).groupBy("term").agg(F.sum("n").alias("n"))
     frequency = {r["term"]: r["n"] for r in totals.collect()}  # as many as the statements have terms
-    lines = frequency.pop("", 0)
-    whole, short = StatementIndex(known, frequency, lines), StatementIndex(statements, frequency, lines)
+    lines = frequency.pop("", 0) or 1
+    whole, short = (StatementIndex(some, frequency, lines, similar) for some in (known, statements))
 
     def judge(texts: list[str]) -> Iterable[tuple]:
         return (_stated(text, whole, short, similar) for text in texts)

@@ -3,11 +3,14 @@
 Cross-parsing: a text is cut into the longest phrases that occur somewhere in
 a language's known text. Text of that language falls into few long phrases,
 other text into many short ones, so the language with the fewest phrases per
-letter wins.
+letter wins. The more text is known of a language, the longer its phrases get
+by chance, so a phrase counts as much as it takes to say where it stands in
+the known text: the logarithm of that text's length.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -83,6 +86,7 @@ class LanguageModel:
         """A function from a text to its language and a score from 0 to 1."""
         names = [n for n, _ in self.known]
         automata = [SuffixAutomaton(k) for _, k in self.known]
+        places = [math.log(len(k)) for _, k in self.known]
         remembered: dict[str, tuple[int, ...]] = {}
 
         def phrases(word: str) -> tuple[int, ...]:
@@ -94,11 +98,11 @@ class LanguageModel:
 
         def run(text: str) -> tuple[str | None, float]:
             words = _WORDS(text)
-            if not words:
+            if not any(c.isalpha() for w in words for c in w):  # fractions and the like are no letters
                 return UNDETERMINED, 0.0
             if not names:
                 return None, 0.0
-            totals = [sum(c) for c in zip(*[remembered.get(w) or phrases(w) for w in words])]
+            totals = [sum(c) * p for c, p in zip(zip(*[remembered.get(w) or phrases(w) for w in words]), places)]
             fewest = min(totals)
             return names[totals.index(fewest)], (1 / fewest) / sum(1 / t for t in totals)
 
@@ -137,13 +141,12 @@ def learn_languages(
     return LanguageModel(tuple((k, "\n" + "\n".join(sorted(v)) + "\n") for k, v in sorted(known.items()) if v))
 
 
-
 def predict_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Language (``lang_pred``) and ``score`` of every document, from its whole text alone.
 
     A phrase doesn't reach over the end of a word, so each distinct word is cut
     into phrases once and its counts are remembered. The score is the winner's
-    share of the languages' inverse phrase counts. Null, empty and letterless
+    share of the languages' inverse weighted phrase counts. Null, empty and letterless
     texts get ``und`` with score 0, other texts null if the model has no language,
     and ties go to the first language by name.
     Repeated rows get the same answer; other columns of ``docs`` play no part.

@@ -154,3 +154,24 @@ print(frob.run("some", "arguments", 17))
 
 def test_empty_table(spark):
     assert map_texts(documents(spark, []), "doc_id", "text", "n long", lambda texts: ((len(t),) for t in texts)).collect() == []
+
+
+def test_fractions_are_no_letters_and_known_text_may_differ_in_length():
+    long = "\n" + "\n".join(a + b + c for a in "abcdefgh" for b in "aeiou" for c in "lmnrst") + "\n"
+    judge = word_language.LanguageModel((("aa", long), ("bb", "\nhello\nworld\n"))).judge()
+    assert judge("½ ² 12")[0] == "und" and judge("½ world")[0] == "bb" and judge("hal bem")[0] == "aa"
+
+
+def test_licences_without_lines_or_with_very_many(spark):
+    schema = "path string, text string"
+    assert licences.file_licences(spark.createDataFrame([], schema)).count() == 0
+    files = [("a", None), ("b", ""), ("c", " " * 200_000 + "licence"), ("d", "- \n" * 200_000 + "licence"), ("e", "/* licence " * 50_000)]
+    assert {r.origin for r in licences.file_licences(spark.createDataFrame(files, schema)).collect()} == {"none"}
+
+
+def test_statements_at_a_low_similarity():
+    statements = {"MIT": ["released under the MIT licence"], "ISC": ["the ISC licence"]}
+    text = "released under the MIT licence, as far as anybody can tell"
+    for least in (0.3, 0.8):
+        score, name = licences.StatementIndex(statements, {"the": 50, "under": 20}, 100, least).match(text)
+        assert (name, 0.3 <= score < 0.71) == (("MIT", True) if least == 0.3 else (None, False))
