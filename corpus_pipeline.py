@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from changeaudit.llm import jobs
 from changeaudit.llm.exact_copies import exact_copies
@@ -21,33 +22,48 @@ from changeaudit.llm.word_language import UNDETERMINED, learn_languages, predict
 from changeaudit.session import read_table
 
 
-def _chosen(docs: DataFrame, keep: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``keep``; a missing id counts as an id."""
-    ids = keep.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a column, named second, that tells each row from all others.
+
+    It holds the id and the row's place in its file, so the smallest id comes
+    first, a missing one last. Documents not read from files are written first.
+    """
+    name = "place"
+    while name in docs.columns:
+        name += "_"
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        return docs.withColumn(name, place), name
+    except AnalysisException:
+        return written(docs, "documents").withColumn(name, place), name
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents without letters, and fill in languages that are missing, if any are known to learn from."""
-    found = predict_languages(docs, learn_languages(docs)).where(~F.col("lang_pred").eqNullSafe(UNDETERMINED))
-    found = found.groupBy(F.col("doc_id").alias("found_id")).agg(F.min("lang_pred").alias("lang_pred"))
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")))
-    return joined.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    rows, place = numbered(docs)
+    found = predict_languages(rows, learn_languages(docs), place).where(~F.col("lang_pred").eqNullSafe(UNDETERMINED))
+    joined = rows.join(found.select(place, F.col("lang_pred").alias(f"{place}_lang")), place)
+    return joined.withColumn("lang", F.coalesce("lang", f"{place}_lang")).select(docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _chosen(docs, exact_copies(docs).where("kept"))
+    rows, place = numbered(docs)
+    return rows.join(exact_copies(rows, place).where("kept").select(place), place, "left_semi").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group whose texts share four fifths of their five-word runs."""
-    return _chosen(docs, near_copies(docs, words=5, percent=80).where("doc_id <=> component_id"))
+    rows, place = numbered(docs)
+    first = near_copies(rows, place, words=5, percent=80).where(F.col(place) == F.col("component_id"))
+    return rows.join(first.select(place), place, "left_semi").select(docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
-    return _chosen(docs, item_overlap(docs, read_table(spark, data_dir, "benchmark")).where(~F.col("contaminated")))
+    rows, place = numbered(docs)
+    clean = item_overlap(rows, read_table(spark, data_dir, "benchmark"), place).where(~F.col("contaminated"))
+    return rows.join(clean.select(place), place, "left_semi").select(docs.columns)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
