@@ -31,10 +31,8 @@ from changeaudit.llm.tables import written
 RARE = 4
 #: Members of a group that are compared in one place; larger groups are compared block by block.
 BLOCK = 4_096
-#: Shingles up to which a set's small outline tells it from others; a longer one is left to the large outline.
-OUTLINED = 640
-#: Parts of the hash range in a set's large outline, a byte for each part.
-LARGE_OUTLINE = 512
+#: Parts of the hash range, powers of two with a byte for each part, in the outline that the index carries and in the one that sorts out pairs.
+SMALL_OUTLINE, LARGE_OUTLINE = 64, 512
 #: Numbers that compared texts are hashed to, to tell every task which texts may be needed; this many at most are broadcast.
 SLOTS = 1 << 18
 #: Words whose hashes a task remembers before it starts afresh.
@@ -71,26 +69,26 @@ def shingle_hashes(text: str, words: int) -> np.ndarray:
 
 
 def outline(hashes: np.ndarray, parts: int) -> bytes:
-    """A byte for each equal part of the hash range, mixed from the sorted hashes in it.
+    """How many of the sorted hashes lie in each equal part of their range, 255 at most.
 
-    Sets that differ in d elements differ in d of these bytes at most.
+    These numbers differ by d in all at most between sets that differ in d elements.
     """
-    out = np.zeros(parts, np.uint8)
-    if len(hashes):
-        part = (hashes >> np.uint64(65 - parts.bit_length())).astype(np.int64)
-        first = np.flatnonzero(np.diff(part, prepend=-1))
-        out[part[first]] = np.bitwise_xor.reduceat(hashes.astype(np.uint8), first)
-    return out.tobytes()
+    part = (hashes >> np.uint64(65 - parts.bit_length())).astype(np.int64)
+    return np.minimum(np.bincount(part, minlength=parts), 255).astype(np.uint8).tobytes()
+
+
+def _differences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many elements the sets of two outlines differ at least, row by row."""
+    return (np.maximum(a, b) - np.minimum(a, b)).sum(axis=1, dtype=np.int64)
 
 
 def _sketches(texts: list[str], words: int, differing: Fraction) -> Iterator[tuple]:
-    small = 1 << (int(OUTLINED * differing) - 1).bit_length()  # similar sets may differ in as many elements
     for text in texts:
         hashes = shingle_hashes(text, words)
         starts = int(2 * differing * len(hashes)) + 1
         prefix = (hashes[: starts + 1] >> np.uint64(16)).view(np.int64)
         digest = xxhash.xxh3_128_digest(hashes.tobytes())
-        yield len(hashes), crc32(text.encode()), digest, prefix, outline(hashes, small), outline(hashes, LARGE_OUTLINE)
+        yield len(hashes), crc32(text.encode()), digest, prefix, outline(hashes, SMALL_OUTLINE), outline(hashes, LARGE_OUTLINE)
 
 
 def _may_be_similar(sizes: tuple[np.ndarray, np.ndarray], differences: np.ndarray, percent: int) -> np.ndarray:
@@ -134,7 +132,7 @@ def _pairs_in(table: pa.Table, percent: int, limit: int) -> Iterator[pa.RecordBa
         asked = np.flatnonzero(apart & ~full)
         for k in range(0, len(asked), 100_000):
             a, b, unmet = (x[asked[k : k + 100_000]] for x in (first, second, new))
-            fits = _may_be_similar((sizes[a], sizes[b]), np.count_nonzero(outlines[a] != outlines[b], axis=1), percent)
+            fits = _may_be_similar((sizes[a], sizes[b]), _differences(outlines[a], outlines[b]), percent)
             partners[b[fits]] += 1
             a, b = nodes[a[fits & unmet]], nodes[b[fits & unmet]]
             found.append(np.stack([np.minimum(a, b), np.maximum(a, b)]))
@@ -234,7 +232,7 @@ def _outlines_fit(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         if batch.num_rows:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("large", "other_large"))
             sizes = batch.column("size").to_numpy(), batch.column("other_size").to_numpy()
-            yield batch.select(["node", "other"]).filter(pa.array(_may_be_similar(sizes, np.count_nonzero(a != b, axis=1), percent)))
+            yield batch.select(["node", "other"]).filter(pa.array(_may_be_similar(sizes, _differences(a, b), percent)))
 
 
 def _compared_texts(docs: DataFrame, id_column: str, text_column: str, pairs: DataFrame, sets: DataFrame) -> DataFrame:
