@@ -34,7 +34,7 @@ FALLBACK_FORMATS = (
     (rf"\A{_Y}-{_D}-{_D}T{_D}:{_D}:{_D}\z", "$1-$2-$3 $4:$5:$6"),
     (rf"\A{_D}/{_D}/{_Y}\z", "$3-$1-$2 0:0:0"),
 )
-_TWELVE_HOUR = rf"(?i)\A{_D}/{_D}/{_Y} {_D}:{_D} ?([AP]M)\z"
+_TWELVE_HOUR = rf"(?i)\A{_D}/{_D}/{_Y} {_D}:{_D} ([AP]M)\z"
 
 _LABEL = r"\A([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})"
 

@@ -6,7 +6,9 @@
 * ``history_pages``: fetched change-history files (``path``,
   ``modified_at``, ``content``);
 * ``part_snapshots`` and ``snapshot_manifest``: archived parts-report lines
-  and one manifest row per archived file.
+  and one manifest row per archived file;
+* ``report_workbooks``: parts reports as spreadsheet files (``path``,
+  ``modified_at``, ``content``).
 
 Every function returns a DataFrame plan; nothing is collected except file
 listings and manifest rows where a job needs a name to filter on.
@@ -21,10 +23,12 @@ from changeaudit.functions.timestamps import snapshot_label_time
 from changeaudit.operators import cleaning, extraction, keys
 from changeaudit.operators import snapshots as S
 from changeaudit.plans import history as H
+from changeaudit.plans import landing, reconciliation
 from changeaudit.plans import snapshots as P
 from changeaudit.plans import incremental as I
 from changeaudit.session import read_table, work_dir
 from changeaudit.sinks import files as sinks
+from changeaudit.sources import workbooks
 from changeaudit.sources.pages import pages_from_files
 
 
@@ -203,7 +207,8 @@ def vanished_and_returned_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Part sets rebuilt from the first valid snapshot by applying the changelog pair after pair."""
-    return P.replay_changelog(_prepared(spark, data_dir), _changelog(spark, data_dir), _manifest(spark, data_dir))
+    prepared = _prepared(spark, data_dir)
+    return P.replay_changelog(prepared, S.part_changes(prepared, _pairs(spark, data_dir)), _manifest(spark, data_dir))
 
 
 def version_supersessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,6 +236,16 @@ def part_set_similarity_per_pair(spark: SparkSession, data_dir: str) -> DataFram
     return P.part_set_similarity_per_pair(_prepared(spark, data_dir), _pairs(spark, data_dir))
 
 
+def quote_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of each quote version before and after each snapshot, split into added, removed and kept parts."""
+    return P.quote_value_changes(_lines(spark, data_dir), _manifest(spark, data_dir))
+
+
+def scan_report_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the first sheet of every archived spreadsheet report, tagged with the file's name."""
+    return workbooks.typed_rows(workbooks.workbook_records(read_table(spark, data_dir, "report_workbooks")))
+
+
 # ---------------------------------------------------------------- key report
 
 
@@ -254,9 +269,17 @@ def latest_quote_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.latest_quote_per_key(project_quote_keys(spark, data_dir))
 
 
-def build_quote_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transaction-to-quote lookup of the newest key report, one row per id."""
-    return _lookup(spark, data_dir)
+def build_quote_lookup(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The transaction-to-quote lookup of the newest key report, one row per id, written to ``path`` (a new folder if not given)."""
+    path = path or work_dir(spark, "quote-lookup")
+    lookup = _lookup(spark, data_dir)
+    sinks.write_lookup(lookup, path)
+    return spark.read.schema(lookup.schema).parquet(path)
+
+
+def quote_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which quote, owner and version each transaction id had over all landed key reports, with dates."""
+    return keys.quote_key_history(read_table(spark, data_dir, "key_report"), read_table(spark, data_dir, "report_files"))
 
 
 def key_report_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,6 +380,11 @@ def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.page_quarantine(_page_files(spark, data_dir), _lookup(spark, data_dir))
 
 
+def refetched_page_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit entries that vanished or appeared between two fetches of a transaction's page."""
+    return H.refetched_page_differences(_pages(spark, data_dir))
+
+
 def unparsed_timestamp_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Action-date texts no format could read, with row and page counts."""
     return H.unparsed_timestamp_report(_pages(spark, data_dir))
@@ -477,6 +505,11 @@ def quote_audit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_snapshots_with_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of each quote version in the snapshots against its audited field changes of the same period."""
+    return reconciliation.reconcile_snapshots_with_audit(_changelog(spark, data_dir), _history(spark, data_dir), _pairs(spark, data_dir))
+
+
 def quote_change_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes per quote version and week, from both sources of change.
 
@@ -485,12 +518,12 @@ def quote_change_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     Quotes under heavy revision show up as weeks with many changes.
     """
     field = _history(spark, data_dir).where(F.col("changed_at").isNotNull()).select(
-        "quote_number", "version", F.date_trunc("week", "changed_at").alias("week"),
+        "quote_number", "version", F.date_trunc("week", "changed_at").cast("timestamp_ntz").alias("week"),
         F.lit(1).alias("field"), F.lit(0).alias("snapshot"),
     )
     snap = _changelog(spark, data_dir).select(
         "quote_number", F.col("version_number").alias("version"),
-        F.date_trunc("week", snapshot_label_time("ts2")).alias("week"),
+        F.date_trunc("week", snapshot_label_time("ts2")).cast("timestamp_ntz").alias("week"),
         F.lit(0).alias("field"), F.lit(1).alias("snapshot"),
     ).where(F.col("week").isNotNull())
     both = field.unionByName(snap)
@@ -573,11 +606,37 @@ def merge_late_snapshot(spark: SparkSession, data_dir: str, changelog: str | Non
     return I.read_changelog_table(spark, path)
 
 
-def incremental_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages folded in daily batches of fetch time, with a stop and restart after the first."""
+def incremental_change_history(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Pages processed in daily batches of fetch time on top of ``state`` (a new folder if not given)."""
+    pages = _pages(spark, data_dir)
+    state = state or work_dir(spark, "history-state")
+    return I.incremental_change_history(pages, _lookup(spark, data_dir), state, I.days_of_fetching(pages))
+
+
+def strict_change_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Two strict runs, on all fetched pages and on those with a known id, and whether each wrote its history.
+
+    The table ``path`` (a new folder if not given) then holds that of the last complete run.
+    """
     pages, lookup = _pages(spark, data_dir), _lookup(spark, data_dir)
-    days = [r[0] for r in pages.select(F.date_trunc("day", "modified_at").alias("d")).distinct().orderBy("d").collect()]
-    bounds = [d.replace(hour=23, minute=59, second=59, microsecond=999999) for d in days]
-    state = work_dir(spark, "history-state")
-    I.incremental_change_history(pages, lookup, state, bounds[:1])
-    return I.incremental_change_history(pages, lookup, state, bounds)
+    path = path or work_dir(spark, "strict-history")
+    schema = H.change_history(pages, lookup, sort=False).schema
+    runs = []
+    for run, some in (("fetched", pages), ("keyed", H.keyed_pages(pages, lookup))):
+        try:
+            H.strict_change_history(some, lookup, path)
+        except cleaning.UnknownTransactionError as e:
+            runs.append((run, False, e.count, 0))
+        else:
+            runs.append((run, True, 0, sinks.read_published(spark, path, schema).count()))
+    return spark.createDataFrame(runs, "run string, completed boolean, unknown_ids bigint, history_rows bigint")
+
+
+def snapshot_landing_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every report landed in order on the lasting archive ``root`` (a new one if not given), with a row on each run."""
+    return landing.land_in_order(_lines(spark, data_dir), _manifest(spark, data_dir), root or work_dir(spark, "landings"))
+
+
+def import_report_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """All spreadsheet reports imported into the archive ``root`` (a new one if not given), with totals for each file."""
+    return landing.import_workbooks(read_table(spark, data_dir, "report_workbooks"), root or work_dir(spark, "workbook-import"))

@@ -21,8 +21,16 @@ HISTORY_COLUMNS = ("changed_at", "attribute", *VALUE_COLUMNS, *QUOTE_COLUMNS)
 DEDUPE_COLUMNS = ("changed_at", "ts_unparsed", "attribute", *VALUE_COLUMNS, *QUOTE_COLUMNS)
 
 
+# Unknown ids that an error names; it gives the number of all.
+NAMED_IDS = 20
+
+
 class UnknownTransactionError(ValueError):
-    """Raised by a strict enrichment when a change row's id has no lookup row."""
+    """Raised by a strict run when pages have ids that aren't in the lookup."""
+
+    def __init__(self, count: int, some: list[str]) -> None:
+        super().__init__(f"{count} unknown transaction ids: {', '.join(some)}{', ...' if count > len(some) else ''}")
+        self.count = count
 
 
 def enrich_changes(changes: DataFrame, lookup: DataFrame, strict: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ are trimmed, and the last row of a repeated id wins as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeaudit.functions.text import unicode_trim
@@ -117,3 +117,33 @@ def duplicate_transaction_ids(key_report: DataFrame, report_files: DataFrame) ->
         )
         .where(F.col("rows") >= 2)
     )
+
+
+def quote_key_history(key_report: DataFrame, report_files: DataFrame) -> DataFrame:
+    """Which quote and owner each transaction id had when, as a table with periods of validity.
+
+    One row per id and longest run of consecutive reports that give it the same
+    values (nulls equal). Reports follow each other by modification time, then
+    path; one that doesn't list the id as Sales ends its run. ``valid_to`` is the
+    time of the first report after the run, null for values still valid: those
+    rows are the current lookup.
+    """
+    order = Window.orderBy("modified_at", "path")  # one row per landed report
+    reports = report_files.select(
+        F.col("path").alias("report_file"),
+        F.col("modified_at").cast("timestamp_ntz").alias("valid_from"),
+        F.row_number().over(order).alias("report"),
+        F.lead(F.col("modified_at").cast("timestamp_ntz")).over(order).alias("valid_to"),
+    )
+    values = latest_quote_per_key(project_quote_keys(filter_sales_quotes(key_report))).join(reports, "report_file")
+    by_id = Window.partitionBy("source_id").orderBy("report")
+    now = F.struct(*QUOTE_COLUMNS)
+    follows = (F.lag("report").over(by_id) == F.col("report") - 1) & F.lag(now).over(by_id).eqNullSafe(now)
+    runs = values.withColumn("begins", F.when(F.coalesce(follows, F.lit(False)), 0).otherwise(1))
+    runs = runs.withColumn("run", F.sum("begins").over(by_id))
+    return runs.groupBy("source_id", *QUOTE_COLUMNS, "run").agg(
+        F.min_by("report_file", "report").alias("first_report"),
+        F.max_by("report_file", "report").alias("last_report"),
+        F.min("valid_from").alias("valid_from"),
+        F.max_by("valid_to", "report").alias("valid_to"),
+    ).drop("run")

@@ -73,8 +73,8 @@ def validate_snapshots(manifest: DataFrame, required: Sequence[str] = REQUIRED_C
     )
 
 
-def snapshot_sequence(manifest: DataFrame) -> DataFrame:
-    """Valid snapshots in name order with their neighbours.
+def snapshot_sequence(manifest: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Valid snapshots in name order with their neighbours; a valid one has all ``required`` columns.
 
     Columns: ``snapshot``, ``seq`` (1-based), ``prev_snapshot``,
     ``next_snapshot``, ``columns``, ``has_status`` and ``prev_has_status``.
@@ -83,7 +83,7 @@ def snapshot_sequence(manifest: DataFrame) -> DataFrame:
     """
     order = Window.orderBy("snapshot")
     has_status = F.array_contains("columns", STATUS_COLUMN)
-    valid = F.size(F.array_except(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]), F.col("columns"))) == 0
+    valid = F.size(F.array_except(F.array(*[F.lit(c) for c in required]), F.col("columns"))) == 0
     return manifest.where(valid).select(
         "snapshot",
         F.row_number().over(order).cast("bigint").alias("seq"),
@@ -101,14 +101,16 @@ def status_sequence(manifest: DataFrame) -> DataFrame:
     return seq.select("snapshot", F.row_number().over(Window.orderBy("snapshot")).cast("bigint").alias("sseq"))
 
 
-def adjacent_snapshot_pairs(manifest: DataFrame, with_flags: bool = False) -> DataFrame:
+def adjacent_snapshot_pairs(
+    manifest: DataFrame, with_flags: bool = False, required: Sequence[str] = REQUIRED_COLUMNS
+) -> DataFrame:
     """Each valid snapshot (``ts2``) with the previous valid one (``ts1``).
 
     Invalid snapshots are skipped so their neighbours pair up; empty valid
     snapshots stay. With ``with_flags`` the pairs also carry whether each
     side's file has a status column.
     """
-    pairs = snapshot_sequence(manifest).where(F.col("prev_snapshot").isNotNull()).select(
+    pairs = snapshot_sequence(manifest, required).where(F.col("prev_snapshot").isNotNull()).select(
         F.col("prev_snapshot").alias("ts1"),
         F.col("snapshot").alias("ts2"),
         F.col("prev_has_status").alias("old_has_status"),

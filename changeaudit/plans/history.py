@@ -7,13 +7,14 @@ pages), each as one DataFrame plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeaudit.functions.text import contains_nothing, is_noise, is_zero
 from changeaudit.functions.timestamps import parse_fallback_timestamp
 from changeaudit.operators import cleaning, extraction
 from changeaudit.operators.keys import transaction_id
+from changeaudit.sinks.files import publish_rows
 from changeaudit.sources.pages import decode_utf8_dropping_invalid, has_page_extension, source_id_of
 
 PAGE_CHANGE_COLUMNS = (
@@ -134,16 +135,61 @@ def page_quarantine(files: DataFrame, lookup: DataFrame) -> DataFrame:
     """Page files that cannot yield change rows, one row per reason.
 
     Reasons: ``empty``, ``invalid_utf8`` (still read with bad bytes dropped),
-    ``no_table``, ``unknown_id`` and ``bad_extension``.
+    ``no_table``, ``unknown_id`` and ``bad_extension``. Pages are judged where
+    they are read; only their ids and reasons meet the lookup.
     """
-    known = lookup.select("source_id").withColumn("_known", F.lit(True))
-    f = files.select("path", "content", source_id_of("path").alias("source_id")).join(known, "source_id", "left")
     html = decode_utf8_dropping_invalid("content")
     reasons = F.array(
         F.when(F.octet_length("content") == 0, F.lit("empty")),
         F.when(~F.is_valid_utf8(F.col("content").cast("string")), F.lit("invalid_utf8")),
         F.when(~html.rlike(r"(?i)<table[\s/>]"), F.lit("no_table")),
-        F.when(F.col("_known").isNull(), F.lit("unknown_id")),
         F.when(~has_page_extension("path"), F.lit("bad_extension")),
     )
-    return f.select("path", F.explode(F.array_compact(reasons)).alias("reason"))
+    judged = files.select("path", source_id_of("path").alias("source_id"), F.array_compact(reasons).alias("reasons"))
+    known = lookup.select("source_id").withColumn("_known", F.lit(True))
+    unknown = F.when(F.col("_known").isNull(), F.array(F.lit("unknown_id"))).otherwise(F.array().cast("array<string>"))
+    return judged.join(known, "source_id", "left").select("path", F.explode(F.concat("reasons", unknown)).alias("reason"))
+
+
+ENTRY_COLUMNS = ("action_date", *extraction.CHANGE_COLUMNS)
+
+
+def refetched_page_differences(pages: DataFrame) -> DataFrame:
+    """Audit entries that vanished or appeared between two fetches of a transaction's page.
+
+    The files of one id are compared with the next by fetch time, then path. An
+    entry is a change row with its date; one row for each that the two files
+    hold a different number of times, wherever it stands. An audit trail should
+    only grow, so entries with fewer ``new_copies`` were lost. Only pages of ids
+    with several files are parsed, each of them once.
+    """
+    order = Window.partitionBy("source_id").orderBy("modified_at", "path")
+    pairs = pages.select("source_id", F.col("path").alias("old_path"), F.lead("path").over(order).alias("new_path"))
+    pairs = pairs.where("new_path is not null")
+    sides = pairs.select(
+        "*",
+        F.inline(F.array(F.struct(F.col("old_path").alias("path"), F.lit(1).alias("old"), F.lit(0).alias("new")),
+                         F.struct(F.col("new_path").alias("path"), F.lit(0).alias("old"), F.lit(1).alias("new")))),
+    )
+    entries = change_rows(pages.join(sides.select("path"), "path", "left_semi")).select("path", *ENTRY_COLUMNS)
+    counts = entries.join(sides, "path").groupBy("source_id", "old_path", "new_path", *ENTRY_COLUMNS).agg(
+        F.sum("old").cast("bigint").alias("old_copies"), F.sum("new").cast("bigint").alias("new_copies")
+    )
+    return counts.where("old_copies != new_copies")
+
+
+def strict_change_history(pages: DataFrame, lookup: DataFrame, path: str) -> None:
+    """Write the clean history of ``pages`` to the table ``path``, or nothing at all.
+
+    Every page's id must be in the lookup, whether the page has changes or not.
+    Otherwise :class:`changeaudit.operators.cleaning.UnknownTransactionError`
+    names unknown ids before anything is written. Readers of the table
+    (:func:`changeaudit.sinks.files.read_published`) see its earlier rows until
+    the new ones are complete.
+    """
+    unknown = pages.select("source_id").join(lookup.select("source_id"), "source_id", "left_anti").distinct()
+    count = unknown.count()
+    if count:
+        some = [r["source_id"] for r in unknown.orderBy("source_id").limit(cleaning.NAMED_IDS).collect()]
+        raise cleaning.UnknownTransactionError(count, some)
+    publish_rows(change_history(pages, lookup, sort=False), path)

@@ -310,3 +310,39 @@ def part_set_similarity_per_pair(prepared: DataFrame, pairs: DataFrame) -> DataF
         F.count(F.lit(1)).alias("union_parts"),
     )
     return per_key.withColumn("jaccard", F.col("kept_parts") / F.col("union_parts"))
+
+
+VALUE_COLUMNS = ("quantity", "unit_price")
+
+
+def quote_value_changes(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """How each quote version's value moved between snapshots, and through which parts.
+
+    Compared are neighbours among the valid snapshots whose files have quantity
+    and price. A line is worth their product, or nothing if either is missing.
+    Amounts are added up by part first, which tells added, removed and kept
+    parts apart, and then by quote version; both steps reduce before they
+    shuffle. Lines without a part count towards the whole value only.
+    """
+    pairs = S.adjacent_snapshot_pairs(manifest, with_flags=True, required=S.REQUIRED_COLUMNS + VALUE_COLUMNS)
+    worth = S.nan_to_null(F.col("quantity") * F.col("unit_price"))
+    amounts = S.prepared_lines(lines, manifest).select("snapshot", *KEY_COLUMNS, PART_COLUMN, F.coalesce(worth, F.lit(0.0)).alias("amount"))
+    by_part = amounts.join(S.pair_roles(pairs), "snapshot").groupBy("ts1", "ts2", *KEY_COLUMNS, PART_COLUMN).agg(
+        F.max("is_old").alias("in_old"),
+        F.max("is_new").alias("in_new"),
+        F.sum(F.when(F.col("is_old"), F.col("amount")).otherwise(0.0)).alias("old"),
+        F.sum(F.when(F.col("is_new"), F.col("amount")).otherwise(0.0)).alias("new"),
+    )
+    part, kept = F.col(PART_COLUMN).isNotNull(), F.col("in_old") & F.col("in_new")
+
+    def total(amount: str, counts=F.lit(True)):
+        return F.sum(F.when(counts, F.col(amount)).otherwise(0.0))
+
+    return by_part.groupBy("ts1", "ts2", *KEY_COLUMNS).agg(
+        total("old").alias("old_value"),
+        total("new").alias("new_value"),
+        total("old", part & ~kept).alias("removed_value"),
+        total("new", part & ~kept).alias("added_value"),
+        total("old", part & kept).alias("kept_old_value"),
+        total("new", part & kept).alias("kept_new_value"),
+    )

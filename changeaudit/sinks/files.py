@@ -1,9 +1,9 @@
 """Sinks: the clean history as CSV, per-page change outputs, snapshot outputs
 and the partitioned snapshot archive.
 
-Paths are arguments; nothing here deletes files. Reruns are made safe by
-versions (a key's current rows are those written last) or by a new run
-partition per run.
+Paths are arguments; nothing here deletes files of earlier runs. Reruns are
+made safe by versions (a key's current rows are those written last) or by a
+new run partition per run.
 """
 
 from __future__ import annotations
@@ -26,7 +26,11 @@ HISTORY_CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    # Nulls are empty fields and empty text is "", with spaces kept on both ends.
     "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -41,7 +45,9 @@ def write_history_csv(history: DataFrame, path: str) -> None:
 
 def read_history_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a history CSV folder back with the given schema."""
-    return spark.read.schema(schema).options(**HISTORY_CSV_OPTIONS).csv(path)
+    # Empty fields are read as a text that no value has, and that text as null; so quoted empty text stays apart.
+    options = HISTORY_CSV_OPTIONS | {"nullValue": "\ue000null", "emptyValue": ""}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def new_run_id() -> str:
@@ -70,34 +76,40 @@ def write_changes_per_source(changes: DataFrame, root: str, run_id: str | None =
 def read_changes_run(spark: SparkSession, root: str, run_id: str, schema: StructType) -> DataFrame:
     """The rows one run wrote; ``schema`` is that of the written rows.
 
-    Passing the schema keeps partition values such as numeric-looking ids
-    as text instead of letting discovery infer a type from folder names.
+    Only the run's own folder is listed. Passing the schema keeps partition
+    values such as numeric-looking ids as text instead of letting discovery
+    infer a type from folder names.
     """
-    full = StructType([f for f in schema.fields if f.name != "source_id"])
-    full = full.add("run_id", "string").add("source_id", "string")
-    rows = spark.read.schema(full).parquet(root).where(F.col("run_id") == run_id)
-    return rows.select(*schema.fieldNames())
+    full = StructType([f for f in schema.fields if f.name != "source_id"]).add("source_id", "string")
+    return spark.read.schema(full).parquet(f"{root}/run_id={run_id}").select(*schema.fieldNames())
 
 
 def write_snapshot_outputs(collapsed: DataFrame, changelog: DataFrame, root: str) -> bool:
     """Write ``collapsed/`` and, when it has rows, ``changelog/`` under ``root``.
 
     Returns whether a changelog was written. Callers check that a valid
-    snapshot exists before building ``collapsed``.
+    snapshot exists before building ``collapsed``. The changelog is kept while
+    it is looked at and written, so it is computed once.
     """
     collapsed.write.mode("overwrite").parquet(f"{root}/collapsed")
-    if changelog.isEmpty():
-        return False
-    changelog.write.mode("overwrite").parquet(f"{root}/changelog")
-    return True
+    kept = changelog.persist()
+    try:
+        if kept.isEmpty():
+            return False
+        kept.write.mode("overwrite").parquet(f"{root}/changelog")
+        return True
+    finally:
+        kept.unpersist()
 
 
 def replace_rows(df: DataFrame, path: str, column: str, keys: list[str]) -> None:
     """Make ``df`` the only current rows of the given keys, also where it has none.
 
-    Rows are appended to ``<path>/rows`` under a new version, and only then is
-    the version recorded for each key in ``<path>/replacements``. A write that
-    stops halfway leaves the earlier rows current. ``column`` holds the key.
+    Rows go to ``<path>/rows``, in a folder for each key and in it one for each
+    version, and only then is the version recorded for each key in
+    ``<path>/replacements``. A write that stops halfway leaves the earlier rows
+    current. ``column`` holds the key. Outdated versions stay on disk until
+    :func:`rewrite_current_rows` makes a table without them.
     """
     spark = df.sparkSession
     try:
@@ -106,28 +118,49 @@ def replace_rows(df: DataFrame, path: str, column: str, keys: list[str]) -> None
         last = 0
     version = new_run_id()
     rows = df.where(F.col(column).isin(keys)).withColumn("version", F.lit(version))
-    rows.write.mode("append").partitionBy("version").parquet(f"{path}/rows")
+    rows.write.mode("append").partitionBy(column, "version").parquet(f"{path}/rows")
     recorded = spark.createDataFrame([(k, version, last + 1) for k in keys], REPLACEMENT_SCHEMA)
     recorded.coalesce(1).write.mode("append").parquet(f"{path}/replacements")
 
 
 def read_current_rows(spark: SparkSession, path: str, column: str, schema: StructType) -> DataFrame:
-    """The current rows of every key in a table written by :func:`replace_rows`."""
+    """The current rows of every key in a table written by :func:`replace_rows`.
+
+    A filter on ``column`` reads the folders of the wanted keys only.
+    """
     recorded = spark.read.schema(REPLACEMENT_SCHEMA).parquet(f"{path}/replacements")
     current = recorded.groupBy(F.col("key").alias(column)).agg(F.max_by("version", "step").alias("version"))
     rows = spark.read.schema(StructType([*schema.fields]).add("version", "string")).parquet(f"{path}/rows")
     return rows.join(current, [column, "version"], "left_semi").select(*schema.fieldNames())
 
 
-def archive_snapshot(lines: DataFrame, label: str, columns: list[str], landed_at: datetime, root: str) -> None:
-    """Store one landed snapshot's lines under ``label`` and record it in the manifest.
+def rewrite_current_rows(spark: SparkSession, path: str, column: str, schema: StructType, to: str) -> None:
+    """Write the current rows of a table of :func:`replace_rows` to the new table ``to``, without outdated versions.
+
+    ``path`` stays as it is; delete it once readers use ``to``.
+    """
+    recorded = spark.read.schema(REPLACEMENT_SCHEMA).parquet(f"{path}/replacements")
+    keys = [r["key"] for r in recorded.select("key").distinct().collect()]
+    replace_rows(read_current_rows(spark, path, column, schema), to, column, keys)
+
+
+def archive_snapshots(lines: DataFrame, manifest: DataFrame, root: str) -> None:
+    """Store landed snapshots: their ``lines`` and one ``manifest`` row for each, empty ones included.
 
-    A rerun replaces the label's lines and manifest row, also if it has no
-    lines; a snapshot without lines still gets its manifest row.
+    ``manifest`` has ``snapshot``, ``columns`` and ``landed_at``. Each snapshot
+    in it has a folder of its own in the archive; others aren't touched. A
+    rerun replaces the snapshot's lines and manifest row, also if it has no
+    lines any more.
     """
-    replace_rows(lines.withColumn("snapshot", F.lit(label)), f"{root}/lines", "snapshot", [label])
+    labels = [r["snapshot"] for r in manifest.select("snapshot").collect()]
+    replace_rows(lines, f"{root}/lines", "snapshot", labels)
+    replace_rows(manifest.select("columns", "landed_at", "snapshot").coalesce(1), f"{root}/manifest", "snapshot", labels)
+
+
+def archive_snapshot(lines: DataFrame, label: str, columns: list[str], landed_at: datetime, root: str) -> None:
+    """Store the lines of one landed snapshot under ``label``; see :func:`archive_snapshots`."""
     row = lines.sparkSession.createDataFrame([(list(columns), landed_at, label)], ARCHIVE_MANIFEST_SCHEMA)
-    replace_rows(row, f"{root}/manifest", "snapshot", [label])
+    archive_snapshots(lines.withColumn("snapshot", F.lit(label)), row, root)
 
 
 def read_archive(spark: SparkSession, root: str, lines_schema: StructType) -> tuple[DataFrame, DataFrame]:
@@ -139,6 +172,22 @@ def read_archive(spark: SparkSession, root: str, lines_schema: StructType) -> tu
     )
 
 
+def compact_archive(spark: SparkSession, root: str, lines_schema: StructType, to: str) -> None:
+    """Copy an archive to the new folder ``to`` without the outdated versions of its snapshots."""
+    rewrite_current_rows(spark, f"{root}/lines", "snapshot", lines_schema, f"{to}/lines")
+    rewrite_current_rows(spark, f"{root}/manifest", "snapshot", StructType.fromDDL(ARCHIVE_MANIFEST_SCHEMA), f"{to}/manifest")
+
+
+def publish_rows(df: DataFrame, path: str) -> None:
+    """Make ``df`` the content of the table ``path``; readers see the earlier content until all of it is written."""
+    replace_rows(df.withColumn("part", F.lit("all")), path, "part", ["all"])
+
+
+def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that :func:`publish_rows` wrote last."""
+    return read_current_rows(spark, path, "part", StructType([*schema.fields]).add("part", "string")).drop("part")
+
+
 def write_lookup(lookup: DataFrame, path: str) -> None:
     """Write the quote lookup as a dimension table, one row per ``source_id``.
 

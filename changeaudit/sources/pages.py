@@ -32,12 +32,17 @@ def has_page_extension(path: Column | str) -> Column:
 def decode_utf8_dropping_invalid(content: Column | str) -> Column:
     """Decode bytes as UTF-8, dropping every invalid byte sequence.
 
-    Valid input is decoded as is; only text with invalid sequences goes
-    through replacement, after which the replacement characters are removed.
+    Valid input is decoded as is. In other text, replacement characters that
+    the page itself holds are written in another way while invalid sequences are
+    replaced and removed. That way uses a private character, doubled up so that
+    it can be read back whatever the text holds.
     """
     content = F.col(content) if isinstance(content, str) else content
     raw = content.cast("string")
-    repaired = F.regexp_replace(F.make_valid_utf8(raw), "�", "")
+    mark, replacement = "\ue000", "\ufffd"
+    marked = F.replace(F.replace(raw, F.lit(mark), F.lit(f"{mark}a")), F.lit(replacement), F.lit(f"{mark}b"))
+    valid = F.replace(F.make_valid_utf8(marked), F.lit(replacement), F.lit(""))
+    repaired = F.replace(F.replace(valid, F.lit(f"{mark}b"), F.lit(replacement)), F.lit(f"{mark}a"), F.lit(mark))
     return F.when(F.is_valid_utf8(raw), raw).otherwise(repaired)
 
 

@@ -1,16 +1,14 @@
 """Report archive ingest: spreadsheet files to typed rows and a column manifest.
 
 A workbook is not splittable, so each file is read whole by one task; ingest
-them once into the Parquet archive (see :mod:`changeaudit.sinks.files`) and
+them once into the Parquet archive (see :mod:`changeaudit.plans.landing`) and
 run the jobs on that.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
@@ -19,53 +17,66 @@ from changeaudit.session import spread_for_parsing
 
 cloudpickle.register_pickle_by_value(workbook_cells)
 
+# Columns of a parts report as the library names and types them.
+REPORT_SCHEMA = (
+    StructType()
+    .add("quote_number", "string")
+    .add("opportunity_number", "string")
+    .add("version_number", "long")
+    .add("part_number", "string")
+    .add("status", "string")
+    .add("owner", "string")
+    .add("quantity", "double")
+    .add("unit_price", "double")
+    .add("description", "string")
+)
+
+
+def header_of(column: str) -> str:
+    """The header that a report gives a column: 'quote_number' is 'Quote Number'."""
+    return column.replace("_", " ").title()
 
-def column_name(header: str) -> str:
-    """Header text as a column name: 'Quote Number' -> 'quote_number'."""
-    return re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
 
+def read_workbook_folder(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """``path`` and ``content`` of the workbooks directly inside ``folder``."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
 
-def read_workbook_cells(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """Raw records of every workbook in ``folder``: header and row records.
 
-    Columns: ``snapshot`` (file name), ``row_idx`` (0 for the header,
-    then the row's position below it), ``cells`` (header -> text) and
-    ``columns`` (header names, on the header record only).
+def workbook_records(files: DataFrame) -> DataFrame:
+    """Raw records of every workbook in ``files`` (``path``, ``content``).
+
+    Columns: ``snapshot`` (file name), ``row_idx`` (0 for the header record,
+    then the row's position below the headers), ``cells`` (header -> text) and
+    ``columns`` (headers in sheet order, on the header record only; none for
+    an empty sheet).
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
-    records = spread_for_parsing(files).mapInArrow(workbook_cells.workbook_row_batches, workbook_cells.ROW_SCHEMA_DDL)
+    records = spread_for_parsing(files.select("path", "content")).mapInArrow(
+        workbook_cells.workbook_row_batches, workbook_cells.ROW_SCHEMA_DDL
+    )
     return records.withColumn("snapshot", F.regexp_extract("path", r"([^/]*)\z", 1)).drop("path")
 
 
-def report_manifest(records: DataFrame) -> DataFrame:
-    """One row per file: ``snapshot`` and its ``columns`` as column names."""
-    names = F.transform("columns", lambda h: F.lower(F.trim(F.regexp_replace(h, r"[^0-9A-Za-z]+", " "))))
-    return records.where(F.col("row_idx") == 0).select(
-        "snapshot", F.transform(names, lambda n: F.regexp_replace(n, " ", "_")).alias("columns")
-    )
+def report_manifest(records: DataFrame, schema: StructType = REPORT_SCHEMA) -> DataFrame:
+    """One row per file, empty ones included: ``snapshot``, ``headers`` and ``columns``.
+
+    ``columns`` has the library's name for each header of ``schema``; other
+    headers stay as they are, so 'Status ' with a space is another column.
+    """
+    names = F.create_map(*[F.lit(x) for f in schema.names for x in (header_of(f), f)])
+    named = F.transform("columns", lambda h: F.coalesce(F.element_at(names, h), h))
+    return records.where(F.col("row_idx") == 0).select("snapshot", F.col("columns").alias("headers"), named.alias("columns"))
 
 
-def typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
-    """Data rows typed by ``schema`` (fields named as column names).
+def typed_rows(records: DataFrame, schema: StructType = REPORT_SCHEMA) -> DataFrame:
+    """Data rows typed by ``schema``, each field read from the column with its header.
 
-    A header is matched to a field by :func:`column_name`; values that do not
-    cast, and columns the file lacks, are null.
+    Values that do not cast, and columns the file lacks, are null.
     """
-    rows = records.where(F.col("row_idx") > 0)
-    keyed = rows.select(
-        "snapshot", "row_idx",
-        F.map_from_entries(
-            F.transform(F.map_entries("cells"), lambda e: F.struct(
-                F.regexp_replace(F.lower(F.trim(F.regexp_replace(e["key"], r"[^0-9A-Za-z]+", " "))), " ", "_").alias("k"),
-                e["value"].alias("v"),
-            ))
-        ).alias("cells"),
-    )
-    wanted = [f for f in schema.fields if f.name not in ("snapshot", "row_idx")]
-    return keyed.select("snapshot", "row_idx", *[_typed(F.col("cells")[f.name], f.dataType).alias(f.name) for f in wanted])
+    fields = [_typed(F.element_at("cells", header_of(f.name)), f.dataType).alias(f.name) for f in schema.fields]
+    return records.where(F.col("row_idx") > 0).select("snapshot", "row_idx", *fields)
 
 
-def _typed(text, kind):
+def _typed(text: Column, kind) -> Column:
     """Cast cell text; integer columns also take whole numbers written as decimals
     ('1.0'), since spreadsheets store every number as floating point."""
     if isinstance(kind, IntegralType):
