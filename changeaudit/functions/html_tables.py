@@ -50,8 +50,8 @@ ARROW_SCHEMA = pa.schema(
     ]
 )
 
-# Emit an output batch once this many table rows have accumulated.
-_ROWS_PER_BATCH = 4096
+# An output batch ends after this many tables, or once its cells hold this many characters.
+_ROWS_PER_BATCH, _CHARACTERS_PER_BATCH = 4096, 8_000_000
 
 
 # Markup tokens: comments, declarations and processing instructions (skipped),
@@ -145,12 +145,15 @@ class _TableWalker:
                 self.cells[c][1].append(data)
 
 
-def page_tables(html: str) -> list[tuple]:
-    """Rows ``(table_idx, has_tr, cells, nested_idx, nested_headers, nested_rows)``."""
+def page_tables(html: str) -> Iterator[tuple]:
+    """Rows ``(table_idx, has_tr, cells, nested_idx, nested_headers, nested_rows)``, made one at a time.
+
+    An outer table repeats the texts of the tables in it, so all rows of a
+    deeply nested page together can be far larger than the page.
+    """
     walker = _TableWalker()
     walker.feed(html)
     texts = ["".join(parts) for _, parts, _ in walker.cells]
-    out = []
     for idx, table in enumerate(walker.tables):
         cells = [(c + 1, walker.cells[c][0], texts[c], walker.cells[c][2] == idx) for c in table["cells"]]
         nested = table["nested"]
@@ -159,8 +162,7 @@ def page_tables(html: str) -> list[tuple]:
             inner = walker.tables[nested]
             headers = [texts[c] for c in inner["cells"] if walker.cells[c][0] == "th"]
             rows = [[texts[c] for c in walker.rows[r] if walker.cells[c][0] == "td"] for r in inner["rows"]]
-        out.append((idx + 1, bool(table["rows"]), cells, None if nested is None else nested + 1, headers, rows))
-    return out
+        yield idx + 1, bool(table["rows"]), cells, None if nested is None else nested + 1, headers, rows
 
 
 def page_table_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,15 +176,17 @@ def page_table_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             buf[n] = []
         return batch
 
+    held = 0
     for batch in batches:
-        cols = batch.to_pydict()
-        for path, source_id, html in zip(cols["path"], cols["source_id"], cols["html"]):
-            for row in page_tables(html or ""):
-                buf["path"].append(path)
-                buf["source_id"].append(source_id)
+        for path, source_id, html in zip(*[batch.column(c) for c in ("path", "source_id", "html")]):
+            for row in page_tables(html.as_py() or ""):
+                buf["path"].append(path.as_py())
+                buf["source_id"].append(source_id.as_py())
                 for name, value in zip(names[2:], row):
                     buf[name].append(value)
-            if len(buf["path"]) >= _ROWS_PER_BATCH:
-                yield flush()
+                held += sum(len(text) for _, _, text, _ in row[2])
+                if len(buf["path"]) >= _ROWS_PER_BATCH or held >= _CHARACTERS_PER_BATCH:
+                    yield flush()
+                    held = 0
     if buf["path"]:
         yield flush()

@@ -2,7 +2,7 @@
 WITH reports AS (
   SELECT path, modified_at, row_number() OVER (ORDER BY modified_at, path) AS n FROM report_files
 ), latest AS (
-  SELECT report_file, regexp_replace(transaction_bsid, '^\s+|\s+$', '', 'g') AS source_id,
+  SELECT report_file, regexp_replace(transaction_bsid, '^[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]+|[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]+$', '', 'g') AS source_id,
     arg_max(struct_pack(q := quote_number, w := owner, o := opportunity_number, v := version_number), row_idx) AS val
   FROM key_report WHERE quote_classification = 'Sales' GROUP BY ALL
 ), present AS (

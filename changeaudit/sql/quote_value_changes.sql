@@ -4,7 +4,7 @@ WITH seq AS (
   WHERE list_has_all(columns, ['quote_number', 'opportunity_number', 'version_number', 'part_number', 'quantity', 'unit_price'])
 ), amounts AS (
   SELECT snapshot, quote_number AS q, opportunity_number AS o, version_number AS v,
-    nullif(nullif(regexp_replace(part_number, '^\s+|\s+$', '', 'g'), ''), 'nan') AS part,
+    nullif(nullif(regexp_replace(part_number, '^[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]+|[\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}]+$', '', 'g'), ''), 'nan') AS part,
     CASE WHEN isnan(quantity) OR isnan(unit_price) THEN 0 ELSE coalesce(quantity * unit_price, 0) END AS amount
   FROM part_snapshots
 ), sides AS (

@@ -26,14 +26,14 @@ def duck_tables(data_dir: str, tables) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v):
+def norm(v, digits: int = 9):
     """A hashable, comparable form of one value."""
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else round(v, digits)
     if isinstance(v, Decimal):
-        return round(float(v), 9)
+        return round(float(v), digits)
     if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
+        return tuple(norm(x, digits) for x in v)
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, bool) or v is None or isinstance(v, (int, str)):
@@ -43,12 +43,12 @@ def norm(v):
     return v
 
 
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(norm(x) for x in r) for r in df.collect())
+def rows_of_spark(df, digits: int = 9) -> Counter:
+    return Counter(tuple(norm(x, digits) for x in r) for r in df.collect())
 
 
-def rows_of_sql(con, sql: str) -> Counter:
-    return Counter(tuple(norm(x) for x in r) for r in con.execute(sql).fetchall())
+def rows_of_sql(con, sql: str, digits: int = 9) -> Counter:
+    return Counter(tuple(norm(x, digits) for x in r) for r in con.execute(sql).fetchall())
 
 
 def diff(spark_rows: Counter, sql_rows: Counter, limit: int = 5) -> str:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from changeaudit.functions import html_tables
 from changeaudit.operators import extraction as X
 from changeaudit.plans import history as H
 from changeaudit.sources.pages import NoPagesError, pages_from_files
@@ -119,3 +121,10 @@ def test_scanned_pages_decode_like_python(spark, odd):
             want[r["path"]] = (r["path"].rsplit("/", 1)[-1].rsplit(".", 1)[0], r["content"].decode("utf-8", "ignore"))
     got = {r.path: (r.source_id, r.html) for r in jobs.scan_history_pages(spark, odd).collect()}
     assert got == want
+
+
+def test_deeply_nested_page_is_given_out_in_pieces():
+    page = "<table><tr><td>" * 60 + "x" * 1_000_000 + "</td></tr></table>" * 60
+    rows = pa.RecordBatch.from_pydict({"path": ["a"], "source_id": ["1"], "html": [page]})
+    sizes = [b.num_rows for b in html_tables.page_table_batches(iter([rows]))]
+    assert sum(sizes) == 60 and max(sizes) <= 8

@@ -10,6 +10,8 @@ import pytest
 from changeaudit import jobs, sql
 
 NAMES = sql.names()
+# Sums of many amounts differ in their last digits with the order of addition.
+DIGITS = {"quote_value_changes": 5}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -20,6 +22,6 @@ def folder(request):
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, folder, name):
     con = oracle.duck(folder)
-    got = oracle.rows_of_spark(getattr(jobs, name)(spark, folder))
-    want = oracle.rows_of_sql(con, sql.load(name))
+    got = oracle.rows_of_spark(getattr(jobs, name)(spark, folder), DIGITS.get(name, 9))
+    want = oracle.rows_of_sql(con, sql.load(name), DIGITS.get(name, 9))
     assert not oracle.diff(got, want), oracle.diff(got, want)
