@@ -23,7 +23,7 @@ from changeaudit.functions.timestamps import snapshot_label_time
 from changeaudit.operators import cleaning, extraction, keys
 from changeaudit.operators import snapshots as S
 from changeaudit.plans import history as H
-from changeaudit.plans import landing, reconciliation
+from changeaudit.plans import audit_trail, landing, reconciliation
 from changeaudit.plans import snapshots as P
 from changeaudit.plans import incremental as I
 from changeaudit.session import read_table, work_dir
@@ -241,6 +241,11 @@ def quote_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.quote_value_changes(_lines(spark, data_dir), _manifest(spark, data_dir))
 
 
+def part_replacements(spark: SparkSession, data_dir: str, min_quotes: int = 2) -> DataFrame:
+    """Parts that give way to others in at least ``min_quotes`` quote versions, and how often."""
+    return P.part_replacements(_prepared(spark, data_dir), _pairs(spark, data_dir), min_quotes)
+
+
 def scan_report_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the first sheet of every archived spreadsheet report, tagged with the file's name."""
     return workbooks.typed_rows(workbooks.workbook_records(read_table(spark, data_dir, "report_workbooks")))
@@ -510,6 +515,27 @@ def reconcile_snapshots_with_audit(spark: SparkSession, data_dir: str) -> DataFr
     return reconciliation.reconcile_snapshots_with_audit(_changelog(spark, data_dir), _history(spark, data_dir), _pairs(spark, data_dir))
 
 
+def quote_change_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who made each quote version's field changes, and whether that person owns the quote."""
+    return audit_trail.quote_change_authors(_pages(spark, data_dir), _lookup(spark, data_dir))
+
+
+def audit_trail_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field changes whose original value isn't what the change before them left."""
+    return audit_trail.audit_trail_gaps(_enriched(spark, data_dir))
+
+
+def quote_fields_at_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audited field values of each quote version as they stood at each snapshot."""
+    return audit_trail.quote_fields_at_snapshots(_history(spark, data_dir), _prepared(spark, data_dir))
+
+
+def history_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose history page is missing, unreadable or older than the quote's last change."""
+    pages = pages_from_files(_page_files(spark, data_dir), require=False)
+    return audit_trail.history_fetch_plan(pages, _lookup(spark, data_dir), _changelog(spark, data_dir))
+
+
 def quote_change_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes per quote version and week, from both sources of change.
 

@@ -28,7 +28,7 @@ from changeaudit.session import spread_for_parsing
 cloudpickle.register_pickle_by_value(html_tables)
 
 META_LABELS = ("User:", "Action Date:")
-DATE_LABEL = "Action Date:"
+USER_LABEL, DATE_LABEL = META_LABELS
 CHANGE_HEADERS = ("Attribute", "Original Value", "New Value")
 
 CHANGE_COLUMNS = ("attribute", "original_value", "new_value")
@@ -59,6 +59,7 @@ def classify_tables(tables: DataFrame, dialect: str = "A") -> DataFrame:
     * ``date_set`` / ``date_value``: whether the table sets the current
       action date, and to what (dialect A sets it only to a found date;
       dialect B sets it whenever the label is present).
+    * ``author``: the text of the td after the first one that is the user label.
     * ``changes``: the table's change rows (attribute, original, new) when
       its first nested table has the three change headers, blank rows
       dropped.
@@ -78,6 +79,8 @@ def classify_tables(tables: DataFrame, dialect: str = "A") -> DataFrame:
     pos = F.array_position(tds, DATE_LABEL)
     after = F.slice(tds, (pos + 1).cast("int"), F.greatest(F.size(tds) - pos, F.lit(0)).cast("int"))
     found = F.when(pos > 0, F.get(F.array_compact(after), 0))
+    user = F.array_position(tds, USER_LABEL)
+    author = F.when(user > 0, F.get(tds, user.cast("int")))
     date_set = is_meta & ((pos > 0) if dialect == "B" else found.isNotNull())
 
     headers = _cleaned(F.col("nested_headers"), dialect)
@@ -98,6 +101,7 @@ def classify_tables(tables: DataFrame, dialect: str = "A") -> DataFrame:
         is_meta.alias("is_meta"),
         date_set.alias("date_set"),
         F.when(date_set, found).alias("date_value"),
+        F.when(date_set, author).alias("author"),
         changes.alias("changes"),
     )
 
@@ -118,32 +122,34 @@ def extract_action_dates(tables: DataFrame, dialect: str = "A") -> DataFrame:
     return t.where("is_meta").select("path", "table_idx", F.col("date_value").alias("action_date"))
 
 
-def extract_change_rows(tables: DataFrame, dialect: str = "A") -> DataFrame:
+def extract_change_rows(tables: DataFrame, dialect: str = "A", authors: bool = False) -> DataFrame:
     """Change rows of every page, with the action date current at each row.
 
     One window per page file, ordered by table position, carries the last
     date set by an earlier metadata table and the number of rows emitted by
     earlier tables; ``record_idx`` is the 1-based emission order in the file.
+    With ``authors`` each row also has the ``author`` named beside its date.
     """
+    said = ["action_date", "author"] if authors else ["action_date"]
     t = classify_tables(tables, dialect)
     w = Window.partitionBy("path").orderBy("table_idx")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     # Struct wrapping keeps a date explicitly reset to null as a value.
-    event = F.when(F.col("date_set"), F.struct(F.col("date_value").alias("d")))
+    event = F.when(F.col("date_set"), F.struct(F.col("date_value").alias("action_date"), *said[1:]))
     # The filter on the change rows stays above the window, so the array
     # expressions of the classification are evaluated once per table.
     numbered = t.select(
         "path", "source_id", "changes",
-        F.last(event, ignorenulls=True).over(w)["d"].alias("action_date"),
+        F.last(event, ignorenulls=True).over(w).alias("event"),
         F.coalesce(F.sum(F.coalesce(F.size("changes"), F.lit(0))).over(before), F.lit(0)).alias("offset"),
     )
     rows = numbered.where(F.size("changes") > 0).select(
-        "path", "source_id", "offset", "action_date", F.posexplode("changes").alias("pos", "change")
+        "path", "source_id", "offset", *[F.col("event")[c].alias(c) for c in said], F.posexplode("changes").alias("pos", "change")
     )
     return rows.select(
         "path", "source_id",
         (F.col("offset") + F.col("pos") + 1).cast("bigint").alias("record_idx"),
-        "action_date",
+        *said,
         *[F.col("change")[c].alias(c) for c in CHANGE_COLUMNS],
     )
 

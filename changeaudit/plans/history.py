@@ -7,7 +7,7 @@ pages), each as one DataFrame plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeaudit.functions.text import contains_nothing, is_noise, is_zero
@@ -131,6 +131,11 @@ def unmatched_history_pages(files: DataFrame, lookup: DataFrame, newest_report:
     )
 
 
+def has_table(html: Column) -> Column:
+    """Whether a page has a table element."""
+    return html.rlike(r"(?i)<table[\s/>]")
+
+
 def page_quarantine(files: DataFrame, lookup: DataFrame) -> DataFrame:
     """Page files that cannot yield change rows, one row per reason.
 
@@ -142,7 +147,7 @@ def page_quarantine(files: DataFrame, lookup: DataFrame) -> DataFrame:
     reasons = F.array(
         F.when(F.octet_length("content") == 0, F.lit("empty")),
         F.when(~F.is_valid_utf8(F.col("content").cast("string")), F.lit("invalid_utf8")),
-        F.when(~html.rlike(r"(?i)<table[\s/>]"), F.lit("no_table")),
+        F.when(~has_table(html), F.lit("no_table")),
         F.when(~has_page_extension("path"), F.lit("bad_extension")),
     )
     judged = files.select("path", source_id_of("path").alias("source_id"), F.array_compact(reasons).alias("reasons"))

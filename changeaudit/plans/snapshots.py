@@ -312,6 +312,39 @@ def part_set_similarity_per_pair(prepared: DataFrame, pairs: DataFrame) -> DataF
     return per_key.withColumn("jaccard", F.col("kept_parts") / F.col("union_parts"))
 
 
+# Heaps that the parts which left one quote version are dealt to, as one quote may hold many.
+HEAPS = 8
+
+
+def part_replacements(prepared: DataFrame, pairs: DataFrame, min_quotes: int = 2) -> DataFrame:
+    """Which parts give way to which others, seen in at least ``min_quotes`` quote versions.
+
+    A swap is a part that left and a part that joined a quote version between
+    two neighbouring snapshots that both have it. A part that left, or joined, in
+    fewer quote versions than asked for can't be in the result, so it is
+    put aside before parts are paired. ``share`` tells how many of the old part's
+    ``removals`` brought in the new one.
+    """
+    sides = key_presence(prepared).join(S.pair_roles(pairs), "snapshot").groupBy("ts2", *KEY_COLUMNS)
+    stayed = sides.agg(F.max("is_old").alias("in_old"), F.max("is_new").alias("in_new")).where("in_old and in_new").alias("s")
+    changes = S.part_changes(prepared, pairs).alias("c")
+    changes = changes.join(stayed, [F.col("c.ts2") == F.col("s.ts2"), *[F.col(f"c.{k}").eqNullSafe(F.col(f"s.{k}")) for k in KEY_COLUMNS]], "left_semi")
+
+    def moved(kind: str, name: str) -> tuple[DataFrame, DataFrame]:
+        rows = changes.where(F.col("change_type") == kind).select("ts2", F.struct(*KEY_COLUMNS).alias("quote"), F.col(PART_COLUMN).alias(name))
+        per_quote = rows.groupBy(name, "quote").agg(F.count("*").alias("times"))
+        often = per_quote.groupBy(name).agg(F.sum("times").alias("removals"), F.count("*").alias("quotes")).where(F.col("quotes") >= min_quotes)
+        return rows.join(often.select(name), name, "left_semi"), often.select(name, "removals")
+
+    (left, removals), (joined, _) = moved(S.CHANGE_REMOVED, "old_part"), moved(S.CHANGE_ADDED, "new_part")
+    left = left.withColumn("heap", F.pmod(F.hash("old_part"), F.lit(HEAPS)))
+    joined = joined.withColumn("heap", F.explode(F.sequence(F.lit(0), F.lit(HEAPS - 1))))
+    per_quote = left.join(joined, ["ts2", "quote", "heap"]).groupBy("old_part", "new_part", "quote").agg(F.count("*").alias("swaps"))
+    swaps = per_quote.groupBy("old_part", "new_part").agg(F.sum("swaps").alias("swaps"), F.count("*").alias("quote_versions"))
+    found = swaps.where(F.col("quote_versions") >= min_quotes).join(removals, "old_part")
+    return found.select("old_part", "new_part", "swaps", "quote_versions", "removals", (F.col("swaps") / F.col("removals")).alias("share"))
+
+
 VALUE_COLUMNS = ("quantity", "unit_price")
 
 
