@@ -26,6 +26,13 @@ def _within(downwards: DataFrame) -> DataFrame:
     return _pairs(moved.union(smallest.select("node", F.col("least").alias("other"))))
 
 
+def _are_stars(downwards: DataFrame) -> bool:
+    """Whether each node has one smaller neighbour only, and that one has none."""
+    ends = downwards.select("node", F.lit(1).alias("down")).union(downwards.select("other", F.lit(0)))
+    counted = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("links"))
+    return not counted.agg(F.max(F.expr("down > 0 and links > 1"))).first()[0]
+
+
 def smallest_connected(links: DataFrame) -> DataFrame:
     """``node`` and the smallest node connected to it (``other``), for every node but those smallest ones.
 
@@ -36,11 +43,6 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     with itself and repeated links change nothing; no links give no rows.
     """
     links = written(_pairs(links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))), "links")
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links
-        before = state
-        stars = _to_smallest(links.union(links.select("other", "node")))
-        links = written(_within(stars), "links")
+    while not _are_stars(links):
+        links = written(_within(_to_smallest(links.union(links.select("other", "node")))), "links")
+    return links
