@@ -33,11 +33,13 @@ RARE = 4
 BLOCK = 4_096
 #: Parts of the hash range, powers of two with a byte for each part, in the outline that the index carries and in the one that sorts out pairs.
 SMALL_OUTLINE, LARGE_OUTLINE = 64, 512
+#: Elements for each part of an outline below which odd and even numbers tell sets apart better than numbers in larger parts.
+FEW = 12
 #: Numbers that compared texts are hashed to, to tell every task which texts may be needed; this many at most are broadcast.
 SLOTS = 1 << 18
 #: Words whose hashes a task remembers before it starts afresh.
 REMEMBERED = 700_000
-#: Each round compares a set with so many times more others than the round before, starting from one.
+#: Each round compares a linked group with so many times more sets than the round before, starting from one.
 MORE = 16
 #: Stands for a missing element of a prefix, which is a number of 48 bits.
 _NONE = -1
@@ -69,17 +71,27 @@ def shingle_hashes(text: str, words: int) -> np.ndarray:
 
 
 def outline(hashes: np.ndarray, parts: int) -> bytes:
-    """How many of the sorted hashes lie in each equal part of their range, 255 at most.
+    """A byte for each equal part of the sorted hashes' range, to tell at least how many elements two sets differ in.
 
-    These numbers differ by d in all at most between sets that differ in d elements.
+    It holds how many hashes lie in the part, 255 at most. Fewer hashes are told
+    apart better by a bit for each eighth of the part: whether their number is odd.
     """
-    part = (hashes >> np.uint64(65 - parts.bit_length())).astype(np.int64)
+    few = len(hashes) < FEW * parts
+    part = (hashes >> np.uint64((62 if few else 65) - parts.bit_length())).astype(np.int64)
+    if few:
+        return np.packbits((np.bincount(part, minlength=8 * parts) & 1).astype(np.uint8)).tobytes()
     return np.minimum(np.bincount(part, minlength=parts), 255).astype(np.uint8).tobytes()
 
 
-def _differences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """In how many elements the sets of two outlines differ at least, row by row."""
-    return (np.maximum(a, b) - np.minimum(a, b)).sum(axis=1, dtype=np.int64)
+def _differences(outlines: tuple[np.ndarray, np.ndarray], sizes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """In how many elements the sets of two outlines differ at least, row by row; 0 for outlines of two kinds."""
+    few, other_few = (s < FEW * outlines[0].shape[1] for s in sizes)
+    found = np.zeros(len(few), np.int64)
+    a, b = (o[few & other_few] for o in outlines)
+    found[few & other_few] = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+    a, b = (o[~few & ~other_few] for o in outlines)
+    found[~few & ~other_few] = (np.maximum(a, b) - np.minimum(a, b)).sum(axis=1, dtype=np.int64)
+    return found
 
 
 def _sketches(texts: list[str], words: int, differing: Fraction) -> Iterator[tuple]:
@@ -115,12 +127,15 @@ def _compare(rows: Iterator[pa.RecordBatch], percent: int, limit: int) -> Iterat
 
 
 def _pairs_in(table: pa.Table, percent: int, limit: int) -> Iterator[pa.RecordBatch]:
-    """For each set, up to ``limit`` smaller ones that may be similar, and the keys of groups in which a set may have more."""
+    """Pairs of a set with up to ``limit`` smaller ones that may be similar, and the keys of groups that may have more pairs.
+
+    A linked group gives up to ``limit`` pairs, those with the least differences first.
+    """
     if table.num_rows < 2:
         return
     groups, nodes, linked, sizes, before = (table.column(c).to_numpy() for c in ("key", "node", "linked", "size", "before"))
     outlines = np.frombuffer(b"".join(table.column("outline").to_pylist()), np.uint8).reshape(len(nodes), -1)
-    found, left, partners = [], [], np.zeros(len(nodes), np.int64)
+    found, left, partners = [np.empty((5, 0), np.int64)], [], np.zeros(len(nodes), np.int64)
     first, step = np.arange(len(nodes) - 1), 1
     while len(first):
         second = first + step
@@ -132,16 +147,22 @@ def _pairs_in(table: pa.Table, percent: int, limit: int) -> Iterator[pa.RecordBa
         asked = np.flatnonzero(apart & ~full)
         for k in range(0, len(asked), 100_000):
             a, b, unmet = (x[asked[k : k + 100_000]] for x in (first, second, new))
-            fits = _may_be_similar((sizes[a], sizes[b]), _differences(outlines[a], outlines[b]), percent)
+            differences = _differences((outlines[a], outlines[b]), (sizes[a], sizes[b]))
+            fits = _may_be_similar((sizes[a], sizes[b]), differences, percent)
             partners[b[fits]] += 1
-            a, b = nodes[a[fits & unmet]], nodes[b[fits & unmet]]
-            found.append(np.stack([np.minimum(a, b), np.maximum(a, b)]))
+            a, b, differences = (x[fits & unmet] for x in (a, b, differences))
+            pair = np.minimum(nodes[a], nodes[b]), np.maximum(nodes[a], nodes[b])
+            found.append(np.stack([np.maximum(linked[a], linked[b]), differences, *pair, groups[a]]))
         step += 1
         first = first[first + step < len(nodes)]
-    pairs, left = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.empty((2, 0), np.int64), np.unique(np.concatenate(left))
+    pairs = np.concatenate(found, axis=1)
+    pairs = pairs[:, np.lexsort(pairs[::-1])]
+    pairs = pairs[:, np.diff(pairs[:4], axis=1, prepend=_NONE).any(axis=0)]  # a pair can meet under several keys
+    place = np.arange(pairs.shape[1]) - np.searchsorted(pairs[0], pairs[0])
+    left = np.unique(np.concatenate([*left, pairs[4, place >= limit]]))
     none = pa.nulls(len(left), pa.int64())
-    columns = [pa.concat_arrays([pa.array(p), none]) for p in pairs] + [pa.concat_arrays([pa.nulls(pairs.shape[1], pa.int64()), pa.array(left)])]
-    yield pa.RecordBatch.from_arrays(columns, names=["node", "other", "open_key"])
+    columns = [pa.concat_arrays([pa.array(c), rest]) for c, rest in zip(pairs[:, place < limit], (pa.array(left), none, none, none, pa.array(left)))]
+    yield pa.RecordBatch.from_arrays(columns, names=["giver", "differences", "node", "other", "open_key"])
 
 
 def shared_elements(sets: DataFrame, described: DataFrame) -> DataFrame:
@@ -175,13 +196,19 @@ def shared_elements(sets: DataFrame, described: DataFrame) -> DataFrame:
 def candidate_pairs(index: DataFrame, described: DataFrame, percent: int, limit: int) -> DataFrame:
     """Pairs of sets under one key that aren't linked and may be similar by their outlines.
 
-    Each set meets up to ``limit`` others under each key, so pairs grow with the
-    index and not with the square of a group. Where a set may have more, a row
-    without a pair names the key (``open_key``).
+    Each linked group, at first a single set, gives up to ``limit`` pairs, so
+    pairs grow with the sets and not with the square of a group. Where there
+    may be more, a row without a pair names the key (``open_key``).
     """
     keyed = index.join(described.select("node", "size", F.col("small").alias("outline")), "node")
     grouped = keyed.select("key", "node", "linked", "size", "before", "outline").repartition("key").sortWithinPartitions("key", "size", "node")
-    return grouped.mapInArrow(lambda rows: _compare(rows, percent, limit), "node long, other long, open_key long").distinct()
+    schema = "giver long, differences long, node long, other long, open_key long"
+    found = grouped.mapInArrow(lambda rows: _compare(rows, percent, limit), schema)
+    once = found.groupBy("giver", "differences", "node", "other").agg(F.min("open_key").alias("open_key"))
+    place = F.row_number().over(Window.partitionBy("giver", F.col("node").isNull()).orderBy("differences", "node", "other"))
+    given = F.col("node").isNotNull() & (F.col("place") <= limit)
+    pair = (F.when(given, F.col(c)).alias(c) for c in ("node", "other"))
+    return once.withColumn("place", place).select(*pair, F.when(~given, F.col("open_key")).alias("open_key"))
 
 
 def still_open(index: DataFrame, open_keys: DataFrame, groups: DataFrame) -> DataFrame:
@@ -232,7 +259,7 @@ def _outlines_fit(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         if batch.num_rows:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("large", "other_large"))
             sizes = batch.column("size").to_numpy(), batch.column("other_size").to_numpy()
-            yield batch.select(["node", "other"]).filter(pa.array(_may_be_similar(sizes, _differences(a, b), percent)))
+            yield batch.select(["node", "other"]).filter(pa.array(_may_be_similar(sizes, _differences((a, b), sizes), percent)))
 
 
 def _compared_texts(docs: DataFrame, id_column: str, text_column: str, pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -278,7 +305,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         texts = _compared_texts(docs, id_column, text_column, pairs, sets)
         return _with_both(pairs, texts, "text").mapInArrow(lambda rows: _verify(rows, words, percent), "node long, other long")
 
-    # Near copies of one text share most keys. One link for each connects nearly all of them, and linked sets needn't be compared.
+    # One link for each set connects nearly all near copies of a text, and linked sets needn't be compared.
     index, limit = written(shared_elements(sets, sketches), "shared-elements"), 1
     groups = sets.select("node", F.col("node").alias("other")).limit(0)
     while not index.isEmpty():
