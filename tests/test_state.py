@@ -14,6 +14,7 @@ from changeaudit.plans import history as H
 from changeaudit.plans import incremental as I
 from changeaudit.sinks import files as sinks
 from changeaudit.sources.pages import pages_from_files
+from changeaudit.streaming import ingest
 
 
 def test_history_csv_round_trip(spark, tiny, scratch):
@@ -134,3 +135,14 @@ def test_lookup_dimension_table_is_unique_and_sorted(spark, small, scratch):
     assert back.count() == back.select("source_id").distinct().count()
     one = back.where(F.col("source_id") == lookup.first().source_id)
     assert "PushedFilters: [IsNotNull(source_id), EqualTo(source_id," in one._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_small_pages_make_one_stream_batch(spark, scratch):
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    os.makedirs(landing)
+    for n in range(1100):  # made-up pages without changes
+        with open(os.path.join(landing, f"{n}.htm"), "w") as f:
+            f.write("<p>none</p>")
+    ingest.start_history_ingest(spark, landing, state, os.path.join(scratch, "checkpoint")).awaitTermination()
+    assert spark.read.parquet(f"{state}/progress").count() == 1
+    assert spark.read.parquet(f"{state}/files").count() == 1100
