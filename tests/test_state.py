@@ -6,6 +6,7 @@ import os
 from datetime import datetime
 
 import oracle
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from changeaudit import jobs
@@ -146,3 +147,15 @@ def test_many_small_pages_make_one_stream_batch(spark, scratch):
     ingest.start_history_ingest(spark, landing, state, os.path.join(scratch, "checkpoint")).awaitTermination()
     assert spark.read.parquet(f"{state}/progress").count() == 1
     assert spark.read.parquet(f"{state}/files").count() == 1100
+
+
+def test_files_of_a_table_do_not_grow_with_its_keys(spark, scratch):
+    rows = spark.range(600, numPartitions=3).select(F.concat(F.lit("k"), F.col("id") % 100).alias("key"), "id")
+    for version in (rows, rows.where("id >= 100")):
+        sinks.replace_rows(version, scratch, "key", rows.select("key").distinct())
+    files = [os.path.join(folder, f) for folder, _, names in os.walk(f"{scratch}/rows") for f in names if f.endswith(".parquet")]
+    assert len(files) <= 6
+    for f in files:
+        keys = pq.read_table(f, partitioning=None)["key"].to_pylist()
+        assert keys == sorted(keys)
+    assert sinks.read_current_rows(spark, scratch, "key", rows.schema).count() == 500
