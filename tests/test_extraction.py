@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -128,3 +130,12 @@ def test_deeply_nested_page_is_given_out_in_pieces():
     rows = pa.RecordBatch.from_pydict({"path": ["a"], "source_id": ["1"], "html": [page]})
     sizes = [b.num_rows for b in html_tables.page_table_batches(iter([rows]))]
     assert sum(sizes) == 60 and max(sizes) <= 8
+
+
+def test_deeply_nested_tables_take_memory_in_proportion():
+    page = "<table><tr><td>x" * 3000
+    tracemalloc.start()
+    html_tables._TableWalker().feed(page)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10_000_000
