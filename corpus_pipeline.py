@@ -40,10 +40,10 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents without letters, and fill in languages that are missing, if any are known to learn from."""
-    rows, place = numbered(docs)
-    found = predict_languages(rows, learn_languages(docs), place).where(~F.col("lang_pred").eqNullSafe(UNDETERMINED))
-    joined = rows.join(found.select(place, F.col("lang_pred").alias(f"{place}_lang")), place)
-    return joined.withColumn("lang", F.coalesce("lang", f"{place}_lang")).select(docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")  # goes along, so that texts needn't be joined again
+    found = predict_languages(whole, learn_languages(docs), "document").where(~F.col("lang_pred").eqNullSafe(UNDETERMINED))
+    known = F.coalesce(F.col("document")["lang"], "lang_pred")
+    return found.select(*[(known if c == "lang" else F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

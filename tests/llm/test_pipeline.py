@@ -57,3 +57,9 @@ def test_whole_run_with_a_table_loaded_twice(spark, folder):
     found = P.run(spark, folder)
     assert sorted(r.doc_id or 0 for r in found.collect()) == [0, 1, 2, 7]
     assert found.where(F.col("decoded").contains("no id but")).count() == 1
+
+
+def test_naming_languages_does_not_shuffle_the_texts(spark, folder):
+    documents(spark, TEXTS).write.parquet(f"{folder}/documents.parquet")
+    found = P.known_language(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
