@@ -141,7 +141,9 @@ def learn_languages(
     return LanguageModel(tuple((k, "\n" + "\n".join(sorted(v)) + "\n") for k, v in sorted(known.items()) if v))
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def predict_languages(
+    docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text", keep_text: bool = False
+) -> DataFrame:
     """Language (``lang_pred``) and ``score`` of every document, from its whole text alone.
 
     A phrase doesn't reach over the end of a word, so each distinct word is cut
@@ -150,5 +152,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_column: str = "d
     texts get ``und`` with score 0, other texts null if the model has no language,
     and ties go to the first language by name.
     Repeated rows get the same answer; other columns of ``docs`` play no part.
+    ``keep_text`` returns the text as well.
     """
-    return map_texts(docs, id_column, text_column, "lang_pred string, score double", lambda texts: map(kept(LanguageModel.judge, model), texts))
+    schema = "lang_pred string, score double"
+    return map_texts(docs, id_column, text_column, schema, lambda texts: map(kept(LanguageModel.judge, model), texts), keep_text)

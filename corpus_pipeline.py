@@ -40,10 +40,11 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents without letters, and fill in languages that are missing, if any are known to learn from."""
-    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")  # goes along, so that texts needn't be joined again
-    found = predict_languages(whole, learn_languages(docs), "document").where(~F.col("lang_pred").eqNullSafe(UNDETERMINED))
-    known = F.coalesce(F.col("document")["lang"], "lang_pred")
-    return found.select(*[(known if c == "lang" else F.col("document")[c]).alias(c) for c in docs.columns])
+    rest = F.struct(*[c for c in docs.columns if c != "text"])  # goes along, so that texts needn't be joined again
+    whole = docs.select(rest.alias("document"), "text")
+    found = predict_languages(whole, learn_languages(docs), "document", keep_text=True).where(~F.col("lang_pred").eqNullSafe(UNDETERMINED))
+    column = {"text": F.col("text"), "lang": F.coalesce(F.col("document")["lang"], "lang_pred")}
+    return found.select(*[column.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

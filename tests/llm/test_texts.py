@@ -9,11 +9,12 @@ import hashlib
 import itertools
 import os
 import random
+import weakref
 
 import pytest
 
 from changeaudit.llm import credentials, licences, pieces, token_counts, word_language
-from changeaudit.llm.batches import map_texts
+from changeaudit.llm.batches import TEXT_BYTES, kept, map_texts
 
 SCHEMA = "doc_id long, text string, id string, schema string"
 
@@ -175,3 +176,21 @@ def test_statements_at_a_low_similarity():
     for least in (0.3, 0.8):
         score, name = licences.StatementIndex(statements, {"the": 50, "under": 20}, 100, least).match(text)
         assert (name, 0.3 <= score < 0.71) == (("MIT", True) if least == 0.3 else (None, False))
+
+
+def test_texts_reach_a_function_in_parts_of_bounded_size(spark):
+    long = TEXT_BYTES // 3
+    rows = [((n, None if n % 2 else "x"), "a" * long if n % 3 else None) for n in range(12)]
+    docs = spark.createDataFrame(rows, "id struct<n:int,s:string>, text string").coalesce(1)
+    found = map_texts(docs, "id", "text", "together long", lambda texts: [(sum(map(len, texts)),)] * len(texts), keep_text=True).collect()
+    assert [(tuple(r.id), r.text) for r in found] == rows
+    assert max(r.together for r in found) <= TEXT_BYTES + long
+
+
+def test_what_a_worker_kept_goes_before_more_is_made():
+    class Table:
+        pass
+
+    first = weakref.ref(kept(Table))
+    assert first() is not None
+    assert kept(lambda: first() is None)
