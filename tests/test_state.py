@@ -43,6 +43,18 @@ def test_per_source_runs_never_overwrite(spark, tiny, scratch):
     assert before == oracle.rows_of_spark(rows)
 
 
+def test_each_page_id_is_one_file_and_nothing_beside_it(spark, scratch):
+    ids = ["a", "b 1", "é/ü", "100%=x", "", None]
+    rows = spark.createDataFrame([(i, n) for i in ids for n in range(3)] + [(f"id{i}", i) for i in range(200)], "source_id string, record_idx bigint")
+    own = os.path.join(scratch, "own")
+    run = sinks.write_changes_per_source(rows, own)
+    rows.withColumn("run_id", F.lit(run)).repartition("source_id").write.partitionBy("run_id", "source_id").parquet(os.path.join(scratch, "spark"))
+    files = {os.path.basename(d): names for d, _, names in os.walk(f"{own}/run_id={run}") if names}
+    assert files == {d: ["part-0.parquet"] for d in os.listdir(os.path.join(scratch, "spark", f"run_id={run}"))}
+    got, want = (oracle.rows_of_spark(sinks.read_changes_run(spark, root, run, rows.schema)) for root in (own, os.path.join(scratch, "spark")))
+    assert got == want
+
+
 def test_snapshot_outputs_skip_an_empty_changelog(spark, scratch):
     lines = spark.createDataFrame([("s1", 1, "Q", "O", 1, "A", "x")], "snapshot string, row_idx bigint, quote_number string, "
                                   "opportunity_number string, version_number bigint, part_number string, status string")
