@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,6 +39,12 @@ class SuffixAutomaton:
         self._link, self._length, self._last = [-1], [0], 0
         for letter in text:
             self._extend(letter)
+        # Most states have a single arc, which takes far less memory in two lists than in a dictionary.
+        single = [len(arcs) == 1 for arcs in self.next]
+        self._letter = [next(iter(arcs)) if one else None for arcs, one in zip(self.next, single)]
+        self._target = array("i", (next(iter(arcs.values())) if one else 0 for arcs, one in zip(self.next, single)))
+        self._branches = {state: arcs for state, (arcs, one) in enumerate(zip(self.next, single)) if not one}
+        del self.next, self._link, self._length
 
     def _state(self, length: int, link: int, arcs: dict[str, int]) -> int:
         self.next.append(arcs)
@@ -65,12 +72,16 @@ class SuffixAutomaton:
 
     def phrases(self, text: str) -> int:
         """How many longest matches cover the text; a letter that never occurs is a phrase of its own."""
-        count, state, arcs = 0, 0, self.next
+        count, state, letters, targets, branches = 0, 0, self._letter, self._target, self._branches
+        start = branches.get(0) or {letters[0]: targets[0]}
         for letter in text:
-            to = arcs[state].get(letter)
+            if letters[state] == letter:
+                state = targets[state]
+                continue
+            to = None if letters[state] else branches[state].get(letter)
             if to is None:
                 count += state != 0
-                to = arcs[0].get(letter, 0)
+                to = start.get(letter, 0)
                 count += to == 0
             state = to
         return count + (state != 0)
@@ -87,13 +98,14 @@ class LanguageModel:
         names = [n for n, _ in self.known]
         automata = [SuffixAutomaton(k) for _, k in self.known]
         places = [math.log(len(k)) for _, k in self.known]
-        remembered: dict[str, tuple[int, ...]] = {}
+        remembered: dict[str, Sequence[int]] = {}
 
-        def phrases(word: str) -> tuple[int, ...]:
+        def phrases(word: str) -> Sequence[int]:
             if len(remembered) >= REMEMBERED:
                 remembered.clear()
             marked = f"\n{word.lower()}\n"
-            found = remembered[word] = tuple(a.phrases(marked) for a in automata)
+            counts = [a.phrases(marked) for a in automata]
+            found = remembered[word] = bytes(counts) if max(counts) < 256 else counts  # bytes take the least memory
             return found
 
         def run(text: str) -> tuple[str | None, float]:

@@ -9,6 +9,7 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 import weakref
 
 import pytest
@@ -90,6 +91,18 @@ def test_phrases_are_longest_matches():
         assert word_language.SuffixAutomaton(known).phrases(text) == count
 
 
+def test_known_text_takes_little_memory():
+    rnd = random.Random(1)
+    known = "\n".join("".join(rnd.choices("abcdefghijklmnop", k=8)) for _ in range(2_000))
+    tracemalloc.start()
+    try:
+        automaton = word_language.SuffixAutomaton(known)
+        assert tracemalloc.get_traced_memory()[0] < 200 * len(known)
+    finally:
+        tracemalloc.stop()
+    assert automaton.phrases(known[:100]) == 1
+
+
 def test_languages_of_unseen_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     model = word_language.learn_languages(docs.where("doc_id % 2 = 0"))
