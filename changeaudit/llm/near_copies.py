@@ -31,14 +31,16 @@ from changeaudit.llm.tables import written
 RARE = 4
 #: Members of a group that are compared in one place; larger groups are compared block by block.
 BLOCK = 4_096
-#: Parts of the hash range, powers of two with a byte for each part, in the outline that the index carries and in the one that sorts out pairs.
-SMALL_OUTLINE, LARGE_OUTLINE = 64, 512
-#: Elements for each part of an outline below which odd and even numbers tell sets apart better than numbers in larger parts.
-FEW = 12
+#: Least and most bits, powers of two, in the outline of a set that the index carries.
+NARROW, WIDE = 512, 8_192
+#: The outline that sorts out pairs has so many times more bits, a power of two.
+FINER = 4
+#: Bytes of outlines that are compared at once.
+COMPARED_BYTES = 6_400_000
 #: Numbers that compared texts are hashed to, to tell every task which texts may be needed; this many at most are broadcast.
 SLOTS = 1 << 18
 #: Words whose hashes a task remembers before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 340_000
 #: Each round compares a linked group with so many times more sets than the round before, starting from one.
 MORE = 16
 #: Stands for a missing element of a prefix, which is a number of 48 bits.
@@ -70,28 +72,41 @@ def shingle_hashes(text: str, words: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def outline(hashes: np.ndarray, parts: int) -> bytes:
-    """A byte for each equal part of the sorted hashes' range, to tell at least how many elements two sets differ in.
+def outline(hashes: np.ndarray, differing: Fraction, finer: int = 1) -> bytes:
+    """Bits to tell at least how many elements two sets differ in: whether the number of elements in each part of the set is odd.
 
-    It holds how many hashes lie in the part, 255 at most. Fewer hashes are told
-    apart better by a bit for each eighth of the part: whether their number is odd.
+    The parts grow in number with the set and the share in which similar sets
+    may differ, so that large sets are told apart as well as small ones.
     """
-    few = len(hashes) < FEW * parts
-    part = (hashes >> np.uint64((62 if few else 65) - parts.bit_length())).astype(np.int64)
-    if few:
-        return np.packbits((np.bincount(part, minlength=8 * parts) & 1).astype(np.uint8)).tobytes()
-    return np.minimum(np.bincount(part, minlength=parts), 255).astype(np.uint8).tobytes()
-
-
-def _differences(outlines: tuple[np.ndarray, np.ndarray], sizes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """In how many elements the sets of two outlines differ at least, row by row; 0 for outlines of two kinds."""
-    few, other_few = (s < FEW * outlines[0].shape[1] for s in sizes)
-    found = np.zeros(len(few), np.int64)
-    a, b = (o[few & other_few] for o in outlines)
-    found[few & other_few] = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-    a, b = (o[~few & ~other_few] for o in outlines)
-    found[~few & ~other_few] = (np.maximum(a, b) - np.minimum(a, b)).sum(axis=1, dtype=np.int64)
-    return found
+    needed = int(len(hashes) * differing * 10 / 3)
+    parts = finer * min(max(1 << needed.bit_length(), NARROW), WIDE)
+    part = (hashes & np.uint64(parts - 1)).astype(np.int64)
+    return np.packbits((np.bincount(part, minlength=parts) & 1).astype(np.uint8)).tobytes()
+
+
+class _Outlines:
+    """Outlines in a table for each width, which also has those of twice the width, folded."""
+
+    def __init__(self, outlines: list[bytes]) -> None:
+        self.widths = np.array([len(o) for o in outlines])
+        self.tables = {}
+        for width in np.unique(self.widths).tolist():
+            same, double = (np.flatnonzero(self.widths == w) for w in (width, 2 * width))
+            folded = np.frombuffer(b"".join([outlines[i] for i in double]), np.uint64).reshape(len(double), 2, width // 8)
+            table = np.frombuffer(b"".join([outlines[i] for i in same]), np.uint64).reshape(len(same), width // 8)
+            place = np.zeros(len(outlines), np.int64)
+            place[same], place[double] = np.arange(len(same)), len(same) + np.arange(len(double))
+            self.tables[width] = place, np.concatenate([table, folded[:, 0] ^ folded[:, 1]])
+
+    def differences(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """In how many elements the sets of two outlines differ at least, pair by pair; their widths differ by a factor of two at most."""
+        found, widths = np.zeros(len(first), np.int64), np.minimum(self.widths[first], self.widths[second])
+        for width, (place, table) in self.tables.items():
+            pairs, step = np.flatnonzero(widths == width), max(1, COMPARED_BYTES // width)
+            for k in range(0, len(pairs), step):
+                some = pairs[k : k + step]
+                found[some] = np.bitwise_count(table[place[first[some]]] ^ table[place[second[some]]]).sum(axis=1, dtype=np.int64)
+        return found
 
 
 def _sketches(texts: list[str], words: int, differing: Fraction) -> Iterator[tuple]:
@@ -100,7 +115,7 @@ def _sketches(texts: list[str], words: int, differing: Fraction) -> Iterator[tup
         starts = int(2 * differing * len(hashes)) + 1
         prefix = (hashes[: starts + 1] >> np.uint64(16)).view(np.int64)
         digest = xxhash.xxh3_128_digest(hashes.tobytes())
-        yield len(hashes), crc32(text.encode()), digest, prefix, outline(hashes, SMALL_OUTLINE), outline(hashes, LARGE_OUTLINE)
+        yield len(hashes), crc32(text.encode()), digest, prefix, outline(hashes, differing), outline(hashes, differing, FINER)
 
 
 def _may_be_similar(sizes: tuple[np.ndarray, np.ndarray], differences: np.ndarray, percent: int) -> np.ndarray:
@@ -134,7 +149,7 @@ def _pairs_in(table: pa.Table, percent: int, limit: int) -> Iterator[pa.RecordBa
     if table.num_rows < 2:
         return
     groups, nodes, linked, sizes, before = (table.column(c).to_numpy() for c in ("key", "node", "linked", "size", "before"))
-    outlines = np.frombuffer(b"".join(table.column("outline").to_pylist()), np.uint8).reshape(len(nodes), -1)
+    outlines = _Outlines(table.column("outline").to_pylist())
     found, left, partners = [np.empty((5, 0), np.int64)], [], np.zeros(len(nodes), np.int64)
     first, step = np.arange(len(nodes) - 1), 1
     while len(first):
@@ -147,7 +162,7 @@ def _pairs_in(table: pa.Table, percent: int, limit: int) -> Iterator[pa.RecordBa
         asked = np.flatnonzero(apart & ~full)
         for k in range(0, len(asked), 100_000):
             a, b, unmet = (x[asked[k : k + 100_000]] for x in (first, second, new))
-            differences = _differences((outlines[a], outlines[b]), (sizes[a], sizes[b]))
+            differences = outlines.differences(a, b)
             fits = _may_be_similar((sizes[a], sizes[b]), differences, percent)
             partners[b[fits]] += 1
             a, b, differences = (x[fits & unmet] for x in (a, b, differences))
@@ -257,9 +272,10 @@ def _verify(rows: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterato
 def _outlines_fit(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in rows:
         if batch.num_rows:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("large", "other_large"))
+            outlines = _Outlines(batch.column("large").to_pylist() + batch.column("other_large").to_pylist())
             sizes = batch.column("size").to_numpy(), batch.column("other_size").to_numpy()
-            yield batch.select(["node", "other"]).filter(pa.array(_may_be_similar(sizes, _differences((a, b), sizes), percent)))
+            first = np.arange(batch.num_rows)
+            yield batch.select(["node", "other"]).filter(pa.array(_may_be_similar(sizes, outlines.differences(first, first + len(first)), percent)))
 
 
 def _compared_texts(docs: DataFrame, id_column: str, text_column: str, pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -86,6 +87,36 @@ def test_candidates_grow_with_a_group_and_not_with_its_square(spark, monkeypatch
     assert counts[1] < 6 * counts[0] and counts[1] < 10 * 400, counts
 
 
+def test_texts_with_a_common_passage_are_no_candidates_at_any_size(spark, monkeypatch):
+    counts, written = [], near_copies.written
+
+    def counted(df, name, *more):
+        out = written(df, name, *more)
+        if name == "candidate-pairs":
+            counts.append(out.where("node is not null").count())
+        return out
+
+    monkeypatch.setattr(near_copies, "written", counted)
+    passage = [f"w{k}" for k in range(100)]
+    texts = [" ".join([*passage, *(f"x{n}-{k}" for k in range(size))]) for n, size in enumerate([*range(640, 700), *range(3000, 3040)])]
+    found = near_copies.near_copies(documents(spark, texts)).collect()
+    assert {r.component_id for r in found} == set(range(100))
+    assert sum(counts) < 10, counts
+
+
+def test_outlines_never_tell_more_differences_than_there_are():
+    rng = np.random.default_rng(8)
+    differing = Fraction(1, 5)
+    for size in (1, 90, 760, 1500, 6000, 12_000, 40_000):
+        for own in (0, size // 20, size // 5, size // 2):
+            common = rng.integers(0, 1 << 63, size, np.uint64)
+            sets = [np.unique(np.concatenate([common, rng.integers(0, 1 << 63, n, np.uint64)])) for n in (own, own // 2)]
+            real = len(np.setxor1d(*sets, assume_unique=True))
+            for finer in (1, near_copies.FINER):
+                told = near_copies._Outlines([near_copies.outline(s, differing, finer) for s in sets]).differences(np.array([0, 1]), np.array([1, 0]))
+                assert told[0] == told[1] and real / 4 * (size < 12_000) <= told[0] <= real, (size, own, finer, real, told)
+
+
 def test_long_chain_of_links_is_one_group(spark):
     numbers = random.Random(3).sample(range(1000), 1000)
     links = spark.createDataFrame(list(zip(numbers, numbers[1:])) + [(2000, 2001), (7, 7)], "node long, other long")
@@ -93,6 +124,19 @@ def test_long_chain_of_links_is_one_group(spark):
     assert got == {(n, 0) for n in range(1, 1000)} | {(2001, 2000)}
 
 
+@pytest.mark.parametrize(("at_once", "tables"), [(200_000, 2), (100, 40)])
+def test_links_are_joined_in_few_rounds(spark, monkeypatch, at_once, tables):
+    names, written = [], linked_groups.written
+    monkeypatch.setattr(linked_groups, "written", lambda df, name: names.append(name) or written(df, name))
+    monkeypatch.setattr(linked_groups, "AT_ONCE", at_once, raising=False)
+    numbers = random.Random(9).sample(range(600), 600)
+    links = spark.createDataFrame(list(zip(numbers, numbers[1:])) * 2, "node long, other long").repartition(8)
+    got = sorted(tuple(r) for r in linked_groups.smallest_connected(links).collect())
+    assert got == [(n, 0) for n in range(1, 600)]
+    assert len(names) <= tables
+    assert linked_groups.smallest_connected(links.limit(0)).collect() == []
+
+
 def test_repeated_strings_by_suffix_order(monkeypatch):
     monkeypatch.setattr(suffix_order, "IN_MEMORY", 40)  # most of each queue goes to disk
     monkeypatch.setattr(suffix_order.ByteQueues.__init__, "__defaults__", (40,))
